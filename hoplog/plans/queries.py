@@ -9,8 +9,11 @@ Jobs that write result tables put them under the session's output folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoplog.operators import latency
+from hoplog.functions.names import profile_of
+from hoplog.functions.stats import exact_quantiles
+from hoplog.operators import beacons, connectivity, graph, latency, stages, topology, usage
 from hoplog.plans import reports
 from hoplog.session import load_table, output_path
 from hoplog.sources import logs
@@ -60,3 +63,437 @@ def phase_latency_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.phase_latency_report(
         _t(spark, data_dir, "phase_records"), output_path(spark, "phase_latency_report")
     )
+
+
+# ---------------------------------------------------------- checkpoint log
+
+def _stamps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return logs.stamp_log(_t(spark, data_dir, "checkpoint_records"))
+
+
+def _events(spark: SparkSession, data_dir: str) -> DataFrame:
+    return beacons.beacon_events(_stamps(spark, data_dir))
+
+
+def stamp_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Checkpoint log with parsed time arrays; unparsable rows quarantined with a reason."""
+    raw = _t(spark, data_dir, "checkpoint_records")
+    clean, quarantine = logs.ingest_stamp_log(raw)
+    base = output_path(spark, "stamp_log_ingest")
+    write_partitioned(quarantine, f"{base}/quarantine", ["run"])
+    return reports._write_back(clean, f"{base}/log", ["run"], raw)
+
+
+def worker_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dynamic or Static routing-algorithm workers per run."""
+    return stages.worker_mode(_stamps(spark, data_dir))
+
+
+def stage_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Named stage durations of every checkpoint row."""
+    return stages.stage_durations(_stamps(spark, data_dir))
+
+
+def stage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box statistics and mean per run, action and stage."""
+    return stages.stage_summary(stages.stage_durations(_stamps(spark, data_dir)))
+
+
+def stage_breakdown_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole checkpoint job: parse, worker mode, stage durations written, summary per run."""
+    return reports.stage_breakdown_report(
+        _t(spark, data_dir, "checkpoint_records"), output_path(spark, "stage_breakdown_report")
+    )
+
+
+def profile_stage_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pooled stage statistics per profile, action and stage."""
+    return stages.profile_stage_comparison(stages.stage_durations(_stamps(spark, data_dir)))
+
+
+def compare_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and mean duration per action and run."""
+    return stages.compare_runs(_stamps(spark, data_dir))
+
+
+def device_diff(spark: SparkSession, data_dir: str, run_a: str | None = None, run_b: str | None = None) -> DataFrame:
+    """Control services present in only one of two runs (by default the first and last run by name)."""
+    raw = _t(spark, data_dir, "checkpoint_records")
+    if run_a is None or run_b is None:
+        bounds = raw.agg(F.min("run").alias("a"), F.max("run").alias("b")).first()
+        run_a, run_b = run_a or bounds["a"], run_b or bounds["b"]
+    return stages.device_diff(raw, run_a, run_b)
+
+
+def unprocessed_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Received beacons never processed by a worker, counted per run; the rows are written."""
+    raw = _t(spark, data_dir, "checkpoint_records")
+    rows = stages.unprocessed_received(raw)
+    kept = reports._write_back(rows, output_path(spark, "unprocessed_beacons"), ["run"], raw)
+    return stages.unprocessed_counts(raw, kept)
+
+
+def approx_distinct_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Row count and approximate distinct beacon ids per run and action."""
+    return stages.approx_distinct_beacons(_t(spark, data_dir, "checkpoint_records"))
+
+
+def beacon_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Originated, Received and Propagated rows with start, end and segment."""
+    return _events(spark, data_dir)
+
+
+def originations(spark: SparkSession, data_dir: str, origins: list[str] | None = None) -> DataFrame:
+    """Originated beacon events of the given origin ASes (all origins by default)."""
+    return beacons.originations(_events(spark, data_dir), origins)
+
+
+def shared_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments originated by several devices of a run."""
+    return beacons.shared_segments(_events(spark, data_dir))
+
+
+def exclusive_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Segments only one device of a run originates."""
+    return beacons.exclusive_segments(_events(spark, data_dir))
+
+
+def direct_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Earliest arrival per device of an origin's exclusive-segment beacons."""
+    return beacons.direct_arrivals(_events(spark, data_dir))
+
+
+def attribute_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shared-segment rows attributed to origins by following hops to the fixpoint."""
+    return beacons.attribute_origin(_events(spark, data_dir))
+
+
+def origin_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Convergence seconds per origin device."""
+    return beacons.origin_convergence(_events(spark, data_dir))
+
+
+def network_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The slowest origin's convergence per run."""
+    return beacons.network_convergence(beacons.origin_convergence(_events(spark, data_dir)))
+
+
+def convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole convergence job: per-origin values written, network value per run returned."""
+    return reports.convergence_report(_t(spark, data_dir, "checkpoint_records"), output_path(spark, "convergence_report"))
+
+
+def beacon_roots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device each beacon id came from."""
+    return beacons.beacon_roots(_t(spark, data_dir, "checkpoint_records"))
+
+
+def beacon_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole lineage job: the tree of every originated beacon, written by run."""
+    return reports.beacon_tree_report(_t(spark, data_dir, "checkpoint_records"), output_path(spark, "beacon_tree_report"))
+
+
+def origin_span(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merged lineage of everything each origin device sent."""
+    return beacons.origin_span(_t(spark, data_dir, "checkpoint_records"))
+
+
+# ------------------------------------------------------------- reachability
+
+
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return connectivity.connectivity_lines(_t(spark, data_dir, "reach_lines"))
+
+
+def connectivity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed reachability lines with the owning AS."""
+    return _lines(spark, data_dir)
+
+
+def connectivity_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Directed pair latencies per run; pairs whose peer has no file are written as a report."""
+    latency, missing = connectivity.connectivity_latency_with_missing(_lines(spark, data_dir))
+    write_partitioned(missing, output_path(spark, "connectivity_latency", "missing_peers"), ["run"])
+    return latency
+
+
+def connectivity_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curve of pair latencies per run."""
+    return connectivity.connectivity_cdf(connectivity.connectivity_latency(_lines(spark, data_dir)))
+
+
+def connectivity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reachability files that did not finish."""
+    return connectivity.connectivity_audit(_t(spark, data_dir, "reach_lines"))
+
+
+def connectivity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole reachability job: latencies, missing peers and audit written; curves returned."""
+    return reports.connectivity_report(_t(spark, data_dir, "reach_lines"), output_path(spark, "connectivity_report"))
+
+
+# -------------------------------------------------------------------- usage
+
+
+def _clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return usage.normalize_usage(_t(spark, data_dir, "usage_samples"))[0]
+
+
+def normalize_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage samples as numbers; unreadable samples written with a reason."""
+    clean, rejects = usage.normalize_usage(_t(spark, data_dir, "usage_samples"))
+    write_partitioned(rejects, output_path(spark, "normalize_usage", "rejects"), ["run"])
+    return clean
+
+
+def usage_peak_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Peak and median per run, metric and device pod."""
+    return usage.usage_peak_median(_clean_usage(spark, data_dir))
+
+
+def pooled_usage_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean and P95 of pooled samples per run, metric and device type."""
+    return usage.pooled_usage_summary(_clean_usage(spark, data_dir))
+
+
+def approx_usage_p95(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sketch-based P95 of pooled samples per run, metric and device type."""
+    return usage.approx_usage_p95(_clean_usage(spark, data_dir))
+
+
+def usage_series_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pod-summary series in a display unit shared across runs."""
+    return usage.usage_series_summary(usage.usage_peak_median(_clean_usage(spark, data_dir)))
+
+
+def rescale_memory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Memory samples in the binary unit of the smallest run mean per device type."""
+    return usage.rescale_memory(_clean_usage(spark, data_dir))
+
+
+def usage_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curves of pod peaks and medians."""
+    return usage.usage_cdf(usage.usage_peak_median(_clean_usage(spark, data_dir)))
+
+
+def pooled_usage_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curve of pooled samples per run, metric and device type."""
+    return usage.pooled_usage_cdf(_clean_usage(spark, data_dir))
+
+
+def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole usage job: rejects, summaries and curves written; summaries returned."""
+    return reports.usage_report(_t(spark, data_dir, "usage_samples"), output_path(spark, "usage_report"))
+
+
+def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Device dimension linking pods, log devices and ASes; rejected pods written with a reason."""
+    log_devices = _t(spark, data_dir, "phase_records").select("run", "device").unionByName(
+        _t(spark, data_dir, "checkpoint_records").select("run", "device")
+    )
+    catalog, rejects = usage.device_catalog(_t(spark, data_dir, "usage_samples"), log_devices)
+    write_partitioned(rejects, output_path(spark, "device_catalog", "rejected_pods"), ["run"])
+    return catalog
+
+
+# -------------------------------------------------------------------- graphs
+
+
+def _nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_nodes_ingest(_t(spark, data_dir, "graph_nodes"))
+
+
+def _links(spark: SparkSession, data_dir: str) -> DataFrame:
+    return graph.graph_links_ingest(_t(spark, data_dir, "graph_links"))
+
+
+def graph_nodes_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph vertices with id, interface count and numeric properties."""
+    return _nodes(spark, data_dir)
+
+
+def graph_links_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph links in file order with their properties."""
+    return _links(spark, data_dir)
+
+
+def audit_graph(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Warnings for graph records with too few child elements."""
+    return graph.audit_graph(_t(spark, data_dir, "graph_nodes"), _t(spark, data_dir, "graph_links"))
+
+
+def top_nodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Top 50 nodes per graph by interface count, and the rest."""
+    return graph.top_nodes(_nodes(spark, data_dir))
+
+
+def name_ases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AS table of each graph."""
+    return graph.name_ases(graph.top_nodes(_nodes(spark, data_dir)))
+
+
+def induced_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between core nodes kept, the rest reported."""
+    return graph.induced_links(_links(spark, data_dir), graph.top_nodes(_nodes(spark, data_dir)))
+
+
+def cap_parallel_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At most 50 links per unordered node pair."""
+    return graph.cap_parallel_links(_links(spark, data_dir))
+
+
+def number_ports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topology links with numbered router ports."""
+    return graph.reduce_graph(_nodes(spark, data_dir), _links(spark, data_dir))["links"]
+
+
+def graph_to_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole graph job: AS table, dropped links and topology documents written; links returned."""
+    return reports.graph_to_topology(
+        _t(spark, data_dir, "graph_nodes"), _t(spark, data_dir, "graph_links"), output_path(spark, "graph_to_topology")
+    )
+
+
+def write_topologies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One topology document per reduced graph; returns the written lines."""
+    parts = graph.reduce_graph(_nodes(spark, data_dir), _links(spark, data_dir))
+    return graph.write_topologies(parts["ases"], parts["links"], output_path(spark, "write_topologies"))
+
+
+def write_graph_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Graph links written as link elements per graph; returns the elements."""
+    return graph.write_graph_links(_links(spark, data_dir), output_path(spark, "write_graph_links"))
+
+
+# ---------------------------------------------------------------- topologies
+
+
+def _topo(spark: SparkSession, data_dir: str):
+    return (_t(spark, data_dir, "topo_files"), _t(spark, data_dir, "topo_ases"), _t(spark, data_dir, "topo_edges"))
+
+
+def topology_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """ASes with their file defaults; the link table with defaults is written."""
+    files, ases, edges = _topo(spark, data_dir)
+    a, links = topology.topology_ingest(ases, edges, files)
+    write_partitioned(links, output_path(spark, "topology_ingest", "links"), ["topo"])
+    return a.select("topo", "as_ord", "isd_as", "core", "mtu", "default_mtu", "default_port_range")
+
+
+def normalize_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Canonical link endpoints; canonical and rejected ASes and links are written."""
+    files, ases, edges = _topo(spark, data_dir)
+    good_ases, bad_ases = topology.normalize_ases(ases)
+    good_links, bad_links = topology.normalize_links(edges)
+    base = output_path(spark, "normalize_topology")
+    write_partitioned(good_ases, f"{base}/ases", ["topo"])
+    write_partitioned(bad_ases, f"{base}/rejected_ases", ["topo"])
+    write_partitioned(bad_links, f"{base}/rejected_links", ["topo"])
+    return good_links.select(*topology.NORMALIZED_LINK_COLUMNS)
+
+
+def resolve_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """AS and link attributes after file and built-in defaults."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.resolve_defaults(ases, edges, files)
+
+
+def half_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two directed ends per link; links of unknown type are written as a report."""
+    files, ases, edges = _topo(spark, data_dir)
+    ends, unknown = topology.half_edges(edges, files)
+    write_partitioned(unknown, output_path(spark, "half_edges", "unknown_types"), ["topo"])
+    return ends
+
+
+def assign_routers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Border router of every link end."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.assign_routers(topology.half_edges(edges, files)[0])
+
+
+def fill_interface_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interface id of every link end."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.fill_interface_ids(topology.half_edges(edges, files)[0])
+
+
+def interface_map(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each interface paired with the other end of its link."""
+    files, ases, edges = _topo(spark, data_dir)
+    full = topology.build_interfaces(edges, files)
+    return full.select(
+        "topo", "link_ord", "side", "isd_as", "router", "ifid",
+        F.col("remote_as").alias("remote_isd_as"), "remote_router", "remote_ifid",
+    )
+
+
+def as_roles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Core and non-core ASes per topology."""
+    return topology.as_roles(_t(spark, data_dir, "topo_ases"))
+
+
+def as_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nested per-AS adjacency documents; also written as one JSON document per AS."""
+    files, ases, edges = _topo(spark, data_dir)
+    docs = topology.as_documents(ases, edges, files)
+    (
+        docs.select("topo", F.to_json(F.struct("isd_as", "attributes", "mtu", "border_routers")).alias("value"))
+        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topo")
+        .text(output_path(spark, "as_documents"))
+    )
+    return docs
+
+
+def element_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Members of every AS and link network."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.element_inventory(ases, edges, files)
+
+
+def subnet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prefix length needed by every AS and link network."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.subnet_demand(topology.element_inventory(ases, edges, files).where("family != 'sig'"))
+
+
+def audit_topology(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Topology rule violations."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.audit_topology(ases, edges, files)
+
+
+def topology_build(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whole topology job: quarantine, violations and documents written; interfaces returned."""
+    files, ases, edges = _topo(spark, data_dir)
+    return reports.topology_build(files, ases, edges, output_path(spark, "topology_build"))
+
+
+# ------------------------------------------------------------- cross-table
+
+
+def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per run: profile, worker mode, beacon handling median, convergence, worst pair latency."""
+    phase = _t(spark, data_dir, "phase_records")
+    raw_cp = _t(spark, data_dir, "checkpoint_records")
+    reach = _t(spark, data_dir, "reach_lines")
+    runs = phase.select("run").unionByName(raw_cp.select("run")).unionByName(reach.select("run")).distinct()
+    stamps = logs.stamp_log(raw_cp)
+    modes = stages.worker_mode(stamps)
+    handle = latency.phase_totals(phase).where(F.col("metric") == "handle_bcn")
+    med = exact_quantiles(handle, ["run"], "total", {"handle_bcn_median": 0.5}).drop("n")
+    conv = beacons.network_convergence(beacons.origin_convergence(beacons.beacon_events(stamps)))
+    pairs = connectivity.connectivity_latency(connectivity.connectivity_lines(reach))
+    worst = pairs.groupBy("run").agg(F.max("seconds").alias("max_pair_seconds"))
+    devices = phase.groupBy("run").agg(F.countDistinct("device").alias("n_devices"))
+    return (
+        runs.join(modes, "run", "left")
+        .join(med, "run", "left")
+        .join(conv.withColumnRenamed("seconds", "convergence_seconds"), "run", "left")
+        .join(worst, "run", "left")
+        .join(devices, "run", "left")
+        .select(
+            "run", profile_of("run").alias("profile"), "mode", "handle_bcn_median", "convergence_seconds",
+            "max_pair_seconds", F.coalesce("n_devices", F.lit(0)).cast("long").alias("n_devices"),
+        )
+    )
