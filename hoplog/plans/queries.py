@@ -454,7 +454,7 @@ def element_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
 def subnet_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prefix length needed by every AS and link network."""
     files, ases, edges = _topo(spark, data_dir)
-    return topology.subnet_demand(topology.element_inventory(ases, edges, files).where("family != 'sig'"))
+    return topology.subnet_demand(ases, edges, files)
 
 
 def audit_topology(spark: SparkSession, data_dir: str) -> DataFrame:
