@@ -31,17 +31,21 @@ def _keys_equal(left: str, right: str, keys: Sequence[str]) -> Column:
     return cond
 
 
-def group_ranks(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bool = True) -> DataFrame:
     """Every non-null ``value`` with its zero-based rank in its group and the group's size ``n``.
 
     Ties get consecutive ranks in an arbitrary order.  The sorted, numbered
     values are checkpointed once so that positions stay fixed for the block
-    table and the final join.
+    table and the final join.  Values are compared as doubles (NaN skipped)
+    unless ``as_double`` is false, when they keep their own type.
     """
     keys = list(keys)
-    vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
-        F.col("_v").isNotNull() & ~F.isnan("_v")
-    )
+    if as_double:
+        vals = df.select(*[F.col(k) for k in keys], F.col(value).cast("double").alias("_v")).where(
+            F.col("_v").isNotNull() & ~F.isnan("_v")
+        )
+    else:
+        vals = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     ordered = (
         vals.repartitionByRange(_partitions(df), *keys, "_v")
         .sortWithinPartitions(*keys, "_v")

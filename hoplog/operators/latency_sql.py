@@ -87,3 +87,13 @@ SELECT split_part(run, '-', 1) AS profile, metric, count(DISTINCT run) AS n_runs
        quantile_cont(total, 0.5) AS median, quantile_cont(total, 0.95) AS p95
 FROM totals GROUP BY 1, 2
 """
+
+STREAM_PHASE_TOTALS_SQL = f"""
+SELECT run, metric, count(*) AS n, count(*) FILTER (WHERE total IS NULL) AS n_null,
+       sum(total) AS sum_total, max(total) AS max_total
+FROM ({PHASE_TOTALS_SQL}) GROUP BY run, metric
+"""
+
+RESULTS_WRITE_SQL = f"""
+SELECT run, metric, count(*) AS n FROM ({PHASE_TOTALS_SQL}) GROUP BY run, metric
+"""

@@ -167,3 +167,8 @@ APPROX_DISTINCT_EXACT_SQL = """
 SELECT run, action, count(*) AS n_rows, CAST(count(DISTINCT id) AS DOUBLE) AS distinct_ids
 FROM checkpoint_records GROUP BY run, action
 """
+
+STREAM_BEACON_ARRIVALS_SQL = f"""
+SELECT run, device, count(*) AS n, min(times[-1]) AS first_arrival, max(times[-1]) AS last_arrival
+FROM ({STAMP_LOG_SQL}) WHERE action = 'Received' AND n_times > 0 GROUP BY run, device
+"""

@@ -105,3 +105,10 @@ SELECT s.run, s.pod, s.device_type, s.time, s.value / pow(1024, k.k) AS value,
        ['B', 'KiB', 'MiB', 'GiB', 'TiB'][k.k + 1] AS unit
 FROM s JOIN k USING (device_type)
 """
+
+STREAM_USAGE_WINDOWS_SQL = f"""
+SELECT run, metric, pod, date_trunc('minute', time) AS window_start,
+       count(*) AS n, max(value) AS max, avg(value) AS mean
+FROM ({NORMALIZE_USAGE_SQL}) WHERE value IS NOT NULL
+GROUP BY run, metric, pod, date_trunc('minute', time)
+"""
