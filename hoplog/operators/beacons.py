@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.functions.names import cs_device_of_isd_as
+from hoplog.functions.stats import exact_quantiles, pooled_stats
 from hoplog.session import materialize
 
 BEACON_ACTIONS = ("Originated", "Received", "Propagated")
@@ -284,3 +285,60 @@ def origin_span(raw: DataFrame) -> DataFrame:
         "run", F.col("device").alias("origin"), "id", "device"
     )
     return lineage_edges(raw, seeds, "origin")
+
+
+# ------------------------------------------------------------- hops and reach
+
+
+def beacon_hops(events: DataFrame) -> DataFrame:
+    """Every beacon hop: a Propagated row's ``next_id`` received as ``id`` on another device.
+
+    ``seconds`` runs from the sender starting to propagate to the receiver
+    finishing its handling, so it covers sending, transit and reception.  Repeated
+    log rows count once.
+    """
+    sent = (
+        events.where((F.col("action") == "Propagated") & F.col("next_id").isNotNull())
+        .select("run", F.col("device").alias("sender"), F.col("next_id").alias("id"), F.col("start_time").alias("sent_at"))
+        .distinct()
+    )
+    received = (
+        events.where(F.col("action") == "Received")
+        .select("run", F.col("device").alias("receiver"), "id", F.col("end_time").alias("received_at"))
+        .distinct()
+    )
+    seconds = (F.unix_micros("received_at") - F.unix_micros("sent_at")) / F.lit(1e6)
+    return (
+        sent.join(received, ["run", "id"])
+        .where(F.col("sender") != F.col("receiver"))
+        .select("run", "sender", "receiver", "id", seconds.alias("seconds"))
+    )
+
+
+def hop_delays(events: DataFrame) -> DataFrame:
+    """Per run and directed device pair: hop count, mean, median and 95th percentile of hop seconds."""
+    keys = ["run", "sender", "receiver"]
+    stats = pooled_stats(beacon_hops(events), keys, "seconds", {"median": 0.5, "p95": 0.95})
+    return stats.select(*keys, "n", "mean", "median", "p95")
+
+
+def beacon_reach_summary(trees: DataFrame) -> DataFrame:
+    """Per run, how far beacon trees spread: trees with edges, devices reached and depth.
+
+    A tree's size is its number of distinct devices at the receiving end of an
+    edge and its depth the largest edge depth.  Returns the number of trees,
+    mean and largest size, median and largest depth.
+    """
+    per_tree = trees.groupBy("run", "root_id").agg(
+        F.countDistinct("device").alias("devices"), F.max("depth").alias("depth")
+    )
+    sizes = per_tree.groupBy("run").agg(
+        F.count(F.lit(1)).alias("n_trees"),
+        F.avg("devices").alias("mean_devices"),
+        F.max("devices").cast("long").alias("max_devices"),
+        F.max("depth").cast("int").alias("max_depth"),
+    )
+    median = exact_quantiles(per_tree, ["run"], "depth", {"median_depth": 0.5}).drop("n")
+    return sizes.join(median, "run", "left").select(
+        "run", "n_trees", "mean_devices", "max_devices", "median_depth", "max_depth"
+    )

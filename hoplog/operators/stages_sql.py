@@ -172,3 +172,17 @@ STREAM_BEACON_ARRIVALS_SQL = f"""
 SELECT run, device, count(*) AS n, min(times[-1]) AS first_arrival, max(times[-1]) AS last_arrival
 FROM ({STAMP_LOG_SQL}) WHERE action = 'Received' AND n_times > 0 GROUP BY run, device
 """
+
+HOP_DELAYS_SQL = f"""
+WITH e AS ({BEACON_EVENTS_SQL}),
+sent AS (SELECT DISTINCT run, device AS sender, next_id AS id, start_time AS sent_at
+         FROM e WHERE action = 'Propagated' AND next_id IS NOT NULL),
+got AS (SELECT DISTINCT run, device AS receiver, id, end_time AS received_at FROM e WHERE action = 'Received'),
+hops AS (
+  SELECT s.run, s.sender, g.receiver, (epoch_us(g.received_at) - epoch_us(s.sent_at)) / 1e6 AS seconds
+  FROM sent s JOIN got g ON g.run = s.run AND g.id = s.id WHERE s.sender <> g.receiver
+)
+SELECT run, sender, receiver, count(seconds) AS n, avg(seconds) AS mean,
+       quantile_cont(seconds, 0.5) AS median, quantile_cont(seconds, 0.95) AS p95
+FROM hops GROUP BY run, sender, receiver
+"""

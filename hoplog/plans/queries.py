@@ -193,6 +193,16 @@ def beacon_tree_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.beacon_tree_report(_t(spark, data_dir, "checkpoint_records"), output_path(spark, "beacon_tree_report"))
 
 
+def hop_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Beacon hop time statistics per run and directed device pair."""
+    return beacons.hop_delays(_events(spark, data_dir))
+
+
+def beacon_reach_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many devices and hops the beacon trees of each run reach."""
+    return beacons.beacon_reach_summary(beacons.beacon_trees(_t(spark, data_dir, "checkpoint_records")))
+
+
 def origin_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merged lineage of everything each origin device sent."""
     return beacons.origin_span(_t(spark, data_dir, "checkpoint_records"))

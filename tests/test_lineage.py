@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import os
 from collections import defaultdict
 
@@ -175,3 +176,24 @@ def test_convergence_unchanged_by_repeated_rows(spark, tiny_dir):
     doubled = beacons.network_convergence(beacons.origin_convergence(beacons.beacon_events(stamps)))
     assert_same_rows([tuple(r) for r in doubled.collect()],
                      [tuple(r) for r in queries.network_convergence(spark, tiny_dir).collect()])
+
+
+def test_reach_summary_matches_brute_force(spark, lineage_dir):
+    trees = brute_trees(lineage_dir)
+    per_tree = defaultdict(lambda: (set(), 0))
+    for run, root, _, child, depth in trees:
+        devs, d = per_tree[(run, root)]
+        devs.add(child)
+        per_tree[(run, root)] = (devs, max(d, depth))
+    per_run = defaultdict(list)
+    for (run, _), (devs, d) in per_tree.items():
+        per_run[run].append((len(devs), d))
+    want = []
+    for run, v in per_run.items():
+        depths = sorted(d for _, d in v)
+        pos = (len(depths) - 1) * 0.5
+        lo, hi = depths[math.floor(pos)], depths[math.ceil(pos)]
+        median = lo + (hi - lo) * (pos - math.floor(pos))
+        want.append((run, len(v), sum(n for n, _ in v) / len(v), max(n for n, _ in v), median, max(depths)))
+    got = queries.beacon_reach_summary(spark, lineage_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)

@@ -21,6 +21,7 @@ CASES = [
     ("direct_arrivals", S.DIRECT_ARRIVALS_SQL),
     ("attribute_origin", S.ATTRIBUTE_ORIGIN_SQL),
     ("beacon_roots", S.BEACON_ROOTS_SQL),
+    ("hop_delays", S.HOP_DELAYS_SQL),
 ]
 
 
@@ -29,7 +30,10 @@ def test_against_sql(spark, sf_dir, name, sql):
     check_against_sql(getattr(queries, name)(spark, sf_dir), sql, sf_dir)
 
 
-@pytest.mark.parametrize("name,sql", CASES[:10], ids=[c[0] for c in CASES[:10]])
+ODD_CASES = CASES[:10] + [CASES[-1]]
+
+
+@pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_against_sql_odd_rows(spark, odd_dir, name, sql):
     check_against_sql(getattr(queries, name)(spark, odd_dir), sql, odd_dir)
 
