@@ -68,3 +68,26 @@ SELECT graph, 'node_children' AS kind, node_ord AS ord, n_children FROM graph_no
 UNION
 SELECT graph, 'link_children', link_ord, n_children FROM graph_links WHERE n_children < 8
 """
+
+# A property list becomes a map; a repeated name keeps its last value.
+GRAPH_NODES_INGEST_SQL = r"""
+WITH t AS (SELECT *, list_filter(props, lambda x: x.type IN ('int', 'float')) AS p FROM graph_nodes)
+SELECT graph, node_ord, CASE WHEN id_type = 'int' THEN node_id END AS id,
+       CASE WHEN regexp_full_match(trim(list_filter(props, lambda x: x.name = 'interface_count')[-1].value), '[+-]?[0-9]+')
+            THEN TRY_CAST(trim(list_filter(props, lambda x: x.name = 'interface_count')[-1].value) AS BIGINT) END
+         AS interface_count,
+       map_from_entries(list_transform(
+         list_filter(list_transform(p, lambda x, i: {'k': x.name, 'v': x.value, 'i': i}),
+                     lambda e: len(list_filter(p[e.i + 1:], lambda y: y.name = e.k)) = 0),
+         lambda e: {'key': e.k, 'value': e.v})) AS props
+FROM t
+"""
+
+GRAPH_LINKS_INGEST_SQL = r"""
+SELECT graph, link_ord, src, dst,
+       map_from_entries(list_transform(
+         list_filter(list_transform(props, lambda x, i: {'k': x.name, 'v': x.value, 'i': i}),
+                     lambda e: len(list_filter(props[e.i + 1:], lambda y: y.name = e.k)) = 0),
+         lambda e: {'key': e.k, 'value': e.v})) AS props
+FROM graph_links
+"""

@@ -97,3 +97,17 @@ FROM ({PHASE_TOTALS_SQL}) GROUP BY run, metric
 RESULTS_WRITE_SQL = f"""
 SELECT run, metric, count(*) AS n FROM ({PHASE_TOTALS_SQL}) GROUP BY run, metric
 """
+
+PHASE_LOG_INGEST_SQL = r"""
+SELECT run, split_part(run, '-', 1) AS profile, device,
+       CASE WHEN regexp_extract(device, '^([A-Za-z]+)', 1) IN ('cs', 'br', 'sd', 'rac')
+            THEN regexp_extract(device, '^([A-Za-z]+)', 1) END AS device_type,
+       action, id, next_id,
+       CASE WHEN regexp_full_match(trim(data), '[+-]?[0-9]+') THEN TRY_CAST(trim(data) AS INTEGER) END AS n,
+       time, size,
+       CASE WHEN NOT isnan(d0) THEN d0 END AS d0, CASE WHEN NOT isnan(d1) THEN d1 END AS d1,
+       CASE WHEN NOT isnan(d2) THEN d2 END AS d2, CASE WHEN NOT isnan(d3) THEN d3 END AS d3,
+       CASE WHEN NOT isnan(d4) THEN d4 END AS d4, CASE WHEN NOT isnan(d5) THEN d5 END AS d5,
+       CASE WHEN NOT isnan(d6) THEN d6 END AS d6
+FROM phase_records WHERE time IS NOT NULL
+"""

@@ -112,3 +112,32 @@ SELECT run, metric, pod, date_trunc('minute', time) AS window_start,
 FROM ({NORMALIZE_USAGE_SQL}) WHERE value IS NOT NULL
 GROUP BY run, metric, pod, date_trunc('minute', time)
 """
+
+DEVICE_CATALOG_SQL = r"""
+WITH pods AS (
+  SELECT DISTINCT run, pod, string_split(pod, '-') AS parts FROM usage_samples WHERE pod LIKE 'kathara-%'
+),
+named AS (
+  SELECT run, pod,
+         CASE WHEN len(parts) > 2 THEN array_to_string(parts[1:len(parts) - 2], '-') END AS hostname,
+         CASE WHEN len(parts) > 4 THEN array_to_string(parts[2:len(parts) - 3], '_') END AS device,
+         CASE WHEN len(parts) >= 5 THEN parts[2] || '-' || array_to_string(parts[3:len(parts) - 3], ':') END AS label
+  FROM pods
+),
+good AS (
+  SELECT * FROM named WHERE regexp_extract(device, '^([A-Za-z]+)', 1) IN ('cs', 'br', 'sd', 'rac')
+),
+logs AS (
+  SELECT DISTINCT run, device FROM phase_records UNION SELECT DISTINCT run, device FROM checkpoint_records
+),
+j AS (
+  SELECT coalesce(g.run, l.run) AS run, g.pod, g.hostname, coalesce(g.device, l.device) AS device, g.label
+  FROM good g FULL OUTER JOIN logs l ON g.run = l.run AND g.device = l.device
+),
+k AS (SELECT *, string_split(regexp_replace(device, '^[A-Za-z]+', ''), '_') AS t FROM j)
+SELECT run, pod, hostname, device, label,
+       CASE WHEN regexp_extract(device, '^([A-Za-z]+)', 1) IN ('cs', 'br', 'sd', 'rac')
+            THEN regexp_extract(device, '^([A-Za-z]+)', 1) END AS device_type,
+       CASE WHEN len(t) >= 4 THEN t[1] || '-' || t[2] || ':' || t[3] || ':' || t[4] END AS isd_as
+FROM k
+"""

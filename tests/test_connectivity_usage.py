@@ -21,6 +21,7 @@ CASES = [
     ("usage_cdf", U.USAGE_CDF_SQL),
     ("usage_series_summary", U.USAGE_SERIES_SUMMARY_SQL),
     ("rescale_memory", U.RESCALE_MEMORY_SQL),
+    ("device_catalog", U.DEVICE_CATALOG_SQL),
 ]
 
 

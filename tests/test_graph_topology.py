@@ -26,6 +26,8 @@ CASES = [
     ("subnet_demand", T.SUBNET_DEMAND_SQL),
     ("audit_topology", T.AUDIT_TOPOLOGY_SQL),
     ("topology_ingest", T.TOPOLOGY_INGEST_SQL),
+    ("graph_nodes_ingest", G.GRAPH_NODES_INGEST_SQL),
+    ("graph_links_ingest", G.GRAPH_LINKS_INGEST_SQL),
 ]
 
 

@@ -5,7 +5,7 @@ from conftest import check_against_sql
 from hoplog.functions.stats import box_stats, ecdf, exact_quantiles
 from hoplog.operators import latency
 from hoplog.operators.latency_sql import (
-    LATENCY_SUMMARY_SQL, PHASE_TOTALS_SQL, PROFILE_LATENCY_COMPARISON_SQL,
+    LATENCY_SUMMARY_SQL, PHASE_LOG_INGEST_SQL, PHASE_TOTALS_SQL, PROFILE_LATENCY_COMPARISON_SQL,
 )
 from hoplog.plans import queries
 
@@ -109,3 +109,9 @@ def test_approx_quantiles_rank_bounds(spark, sf_dir):
             lo = vals[max(0, int(p * n - 0.01 * n) - 1)]
             hi = vals[min(n - 1, int(p * n + 0.01 * n + 1))]
             assert lo <= getattr(approx[key], name) <= hi
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_phase_log_ingest_against_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    check_against_sql(queries.phase_log_ingest(spark, d), PHASE_LOG_INGEST_SQL, d)

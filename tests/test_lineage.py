@@ -197,3 +197,29 @@ def test_reach_summary_matches_brute_force(spark, lineage_dir):
         want.append((run, len(v), sum(n for n, _ in v) / len(v), max(n for n, _ in v), median, max(depths)))
     got = queries.beacon_reach_summary(spark, lineage_dir)
     assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
+
+
+def test_run_overview_combines_its_parts(spark, lineage_dir):
+    from hoplog.operators.connectivity_sql import CONNECTIVITY_LATENCY_SQL
+    from hoplog.operators.latency_sql import PHASE_TOTALS_SQL
+    from hoplog.operators.stages_sql import WORKER_MODE_SQL
+
+    con = duck(lineage_dir)
+    parts = con.execute(f"""
+        WITH runs AS (SELECT run FROM phase_records UNION SELECT run FROM checkpoint_records
+                      UNION SELECT run FROM reach_lines),
+        m AS ({WORKER_MODE_SQL}),
+        h AS (SELECT run, quantile_cont(total, 0.5) AS med FROM ({PHASE_TOTALS_SQL})
+              WHERE metric = 'handle_bcn' AND total IS NOT NULL GROUP BY run),
+        p AS (SELECT run, max(seconds) AS worst FROM ({CONNECTIVITY_LATENCY_SQL}) GROUP BY run),
+        d AS (SELECT run, count(DISTINCT device) AS n FROM phase_records GROUP BY run)
+        SELECT runs.run, split_part(runs.run, '-', 1), m.mode, h.med, p.worst, coalesce(d.n, 0)
+        FROM runs LEFT JOIN m USING (run) LEFT JOIN h USING (run) LEFT JOIN p USING (run) LEFT JOIN d USING (run)
+    """).fetchall()
+    per_run = defaultdict(list)
+    for run, _, s in brute_convergence(lineage_dir):
+        per_run[run].append(s)
+    conv = {run: max((x for x in v if x is not None), default=None) for run, v in per_run.items()}
+    want = [(run, prof, mode, med, conv.get(run), worst, n) for run, prof, mode, med, worst, n in parts]
+    got = queries.run_overview(spark, lineage_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
