@@ -22,6 +22,10 @@ PORTS_PER_ROUTER = 25
 CORE_PREFIX = "1-ff00:0:"
 
 
+def _partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
 def props_map(props, types: tuple[str, ...] | None = None) -> Column:
     """``array<struct<name,type,value>>`` -> ``map<name, value>``; a repeated name keeps its last value."""
     p = F.col(props) if isinstance(props, str) else props
@@ -216,11 +220,17 @@ def topology_lines(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
 
 
 def write_topologies(ases: DataFrame, topo_links: DataFrame, path: str) -> DataFrame:
-    """Write one YAML topology document per graph under ``path/graph=<name>/``; returns the lines."""
+    """Write one YAML topology document per graph under ``path/graph=<name>/``; returns the lines.
+
+    Lines are range-partitioned on their sort key, so a very large graph is
+    written by several tasks as consecutive part files: concatenating a graph's
+    part files in name order gives its document.
+    """
     lines = topology_lines(ases, topo_links)
+    order = ["graph", "section", "s", "n"]
     (
-        lines.repartition("graph")
-        .sortWithinPartitions("graph", "section", "s", "n")
+        lines.repartitionByRange(_partitions(lines), *order)
+        .sortWithinPartitions(*order)
         .select("graph", "line")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -241,19 +251,27 @@ LINK_PROPERTIES = (
 )
 
 
+def _xml_text(c: Column) -> Column:
+    """Escape ``&``, ``<`` and ``>`` for XML element text."""
+    return F.replace(F.replace(F.replace(c, F.lit("&"), F.lit("&amp;")), F.lit("<"), F.lit("&lt;")), F.lit(">"), F.lit("&gt;"))
+
+
 def link_elements(links: DataFrame) -> DataFrame:
     """``<link>`` elements with typed ``from`` / ``to`` and the six link properties."""
     def prop(name: str, typ: str):
         v = F.col("props")[name]
         return F.when(
             v.isNotNull(),
-            F.format_string('<property name="%s" type="%s">%s</property>', F.lit(name), F.lit(typ), v),
+            F.format_string('<property name="%s" type="%s">%s</property>', F.lit(name), F.lit(typ), _xml_text(v)),
         )
 
+    def end(tag: str, c: str):
+        return F.when(F.col(c).isNotNull(), F.format_string(f'<{tag} type="int">%d</{tag}>', F.col(c))).otherwise("")
+
     xml = F.concat(
         F.lit("<link>"),
-        F.format_string('<from type="int">%d</from>', F.col("src")),
-        F.coalesce(F.format_string('<to type="int">%d</to>', F.col("dst")), F.lit("")),
+        end("from", "src"),
+        end("to", "dst"),
         F.concat_ws("", *[prop(n, t) for n, t in LINK_PROPERTIES]),
         F.lit("</link>"),
     )
@@ -261,10 +279,14 @@ def link_elements(links: DataFrame) -> DataFrame:
 
 
 def write_graph_links(links: DataFrame, path: str) -> DataFrame:
-    """Write link elements per graph in link order under ``path/graph=<name>/``."""
+    """Write link elements per graph in link order under ``path/graph=<name>/``.
+
+    As for topology documents, a graph's part files in name order hold its
+    links in link order.
+    """
     elements = link_elements(links)
     (
-        elements.repartition("graph")
+        elements.repartitionByRange(_partitions(elements), "graph", "link_ord")
         .sortWithinPartitions("graph", "link_ord")
         .select("graph", F.col("xml").alias("value"))
         .write.mode("overwrite")

@@ -1,4 +1,8 @@
+import os
+import xml.etree.ElementTree as ET
+
 import pytest
+import yaml
 from pyspark.sql import Row
 
 from conftest import check_against_sql
@@ -117,3 +121,53 @@ def test_shared_routers_and_interface_ids(spark):
     assert [ifids[(i, 0)] for i in range(5)] == [2, 1, 3, 4, 5000]
     link_to = {(r.link_ord, r.side): r.link_to for r in ends.collect()}
     assert link_to[(1, 0)] == "child" and link_to[(1, 1)] == "parent" and link_to[(4, 1)] == "parent"
+
+
+def _document(folder):
+    """A graph's written document: its part files concatenated in name order."""
+    lines = []
+    for name in sorted(os.listdir(folder)):
+        if name.startswith("part-"):
+            with open(os.path.join(folder, name)) as fh:
+                lines += fh.read().splitlines()
+    return lines
+
+
+def _reduced(spark, data_dir):
+    nodes = spark.read.parquet(os.path.join(data_dir, "graph_nodes.parquet"))
+    links = spark.read.parquet(os.path.join(data_dir, "graph_links.parquet"))
+    return graph.reduce_graph(graph.graph_nodes_ingest(nodes), graph.graph_links_ingest(links))
+
+
+def test_topology_documents_round_trip(spark, sf_dir, out_dir):
+    parts = _reduced(spark, sf_dir)
+    graph.write_topologies(parts["ases"], parts["links"], out_dir)
+    ases = parts["ases"].collect()
+    links = sorted(parts["links"].collect(), key=lambda r: (r.graph, r.link_ord))
+    for g in sorted({r.graph for r in ases}):
+        doc = yaml.safe_load("\n".join(_document(os.path.join(out_dir, f"graph={g}"))))
+        mine = {r.isd_as: r for r in ases if r.graph == g}
+        assert list(doc["ASes"]) == sorted(mine)
+        for name, attrs in doc["ASes"].items():
+            attrs = attrs or {}
+            assert attrs.get("core", False) == bool(mine[name].core)
+        want = [(r.a, r.b, r.link_type) for r in links if r.graph == g]
+        assert [(x["a"], x["b"], x["linkAtoB"]) for x in doc["links"] or []] == want
+
+
+def test_graph_link_elements_round_trip(spark, odd_dir, out_dir):
+    raw = spark.read.parquet(os.path.join(odd_dir, "graph_links.parquet"))
+    links = graph.graph_links_ingest(raw)
+    graph.write_graph_links(links, out_dir)
+    rows = sorted(links.collect(), key=lambda r: (r.graph, r.link_ord))
+    names = [n for n, _ in graph.LINK_PROPERTIES]
+    for g in sorted({r.graph for r in rows}):
+        elements = [ET.fromstring(x) for x in _document(os.path.join(out_dir, f"graph={g}"))]
+        mine = [r for r in rows if r.graph == g]
+        assert len(elements) == len(mine)
+        for el, r in zip(elements, mine):
+            assert int(el.find("from").text) == r.src
+            to = el.find("to")
+            assert (None if to is None else int(to.text)) == r.dst
+            props = {p.get("name"): p.text for p in el.findall("property")}
+            assert props == {n: r.props[n] for n in names if r.props.get(n) is not None}
