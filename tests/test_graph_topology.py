@@ -5,7 +5,7 @@ import pytest
 import yaml
 from pyspark.sql import Row
 
-from conftest import check_against_sql
+from conftest import assert_same_rows, check_against_sql, duck
 from hoplog.operators import graph, topology
 from hoplog.operators import graph_sql as G
 from hoplog.operators import topology_sql as T
@@ -171,3 +171,39 @@ def test_graph_link_elements_round_trip(spark, odd_dir, out_dir):
             assert (None if to is None else int(to.text)) == r.dst
             props = {p.get("name"): p.text for p in el.findall("property")}
             assert props == {n: r.props[n] for n in names if r.props.get(n) is not None}
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_as_documents_flatten_to_interfaces(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    docs = queries.as_documents(spark, d).collect()
+    con = duck(d)
+    ases = con.execute(f"""
+        WITH c AS ({T.CANONICAL_ASES_SQL}), r AS ({T.RESOLVE_DEFAULTS_SQL}),
+        j AS (SELECT c.topo, c.isd_as, c.as_ord, c.core, c.voting, c.authoritative, c.issuing, r.mtu
+              FROM c JOIN r ON r.topo = c.topo AND r.kind = 'as' AND r.ord = c.as_ord)
+        SELECT topo, isd_as, arg_min(list_filter(['authoritative', 'core', 'issuing', 'voting'],
+                   lambda f, i: [authoritative, core, issuing, voting][i] IS TRUE), as_ord),
+               arg_min(mtu, as_ord)
+        FROM j GROUP BY topo, isd_as
+    """).fetchall()
+    got_as = [(r.topo, r.isd_as, list(r.attributes), r.mtu) for r in docs]
+    assert_same_rows(got_as, ases)
+    known = {(t, a) for t, a, _, _ in ases}
+    itf = con.execute(f"""
+        SELECT topo, isd_as, router, ifid, remote_isd_as, link_to, mtu,
+               CASE WHEN link_to = 'peer' THEN remote_ifid END,
+               count(*) OVER (PARTITION BY topo, isd_as, router, ifid) AS copies
+        FROM ({T.INTERFACES_SQL}) WHERE ifid IS NOT NULL
+    """).fetchall()
+    want = {(t, a, r, i): rest for t, a, r, i, *rest, k in itf if (t, a) in known}
+    got = {}
+    for doc in docs:
+        for router, value in doc.border_routers.items():
+            for ifid, e in value.interfaces.items():
+                got[(doc.topo, doc.isd_as, router, ifid)] = (e.isd_as, e.link_to, e.mtu, e.remote_interface_id)
+    assert set(got) == set(want)
+    # an interface id repeated within a router keeps one entry; compare the others field by field
+    single = {(t, a, r, i) for t, a, r, i, *_, k in itf if k == 1 and (t, a) in known}
+    for key in single:
+        assert got[key] == tuple(want[key])
