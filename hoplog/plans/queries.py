@@ -447,11 +447,7 @@ def as_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nested per-AS adjacency documents; also written as one JSON document per AS."""
     files, ases, edges = _topo(spark, data_dir)
     docs = topology.as_documents(ases, edges, files)
-    (
-        docs.select("topo", F.to_json(F.struct("isd_as", "attributes", "mtu", "border_routers")).alias("value"))
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topo")
-        .text(output_path(spark, "as_documents"))
-    )
+    topology.write_as_documents(docs, output_path(spark, "as_documents"))
     return docs
 
 

@@ -151,7 +151,5 @@ def topology_build(files: DataFrame, ases: DataFrame, edges: DataFrame, out_dir:
     )), f"{out_dir}/quarantine_links", ["topo"])
     write_partitioned(t.audit_topology(ases, edges, files), f"{out_dir}/violations", ["topo"])
     docs = t.as_documents(ases, edges, files)
-    docs.select("topo", "isd_as", F.to_json(F.struct("isd_as", "attributes", "mtu", "border_routers")).alias("value")) \
-        .repartition("topo").sortWithinPartitions("topo", "isd_as").select("topo", "value") \
-        .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("topo").text(f"{out_dir}/as_documents")
+    t.write_as_documents(docs, f"{out_dir}/as_documents")
     return _write_back(t.topology_interfaces(edges, files), f"{out_dir}/interfaces", ["topo"], edges)

@@ -1,3 +1,4 @@
+import json
 import os
 import xml.etree.ElementTree as ET
 
@@ -207,3 +208,24 @@ def test_as_documents_flatten_to_interfaces(spark, sf_dir, odd_dir, which):
     single = {(t, a, r, i) for t, a, r, i, *_, k in itf if k == 1 and (t, a) in known}
     for key in single:
         assert got[key] == tuple(want[key])
+
+
+def test_as_json_documents_round_trip(spark, sf_dir, out_dir):
+    files = spark.read.parquet(os.path.join(sf_dir, "topo_files.parquet"))
+    ases = spark.read.parquet(os.path.join(sf_dir, "topo_ases.parquet"))
+    edges = spark.read.parquet(os.path.join(sf_dir, "topo_edges.parquet"))
+    docs = topology.as_documents(ases, edges, files)
+    topology.write_as_documents(docs, out_dir)
+    rows = docs.collect()
+    for topo in sorted({r.topo for r in rows}):
+        written = [json.loads(x) for x in _document(os.path.join(out_dir, f"topo={topo}"))]
+        mine = sorted((r for r in rows if r.topo == topo), key=lambda r: r.isd_as)
+        assert [w["isd_as"] for w in written] == [r.isd_as for r in mine]
+        for w, r in zip(written, mine):
+            assert w["attributes"] == list(r.attributes) and w["mtu"] == r.mtu
+            # NULL fields (remote_interface_id off peer links) are left out of the JSON
+            routers = {
+                k: {str(i): {f: x for f, x in e.asDict().items() if x is not None} for i, e in v.interfaces.items()}
+                for k, v in r.border_routers.items()
+            }
+            assert {k: v["interfaces"] for k, v in w["border_routers"].items()} == routers
