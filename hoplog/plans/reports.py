@@ -21,6 +21,7 @@ from hoplog.operators import topology as t
 from hoplog.operators import usage as u
 from hoplog.operators.latency import METRIC_RULES, latency_summary, phase_totals
 from hoplog.sources.logs import ingest_stamp_log
+from hoplog.session import materialize
 from hoplog.sources.results import only_runs, read_partitioned, write_partitioned
 
 TOTALS_SCHEMA = StructType([
@@ -150,6 +151,6 @@ def topology_build(files: DataFrame, ases: DataFrame, edges: DataFrame, out_dir:
         "topo", "link_ord", F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"), "reason"
     )), f"{out_dir}/quarantine_links", ["topo"])
     write_partitioned(t.audit_topology(ases, edges, files), f"{out_dir}/violations", ["topo"])
-    docs = t.as_documents(ases, edges, files)
-    t.write_as_documents(docs, f"{out_dir}/as_documents")
-    return _write_back(t.topology_interfaces(edges, files), f"{out_dir}/interfaces", ["topo"], edges)
+    built = materialize(t.build_interfaces(edges, files))
+    t.write_as_documents(t.as_documents(ases, edges, files, built), f"{out_dir}/as_documents")
+    return _write_back(t.topology_interfaces(edges, files, built), f"{out_dir}/interfaces", ["topo"], edges)
