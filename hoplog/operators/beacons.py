@@ -136,8 +136,12 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
     active = None
     if early_stop:
         arrivals = direct_arrivals(events) if arrivals is None else arrivals
-        targets = materialize(arrivals.select("run", "origin", "device").distinct())
-        active = materialize(targets.select("run", "origin").distinct())
+        # target devices of each origin that hold no labelled row yet; shrinks by each round's new rows
+        missing = materialize(
+            arrivals.select("run", "origin", "device").distinct()
+            .join(seeds.select("run", "origin", "device").distinct(), ["run", "origin", "device"], "left_anti")
+        )
+        active = materialize(missing.select("run", "origin").distinct())
     for _ in range(MAX_ROUNDS):
         if active is not None:
             frontier = frontier.join(active, ["run", "origin"], "left_semi")
@@ -154,8 +158,8 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
         pieces.append(new)
         frontier = new
         if active is not None:
-            labelled_devices = _union(pieces).select("run", "origin", "device").distinct()
-            missing = targets.join(labelled_devices, ["run", "origin", "device"], "left_anti")
+            reached = new.select("run", "origin", "device").distinct()
+            missing = materialize(missing.join(reached, ["run", "origin", "device"], "left_anti"))
             active = materialize(missing.select("run", "origin").distinct())
             if active.isEmpty():
                 break
@@ -172,6 +176,8 @@ def attribute_origin(events: DataFrame) -> DataFrame:
 
 def origin_convergence(events: DataFrame) -> DataFrame:
     """Seconds from an origin's first origination until its beacons reached every device that got them."""
+    # the events feed six branches; parse the checkpoint log once instead of once per branch
+    events = materialize(events.select(*EVENT_COLUMNS))
     shared = shared_segments(events)
     exclusive = exclusive_segments(events, shared)
     arrivals = direct_arrivals(events, exclusive)
