@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoplog.functions.names import profile_of
 from hoplog.functions.stats import box_stats, pooled_stats
+from hoplog.session import materialize
 
 LAST, SECOND_LAST = -1, -2
 
@@ -98,14 +99,18 @@ def stage_durations(stamps: DataFrame, modes: DataFrame | None = None) -> DataFr
 
 def stage_summary(durations: DataFrame) -> DataFrame:
     """Box statistics and mean of each stage per run, action and stage (Written excluded)."""
-    d = durations.where(F.col("action") != "Written")
-    return box_stats(d, ["run", "action", "stage"], "seconds", with_mean=True)
+    keys = ["run", "action", "stage"]
+    # counts, ranks and whiskers all read the durations; parse and explode the log once
+    d = materialize(durations.where(F.col("action") != "Written").select(*keys, "seconds"))
+    return box_stats(d, keys, "seconds", with_mean=True)
 
 
 def profile_stage_comparison(durations: DataFrame) -> DataFrame:
     """Pooled stage statistics per profile, action and stage over all runs (Written excluded)."""
-    d = durations.where(F.col("action") != "Written").withColumn("profile", profile_of("run"))
     keys = ["profile", "action", "stage"]
+    d = materialize(
+        durations.where(F.col("action") != "Written").select(profile_of("run").alias("profile"), "run", "action", "stage", "seconds")
+    )
     runs = d.groupBy(*keys).agg(F.countDistinct("run").alias("n_runs"))
     stats = pooled_stats(d, keys, "seconds", {"median": 0.5, "p95": 0.95})
     return runs.join(stats, keys).select(*keys, "n_runs", "n", "mean", "median", "p95")
