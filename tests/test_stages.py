@@ -46,3 +46,26 @@ def test_approx_distinct_within_five_percent(spark, sf_dir):
         r = got[(run, action)]
         assert r.n_rows == n_rows
         assert abs(r.distinct_ids - distinct) <= 0.05 * distinct
+
+
+def test_originations_of_named_ases(spark, sf_dir):
+    # operator spelling: upper case, with a name that matches no device
+    got = queries.originations(spark, sf_dir, ["1-FF00:0:110", "1-ff00:0:fffe"])
+    check_against_sql(got, f"SELECT * FROM ({S.ORIGINATIONS_SQL}) WHERE device = 'cs1_ff00_0_110_1'", sf_dir)
+    assert got.count() > 0
+
+
+def test_device_diff_of_given_runs(spark, sf_dir):
+    runs = [r[0] for r in duck(sf_dir).execute("SELECT DISTINCT run FROM checkpoint_records ORDER BY run").fetchall()]
+    a, b = runs[0], runs[-1]
+    want = duck(sf_dir).execute(f"""
+        WITH x AS (SELECT DISTINCT device FROM checkpoint_records WHERE run = '{a}' AND device LIKE 'cs%'),
+             y AS (SELECT DISTINCT device FROM checkpoint_records WHERE run = '{b}' AND device LIKE 'cs%')
+        SELECT device, 'a' FROM x WHERE device NOT IN (SELECT device FROM y)
+        UNION ALL SELECT device, 'b' FROM y WHERE device NOT IN (SELECT device FROM x)
+    """).fetchall()
+    got = queries.device_diff(spark, sf_dir, a, b)
+    assert sorted(tuple(r) for r in got.collect()) == sorted(want)
+    only_a = queries.device_diff(spark, sf_dir, a, "no-such-run")
+    assert {r.present_in for r in only_a.collect()} == {"a"}
+    assert queries.device_diff(spark, sf_dir, a, a).count() == 0
