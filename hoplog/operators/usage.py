@@ -80,6 +80,23 @@ def usage_peak_median(clean: DataFrame) -> DataFrame:
     return peaks.join(med, keys, "left").select(*keys, "peak", "median")
 
 
+def usage_type_windows(clean: DataFrame, width: str = "1 minute") -> DataFrame:
+    """Load per device type over a run: per tumbling window, pods reporting and their summed and largest mean.
+
+    Each device pod's samples are first averaged within the window, so a pod
+    sampled more often does not weigh more; both steps are combinable
+    aggregates, so no pod or type is gathered in one task.
+    """
+    s = device_samples(clean).where(F.col("value").isNotNull())
+    window = F.window("time", width)["start"].alias("window_start")
+    per_pod = s.groupBy("run", "metric", "device_type", "pod", window).agg(F.avg("value").alias("_mean"))
+    return per_pod.groupBy("run", "metric", "device_type", "window_start").agg(
+        F.count(F.lit(1)).alias("n_pods"),
+        F.sum("_mean").alias("total"),
+        F.max("_mean").alias("max_pod"),
+    )
+
+
 def pooled_samples(clean: DataFrame) -> DataFrame:
     """Device samples pooled by type: daemons never count, workers not in scion runs."""
     s = device_samples(clean)

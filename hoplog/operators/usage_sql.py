@@ -141,3 +141,13 @@ SELECT run, pod, hostname, device, label,
        CASE WHEN len(t) >= 4 THEN t[1] || '-' || t[2] || ':' || t[3] || ':' || t[4] END AS isd_as
 FROM k
 """
+
+USAGE_TYPE_WINDOWS_SQL = f"""
+WITH per_pod AS (
+  SELECT run, metric, device_type, pod, date_trunc('minute', time) AS window_start, avg(value) AS m
+  FROM ({DEVICE_SAMPLES_SQL}) WHERE value IS NOT NULL
+  GROUP BY run, metric, device_type, pod, date_trunc('minute', time)
+)
+SELECT run, metric, device_type, window_start, count(*) AS n_pods, sum(m) AS total, max(m) AS max_pod
+FROM per_pod GROUP BY run, metric, device_type, window_start
+"""

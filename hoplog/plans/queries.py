@@ -291,6 +291,11 @@ def pooled_usage_cdf(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.pooled_usage_cdf(_clean_usage(spark, data_dir))
 
 
+def usage_type_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per device type and one-minute window: pods reporting, summed and largest pod mean."""
+    return usage.usage_type_windows(_clean_usage(spark, data_dir))
+
+
 def usage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole usage job: rejects, summaries and curves written; summaries returned."""
     return reports.usage_report(_t(spark, data_dir, "usage_samples"), output_path(spark, "usage_report"))

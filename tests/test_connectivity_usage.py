@@ -22,6 +22,7 @@ CASES = [
     ("usage_series_summary", U.USAGE_SERIES_SUMMARY_SQL),
     ("rescale_memory", U.RESCALE_MEMORY_SQL),
     ("device_catalog", U.DEVICE_CATALOG_SQL),
+    ("usage_type_windows", U.USAGE_TYPE_WINDOWS_SQL),
 ]
 
 
