@@ -16,7 +16,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hoplog.functions.names import cs_device_of_isd_as
+from hoplog.functions.names import cs_device_of_isd_as, profile_of
 from hoplog.functions.stats import exact_quantiles, pooled_stats
 from hoplog.session import materialize
 
@@ -204,6 +204,21 @@ def network_convergence(per_origin: DataFrame) -> DataFrame:
     return per_origin.groupBy("run").agg(F.max("seconds").alias("seconds"))
 
 
+def convergence_by_profile(network: DataFrame) -> DataFrame:
+    """Per control-plane profile: runs, runs that converged, median, mean and largest network convergence."""
+    with_profile = network.select(profile_of("run").alias("profile"), "run", "seconds")
+    counts = with_profile.groupBy("profile").agg(
+        F.count(F.lit(1)).alias("n_runs"),
+        F.count("seconds").alias("n_converged"),
+        F.avg("seconds").alias("mean_seconds"),
+        F.max("seconds").alias("max_seconds"),
+    )
+    median = exact_quantiles(with_profile, ["profile"], "seconds", {"median_seconds": 0.5}).drop("n")
+    return counts.join(median, "profile", "left").select(
+        "profile", "n_runs", "n_converged", "median_seconds", "mean_seconds", "max_seconds"
+    )
+
+
 # ----------------------------------------------------------------- lineage trees
 
 HOP_COLUMNS = ["run", "id", "device", "next_id"]

@@ -183,6 +183,13 @@ def convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.convergence_report(_t(spark, data_dir, "checkpoint_records"), output_path(spark, "convergence_report"))
 
 
+def convergence_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Network convergence of all runs compared per control-plane profile."""
+    return beacons.convergence_by_profile(
+        beacons.network_convergence(beacons.origin_convergence(_events(spark, data_dir)))
+    )
+
+
 def beacon_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Device each beacon id came from."""
     return beacons.beacon_roots(_t(spark, data_dir, "checkpoint_records"))

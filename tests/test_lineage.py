@@ -223,3 +223,25 @@ def test_run_overview_combines_its_parts(spark, lineage_dir):
     want = [(run, prof, mode, med, conv.get(run), worst, n) for run, prof, mode, med, worst, n in parts]
     got = queries.run_overview(spark, lineage_dir)
     assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
+
+
+def test_convergence_by_profile_matches_brute_force(spark, lineage_dir):
+    per_run = defaultdict(list)
+    for run, _, s in brute_convergence(lineage_dir):
+        per_run[run].append(s)
+    by_profile = defaultdict(list)
+    for run, v in per_run.items():
+        by_profile[run.split("-")[0]].append(max((x for x in v if x is not None), default=None))
+    want = []
+    for profile, vals in by_profile.items():
+        got_vals = sorted(x for x in vals if x is not None)
+        if got_vals:
+            pos = (len(got_vals) - 1) * 0.5
+            lo, hi = got_vals[math.floor(pos)], got_vals[math.ceil(pos)]
+            median = lo + (hi - lo) * (pos - math.floor(pos))
+            stats = (median, sum(got_vals) / len(got_vals), max(got_vals))
+        else:
+            stats = (None, None, None)
+        want.append((profile, len(vals), len(got_vals), *stats))
+    got = queries.convergence_by_profile(spark, lineage_dir)
+    assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
