@@ -11,26 +11,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.functions.stats import group_ranks
 
-ROW_BITS = 40
-
-
 def with_file_order(scan: DataFrame) -> DataFrame:
-    """Add ``log_ord``: a number increasing in file order across all files of a parquet scan.
+    """Add ``log_ord``: a key increasing in file order across all files of a parquet scan.
 
-    ``scan`` must come straight from ``spark.read`` so the file metadata is available.
+    The key is the struct ``(file path, row index in the file)``; structs compare
+    field by field, so no window or numbering of files is needed.  ``scan`` must
+    come straight from ``spark.read`` so the file metadata is available.
     """
-    tagged = scan.withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index"))
-    files = tagged.select("_file").distinct()
-    numbered = files.withColumn("_fno", F.row_number().over(Window.orderBy("_file")) - 1)
-    return (
-        tagged.join(numbered, "_file")
-        .withColumn("log_ord", F.shiftleft(F.col("_fno").cast("long"), ROW_BITS) + F.col("_row"))
-        .drop("_file", "_row", "_fno")
+    return scan.withColumn(
+        "log_ord",
+        F.struct(F.col("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("row")),
     )
 
 

@@ -169,3 +169,21 @@ def test_stream_resumes_without_double_counting(spark, tiny_dir):
     phase.where(F.col("run") == runs[0]).limit(0).write.parquet(os.path.join(data, "phase_records-c.parquet"))
     again = jobs.stream_phase_totals(spark, data, state)
     check_against_sql(again, STREAM_PHASE_TOTALS_SQL, tiny_dir)
+
+
+def test_head_fraction_across_files(spark, sf_dir):
+    import pyarrow.parquet as pq
+
+    folder = os.path.join(tempfile.mkdtemp(prefix="head-"), "phase_records.parquet")
+    spark.read.parquet(os.path.join(sf_dir, "phase_records.parquet")).repartition(3).write.parquet(folder)
+    scan = spark.read.parquet(folder)
+    kept, summary = head_fraction(with_file_order(scan))
+    # brute force: the files in path order, rows in file order, first floor((lines + 1) / 2) per device log
+    seen: dict[tuple, list] = {}
+    for name in sorted(f for f in os.listdir(folder) if f.endswith(".parquet")):
+        for r in pq.read_table(os.path.join(folder, name)).select(["run", "device", "id", "action"]).to_pylist():
+            seen.setdefault((r["run"], r["device"]), []).append((r["run"], r["device"], r["id"], r["action"]))
+    want = [r for log in seen.values() for r in log[: (len(log) + 1) // 2]]
+    got = [tuple(r) for r in kept.select("run", "device", "id", "action").collect()]
+    assert_same_rows(got, want)
+    assert {(r.run, r.device): r.n_kept for r in summary.collect()} == {k: (len(v) + 1) // 2 for k, v in seen.items()}
