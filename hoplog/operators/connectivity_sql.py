@@ -1,4 +1,4 @@
-"""Reference SQL for the reachability jobs, used to cross-check the Spark jobs in tests."""
+"""Plain SQL restating the reachability jobs, used to cross-check the Spark jobs in tests."""
 
 CONNECTIVITY_LINES_SQL = r"""
 WITH l AS (

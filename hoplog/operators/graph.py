@@ -173,13 +173,13 @@ def number_ports(kept: DataFrame, names: DataFrame, per_router: int = PORTS_PER_
 
 def reduce_graph(nodes: DataFrame, links: DataFrame, k: int = CORE_COUNT, cap: int = LINK_CAP,
                  per_router: int = PORTS_PER_ROUTER) -> dict[str, DataFrame]:
-    """The whole reduction: ranked nodes, AS table, link verdicts, capped links and topology links."""
+    """The whole reduction: ranked nodes, AS table, link marks, capped links and topology links."""
     top = top_nodes(nodes, k)
-    verdict = induced_links(links, top)
-    kept = cap_parallel_links(verdict.where("kept"), cap)
+    marked = induced_links(links, top)
+    kept = cap_parallel_links(marked.where("kept"), cap)
     topo_links = number_ports(kept, core_names(top), per_router)
-    capped_out = verdict.where("kept").join(kept.select("graph", "link_ord"), ["graph", "link_ord"], "left_anti")
-    dropped = verdict.where(~F.col("kept")).select(
+    capped_out = marked.where("kept").join(kept.select("graph", "link_ord"), ["graph", "link_ord"], "left_anti")
+    dropped = marked.where(~F.col("kept")).select(
         "graph", "link_ord", "src", "dst", F.lit("end is not a core node").alias("reason")
     ).unionByName(
         capped_out.select("graph", "link_ord", "src", "dst", F.lit("over the parallel link cap").alias("reason"))

@@ -1,4 +1,4 @@
-"""Reference SQL for the graph-reduction jobs, used to cross-check the Spark jobs in tests."""
+"""Plain SQL restating the graph-reduction jobs, used to cross-check the Spark jobs in tests."""
 
 TOP_NODES_SQL = """
 WITH n AS (

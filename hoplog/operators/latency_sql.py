@@ -1,4 +1,4 @@
-"""Reference SQL for the latency metrics, used to cross-check the Spark jobs in tests.
+"""Plain SQL restating the latency metrics, used to cross-check the Spark jobs in tests.
 
 The statements read the raw ``phase_records`` table and restate the metric
 rules in plain SQL, independent of the rule table the Spark job compiles.

@@ -1,4 +1,4 @@
-"""Reference SQL for the checkpoint-log jobs, used to cross-check the Spark jobs in tests."""
+"""Plain SQL restating the checkpoint-log jobs, used to cross-check the Spark jobs in tests."""
 
 STAMP_LOG_SQL = r"""
 WITH parsed AS (

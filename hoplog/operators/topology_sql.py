@@ -1,4 +1,4 @@
-"""Reference SQL for the topology jobs, used to cross-check the Spark jobs in tests."""
+"""Plain SQL restating the topology jobs, used to cross-check the Spark jobs in tests."""
 
 
 def _canonical(col: str) -> str:

@@ -1,4 +1,4 @@
-"""Reference SQL for the usage jobs, used to cross-check the Spark jobs in tests."""
+"""Plain SQL restating the usage jobs, used to cross-check the Spark jobs in tests."""
 
 NORMALIZE_USAGE_SQL = r"""
 WITH u AS (
