@@ -20,9 +20,6 @@ from pyspark.sql import functions as F
 from hoplog.session import materialize
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
 
 def _keys_equal(left: str, right: str, keys: Sequence[str]) -> Column:
     cond = F.lit(True)
@@ -47,7 +44,7 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
     else:
         vals = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     ordered = (
-        vals.repartitionByRange(_partitions(df), *keys, "_v")
+        vals.repartitionByRange(*keys, "_v")
         .sortWithinPartitions(*keys, "_v")
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())

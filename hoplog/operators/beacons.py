@@ -29,9 +29,6 @@ class TraversalTooDeep(RuntimeError):
     """Raised instead of silently truncating a traversal that does not converge."""
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
 
 def _union(pieces: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), pieces)
@@ -124,7 +121,7 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
         on_shared.where(F.col("action") != "Originated")
         .select("run", "device", "action", "id", "next_id", "end_time")
         .distinct()
-        .repartition(_partitions(events), "run", "id")
+        .repartition("run", "id")
     )
     seeds = materialize(
         on_shared.where(F.col("action") == "Originated")
@@ -254,7 +251,7 @@ def lineage_edges(raw: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
         raw.where((F.col("action") != "Originated") & F.col("next_id").isNotNull())
         .select(*HOP_COLUMNS)
         .distinct()
-        .repartition(_partitions(raw), "run", "id")
+        .repartition("run", "id")
     )
     frontier = materialize(
         seeds.select("run", group, "id", F.col("device").alias("at")).distinct().withColumn("depth", F.lit(0))

@@ -22,9 +22,6 @@ PORTS_PER_ROUTER = 25
 CORE_PREFIX = "1-ff00:0:"
 
 
-def _partitions(df: DataFrame) -> int:
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
-
 
 def props_map(props, types: tuple[str, ...] | None = None) -> Column:
     """``array<struct<name,type,value>>`` -> ``map<name, value>``; a repeated name keeps its last value."""
@@ -229,7 +226,7 @@ def write_topologies(ases: DataFrame, topo_links: DataFrame, path: str) -> DataF
     lines = topology_lines(ases, topo_links)
     order = ["graph", "section", "s", "n"]
     (
-        lines.repartitionByRange(_partitions(lines), *order)
+        lines.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .select("graph", "line")
         .write.mode("overwrite")
@@ -286,7 +283,7 @@ def write_graph_links(links: DataFrame, path: str) -> DataFrame:
     """
     elements = link_elements(links)
     (
-        elements.repartitionByRange(_partitions(elements), "graph", "link_ord")
+        elements.repartitionByRange("graph", "link_ord")
         .sortWithinPartitions("graph", "link_ord")
         .select("graph", F.col("xml").alias("value"))
         .write.mode("overwrite")
