@@ -187,3 +187,26 @@ def test_head_fraction_across_files(spark, sf_dir):
     got = [tuple(r) for r in kept.select("run", "device", "id", "action").collect()]
     assert_same_rows(got, want)
     assert {(r.run, r.device): r.n_kept for r in summary.collect()} == {k: (len(v) + 1) // 2 for k, v in seen.items()}
+
+
+def test_results_rerun_replaces_only_its_runs(spark, sf_dir):
+    from hoplog.operators.latency import phase_totals
+    from hoplog.plans.incremental import TOTALS_CSV_SCHEMA
+    from hoplog.sources.results import read_partitioned
+
+    phase, runs = _runs(spark, sf_dir)
+    target = os.path.join(tempfile.mkdtemp(prefix="results-"), "totals")
+    incremental.write_results(phase, target)
+    # the first run is redone with every second device's rows; every metric still has rows
+    redo = phase.where((F.col("run") == runs[0]) & (F.hash("device") % 2 == 0))
+    incremental.write_results(redo, target)
+    back = read_partitioned(spark, target, TOTALS_CSV_SCHEMA, fmt="csv")
+    cols = ["run", "metric", "device", "id", "total"]
+    got = [tuple(r) for r in back.select(*cols).collect()]
+    con = duck(sf_dir)
+    want = con.execute(f"SELECT {', '.join(cols)} FROM ({PHASE_TOTALS_SQL}) WHERE run <> '{runs[0]}'").fetchall()
+    redone = phase_totals(redo)
+    old_metrics = con.execute(f"SELECT DISTINCT metric FROM ({PHASE_TOTALS_SQL}) WHERE run = '{runs[0]}'").fetchall()
+    assert {r.metric for r in redone.select("metric").distinct().collect()} == {m for (m,) in old_metrics}
+    want += [tuple(r) for r in redone.select(*cols).collect()]
+    assert_same_rows(got, want, cols)
