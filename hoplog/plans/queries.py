@@ -13,11 +13,12 @@ from pyspark.sql import functions as F
 
 from hoplog.functions.names import profile_of
 from hoplog.functions.stats import exact_quantiles
-from hoplog.operators import beacons, connectivity, graph, latency, stages, topology, usage
-from hoplog.plans import reports
+from hoplog.operators import beacons, connectivity, graph, head, latency, stages, topology, usage
+from hoplog.plans import incremental, reports
 from hoplog.session import load_table, output_path, scratch_path
 from hoplog.sources import logs
 from hoplog.sources.results import only_runs, read_partitioned, write_partitioned
+from hoplog.streaming import jobs
 
 
 def _t(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -522,11 +523,10 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def head_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
     """First half of every device's phase and checkpoint log, written; per-log line counts returned."""
-    from hoplog.operators.head import head_fraction as head, with_file_order
 
     out = []
     for table in ("phase_records", "checkpoint_records"):
-        kept, summary = head(with_file_order(_t(spark, data_dir, table)))
+        kept, summary = head.head_fraction(head.with_file_order(_t(spark, data_dir, table)))
         write_partitioned(kept, output_path(spark, "head_fraction", table), ["run"])
         out.append(summary.select(F.lit(table).alias("log"), "run", "device", "n_lines", "n_kept"))
     return out[0].unionByName(out[1])
@@ -534,7 +534,6 @@ def head_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-row totals table merged run by run; merging the same runs again leaves it unchanged."""
-    from hoplog.plans import incremental
 
     phase = _t(spark, data_dir, "phase_records")
     table = output_path(spark, "incremental_totals_merge")
@@ -546,7 +545,6 @@ def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def results_write(spark: SparkSession, data_dir: str, mode: str = "overwrite") -> DataFrame:
     """Per-row totals written as CSV by run and metric; rows written per run and metric returned."""
-    from hoplog.plans import incremental
 
     return incremental.write_results(
         _t(spark, data_dir, "phase_records"), output_path(spark, "results", "totals"), mode
@@ -555,7 +553,6 @@ def results_write(spark: SparkSession, data_dir: str, mode: str = "overwrite") -
 
 def results_reader(spark: SparkSession, data_dir: str) -> DataFrame:
     """Totals, pair latencies and usage summaries written per run, then read back keyed by run directory."""
-    from hoplog.plans import incremental
 
     root = output_path(spark, "results")
     phase = _t(spark, data_dir, "phase_records")
@@ -575,27 +572,23 @@ def results_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_phase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running latency counts and sums per run and metric over the phase log as a stream."""
-    from hoplog.streaming import jobs
 
     return jobs.stream_phase_totals(spark, data_dir, scratch_path(spark, "stream_phase_totals"))
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute usage statistics per pod over the usage samples as a stream."""
-    from hoplog.streaming import jobs
 
     return jobs.stream_usage_windows(spark, data_dir, scratch_path(spark, "stream_usage_windows"))
 
 
 def stream_connectivity_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair latencies kept current over the reachability lines as a stream."""
-    from hoplog.streaming import jobs
 
     return jobs.stream_connectivity_latency(spark, data_dir, scratch_path(spark, "stream_connectivity_latency"))
 
 
 def stream_beacon_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last beacon arrival per device over the checkpoint log as a stream."""
-    from hoplog.streaming import jobs
 
     return jobs.stream_beacon_arrivals(spark, data_dir, scratch_path(spark, "stream_beacon_arrivals"))
