@@ -45,8 +45,12 @@ def write_partitioned(
 
     ``overwrite`` replaces exactly the partitions present in ``df``;
     ``refuse`` raises :class:`TargetNotEmpty` if ``path`` already holds data.
+    Rows are rebalanced on the partition columns first, so each partition is
+    written by few tasks instead of every task writing a small file into every
+    partition; adaptive execution splits a partition that holds most rows.
     """
     spark = df.sparkSession
+    df = df.hint("rebalance", *partition_by)
     if mode == "refuse":
         if _has_files(spark, path):
             raise TargetNotEmpty(f"refusing to write into non-empty {path}")
