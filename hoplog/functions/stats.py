@@ -28,13 +28,30 @@ def _keys_equal(left: str, right: str, keys: Sequence[str]) -> Column:
     return cond
 
 
-def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bool = True) -> DataFrame:
+# Largest table, in rows, that is broadcast to every executor (about 20 MB of keys and counts).
+BROADCAST_ROWS = 200_000
+
+
+def _small_side(df: DataFrame) -> DataFrame:
+    """``df`` marked for broadcast when its counted size is at most ``BROADCAST_ROWS``.
+
+    ``df`` must be materialized, so the count reads stored rows.  Larger tables
+    stay ordinary join inputs, which adaptive execution handles.
+    """
+    return F.broadcast(df) if df.count() <= BROADCAST_ROWS else df
+
+
+def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bool = True,
+                stored: bool = False) -> DataFrame:
     """Every non-null ``value`` with its zero-based rank in its group and the group's size ``n``.
 
-    Ties get consecutive ranks in an arbitrary order.  The sorted, numbered
-    values are checkpointed once so that positions stay fixed for the block
-    table and the final join.  Values are compared as doubles (NaN skipped)
-    unless ``as_double`` is false, when they keep their own type.
+    Ties get consecutive ranks in an arbitrary order.  The narrow
+    ``(keys, value)`` projection is checkpointed first (unless ``stored`` says
+    ``df`` already is a stored table), so the range partitioner's sampling pass
+    and the shuffle read it instead of recomputing ``df``; the sorted, numbered
+    values are checkpointed once more so that positions stay fixed for the
+    block table and the final join.  Values are compared as doubles (NaN
+    skipped) unless ``as_double`` is false, when they keep their own type.
     """
     keys = list(keys)
     if as_double:
@@ -43,6 +60,8 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
         )
     else:
         vals = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
+    if not stored:
+        vals = materialize(vals)
     ordered = (
         vals.repartitionByRange(*keys, "_v")
         .sortWithinPartitions(*keys, "_v")
@@ -62,7 +81,7 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
         (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(by_group).alias("_n"),
     )
-    o, b = ordered.alias("o"), blocks.alias("b")
+    o, b = ordered.alias("o"), _small_side(materialize(blocks)).alias("b")
     cond = (F.col("o._pid") == F.col("b._pid")) & _keys_equal("o", "b", keys)
     return o.join(b, cond).select(
         *[F.col(f"o.{k}").alias(k) for k in keys],
@@ -117,13 +136,14 @@ def box_stats(
     """
     keys = list(keys)
     v = F.col(value)
-    clean = df.select(*keys, F.when(~F.isnan(v.cast("double")), v.cast("double")).alias(value))
+    # counts, ranks and the range sampler all read the values; compute df once
+    clean = materialize(df.select(*keys, F.when(~F.isnan(v.cast("double")), v.cast("double")).alias(value)))
     count_aggs = [F.count(value).alias("n")]
     if with_mean:
         count_aggs.append(F.avg(value).alias("mean"))
     counts = clean.groupBy(*keys).agg(*count_aggs)
 
-    ranked = group_ranks(clean, keys, value)
+    ranked = group_ranks(clean, keys, value, stored=True)
     quart = quantiles_from_ranks(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = quart.select(
         *keys,
@@ -133,7 +153,9 @@ def box_stats(
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
     )
-    r, f = ranked.alias("r"), fences.alias("f")
+    # one row per group: broadcast when the group count allows, so the ranked rows are not shuffled
+    fences = materialize(fences)
+    r, f = ranked.alias("r"), _small_side(fences).alias("f")
     whiskers = (
         r.join(f, _keys_equal("r", "f", keys))
         .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
@@ -160,9 +182,9 @@ def pooled_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[
     """``n``, ``mean`` and exact quantiles per group; all-NULL groups keep ``n = 0``."""
     keys = list(keys)
     v = F.col(value).cast("double")
-    clean = df.select(*keys, F.when(~F.isnan(v), v).alias(value))
+    clean = materialize(df.select(*keys, F.when(~F.isnan(v), v).alias(value)))
     counts = clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
-    q = exact_quantiles(clean, keys, value, probs).drop("n")
+    q = quantiles_from_ranks(group_ranks(clean, keys, value, stored=True), keys, value, probs).drop("n")
     return counts.join(q, keys, "left")
 
 

@@ -100,9 +100,7 @@ def stage_durations(stamps: DataFrame, modes: DataFrame | None = None) -> DataFr
 def stage_summary(durations: DataFrame) -> DataFrame:
     """Box statistics and mean of each stage per run, action and stage (Written excluded)."""
     keys = ["run", "action", "stage"]
-    # counts, ranks and whiskers all read the durations; parse and explode the log once
-    d = materialize(durations.where(F.col("action") != "Written").select(*keys, "seconds"))
-    return box_stats(d, keys, "seconds", with_mean=True)
+    return box_stats(durations.where(F.col("action") != "Written"), keys, "seconds", with_mean=True)
 
 
 def profile_stage_comparison(durations: DataFrame) -> DataFrame:

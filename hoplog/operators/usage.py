@@ -17,7 +17,8 @@ from hoplog.functions.names import (
     device_type_of,
 )
 from hoplog.functions.parse import DECIMAL_TEXT, byte_factor
-from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats
+from hoplog.functions.stats import ecdf, exact_quantiles, group_ranks, pooled_stats, quantiles_from_ranks
+from hoplog.session import materialize
 
 CLEAN_COLUMNS = ["run", "metric", "time", "pod", "value"]
 SIZE_TEXT = r"^([+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?)\s*([A-Za-z]*)$"
@@ -73,10 +74,11 @@ def device_samples(clean: DataFrame) -> DataFrame:
 
 def usage_peak_median(clean: DataFrame) -> DataFrame:
     """Peak and exact median per run, metric and device pod (two pods of one device stay apart)."""
-    s = device_samples(clean)
     keys = ["run", "metric", "device_type", "pod"]
+    # peaks and ranks both read the converted samples; convert the text once
+    s = materialize(device_samples(clean).select(*keys, "value"))
     peaks = s.groupBy(*keys).agg(F.max("value").alias("peak"))
-    med = exact_quantiles(s, keys, "value", {"median": 0.5}).drop("n")
+    med = quantiles_from_ranks(group_ranks(s, keys, "value", stored=True), keys, "value", {"median": 0.5}).drop("n")
     return peaks.join(med, keys, "left").select(*keys, "peak", "median")
 
 
