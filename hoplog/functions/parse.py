@@ -29,6 +29,18 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def evaluated_once(*cols: Column) -> Column:
+    """The given (aliased) columns as the output of a one-row ``inline`` generator.
+
+    Use for costly parses that a later filter tests, such as the split of
+    parsed rows from rejected ones.  A filter on a projected alias is pushed
+    below the projection with the expression copied into it, so the parse
+    would run twice per row; a filter on generated columns stays above the
+    generator, so it runs once.
+    """
+    return F.inline(F.array(F.struct(*cols)))
+
+
 def int_text(text) -> Column:
     """Trimmed text of an optional sign and decimal digits as int, else NULL."""
     t = F.trim(_col(text))
@@ -40,14 +52,17 @@ def nan_to_null(c) -> Column:
     return F.when(~F.isnan(x), x)
 
 
-def utc_timestamp(text) -> Column:
-    """Parse an ISO 8601 instant; text without a zone is read as UTC, whatever the session zone."""
-    t = F.trim(_col(text))
+def _instant(t: Column) -> Column:
     return F.when(t.rlike(ZONE_SUFFIX), F.try_to_timestamp(t)).otherwise(
         F.try_to_timestamp(F.concat(t, F.lit("Z")))
     )
 
 
+def utc_timestamp(text) -> Column:
+    """Parse an ISO 8601 instant; text without a zone is read as UTC, whatever the session zone."""
+    return _instant(F.trim(_col(text)))
+
+
 def time_entries(time_array) -> Column:
     """Entries of ``[t0, t1, ...]``: outer brackets removed, split on commas, trimmed, blanks dropped.
 
@@ -60,7 +75,8 @@ def time_entries(time_array) -> Column:
 
 
 def parse_times(entries: Column) -> Column:
-    return F.transform(entries, lambda x: utc_timestamp(x))
+    """Each entry of ``time_entries`` (already trimmed) as a UTC instant, NULL where it is not one."""
+    return F.transform(entries, _instant)
 
 
 def byte_factor(unit: Column) -> Column:

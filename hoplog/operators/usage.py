@@ -16,7 +16,7 @@ from hoplog.functions.names import (
     isd_as_of_device, pod_device, pod_device_type, pod_hostname, pod_label, profile_of,
     device_type_of,
 )
-from hoplog.functions.parse import DECIMAL_TEXT, byte_factor
+from hoplog.functions.parse import DECIMAL_TEXT, byte_factor, evaluated_once
 from hoplog.functions.stats import ecdf, exact_quantiles, group_ranks, pooled_stats, quantiles_from_ranks
 from hoplog.session import materialize
 
@@ -48,10 +48,11 @@ def _converted(usage: DataFrame) -> DataFrame:
     )
     return usage.select(
         "run", "metric", "time", "pod", "raw",
-        F.when(F.col("raw").isNull(), F.lit(None).cast("double")).otherwise(value).alias("value"),
-        (F.col("raw").isNull() | ok).alias("_ok"),
-        reason.alias("_reason"),
-    )
+        evaluated_once(
+            F.when(F.col("raw").isNull(), F.lit(None).cast("double")).otherwise(value).alias("value"),
+            (F.col("raw").isNull() | ok).alias("_ok"),
+        ),
+    ).withColumn("_reason", reason)
 
 
 def normalize_usage(usage: DataFrame) -> tuple[DataFrame, DataFrame]:

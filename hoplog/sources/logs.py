@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.functions.names import device_type_of, profile_of
-from hoplog.functions.parse import int_text, nan_to_null, parse_times, time_entries
+from hoplog.functions.parse import evaluated_once, int_text, nan_to_null, parse_times, time_entries
 
 PHASES = [f"d{i}" for i in range(7)]
 
@@ -57,7 +57,8 @@ def segment_of(id_col) -> F.Column:
 
 
 def _parsed_stamps(raw: DataFrame) -> DataFrame:
-    entries = time_entries("time_array")
+    """Rows with their parsed ``times`` and a ``_bad`` flag, each time array parsed once."""
+    times = parse_times(time_entries("time_array"))
     return raw.select(
         "run",
         "device",
@@ -67,8 +68,8 @@ def _parsed_stamps(raw: DataFrame) -> DataFrame:
         segment_of("id").alias("seg_id"),
         "next_id",
         "time_array",
-        entries.alias("_entries"),
-    ).withColumn("times", parse_times(F.col("_entries")))
+        evaluated_once(times.alias("times")),
+    ).withColumn("_bad", F.exists("times", lambda t: t.isNull()))
 
 
 def ingest_stamp_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -79,7 +80,7 @@ def ingest_stamp_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
     a non-blank entry that is not a time goes to quarantine with a reason.
     """
     parsed = _parsed_stamps(raw)
-    bad = F.exists("times", lambda t: t.isNull())
+    bad = F.col("_bad")
     clean = parsed.where(~bad).select(
         *STAMP_LOG_COLUMNS[:-1], F.size("times").alias("n_times")
     )
