@@ -8,6 +8,12 @@ on ``(group keys, value)`` -- a hot group is split over many partitions -- and
 sorted within partitions.  A small table of per-partition block sizes then gives
 every row its exact rank inside its group.  Quantiles, box statistics and
 distribution curves are read off those ranks, with no group gathered anywhere.
+
+When a per-group count shows that no group holds more than
+``SMALL_GROUP_VALUES`` values, quantiles are taken with Spark's own
+``percentile`` aggregate instead: each group's buffer is then bounded, and the
+job needs one aggregation rather than a sampled range shuffle and its block
+table.  Both ways give the same exact, linearly interpolated quantiles.
 """
 
 from __future__ import annotations
@@ -91,6 +97,42 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
     )
 
 
+# Largest group, in values, whose quantiles come from Spark's ``percentile`` aggregate.  That
+# aggregate keeps a group's distinct values in one buffer (tens of bytes each), so a group
+# of this size needs a few MB; beyond it every group is ranked by the range-partitioned sort.
+SMALL_GROUP_VALUES = 100_000
+
+
+def groups_are_small(counts: DataFrame, n: str = "n") -> bool:
+    """Whether no group of a per-group count table has more than ``SMALL_GROUP_VALUES`` values."""
+    top = counts.agg(F.max(n)).first()[0]
+    return top is None or top <= SMALL_GROUP_VALUES
+
+
+def _percentile_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    names = list(probs)
+    agg = vals.groupBy(*keys).agg(
+        F.count(value).alias("n"), F.percentile(value, [float(probs[k]) for k in names]).alias("_q")
+    )
+    return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
+
+
+def stored_quantiles(
+    vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], *, small: bool | None = None
+) -> DataFrame:
+    """Exact quantiles per group of a stored table of non-null, non-NaN doubles.
+
+    ``small`` says whether every group is known to hold at most
+    ``SMALL_GROUP_VALUES`` values; when not given it is counted.
+    """
+    keys = list(keys)
+    if small is None:
+        small = groups_are_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
+    if small:
+        return _percentile_quantiles(vals, keys, value, probs)
+    return quantiles_from_ranks(group_ranks(vals, keys, value, stored=True), keys, value, probs)
+
+
 def _position(p: float) -> Column:
     return (F.col("n") - 1).cast("double") * F.lit(float(p))
 
@@ -120,7 +162,10 @@ def exact_quantiles(
     df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]
 ) -> DataFrame:
     """Exact quantiles per group over the non-null values; groups without values are absent."""
-    return quantiles_from_ranks(group_ranks(df, keys, value), keys, value, probs)
+    keys = list(keys)
+    v = F.col(value).cast("double")
+    vals = materialize(df.select(*keys, v.alias(value)).where(v.isNotNull() & ~F.isnan(v)))
+    return stored_quantiles(vals, keys, value, probs)
 
 
 def box_stats(
@@ -141,10 +186,12 @@ def box_stats(
     count_aggs = [F.count(value).alias("n")]
     if with_mean:
         count_aggs.append(F.avg(value).alias("mean"))
-    counts = clean.groupBy(*keys).agg(*count_aggs)
+    counts = materialize(clean.groupBy(*keys).agg(*count_aggs))
 
-    ranked = group_ranks(clean, keys, value, stored=True)
-    quart = quantiles_from_ranks(ranked, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
+    vals = clean.where(F.col(value).isNotNull())
+    quart = stored_quantiles(
+        vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, small=groups_are_small(counts)
+    )
     fences = quart.select(
         *keys,
         "q1",
@@ -153,9 +200,9 @@ def box_stats(
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
     )
-    # one row per group: broadcast when the group count allows, so the ranked rows are not shuffled
+    # one row per group: broadcast when the group count allows, so the values are not shuffled
     fences = materialize(fences)
-    r, f = ranked.alias("r"), _small_side(fences).alias("f")
+    r, f = vals.alias("r"), _small_side(fences).alias("f")
     whiskers = (
         r.join(f, _keys_equal("r", "f", keys))
         .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
@@ -183,8 +230,9 @@ def pooled_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[
     keys = list(keys)
     v = F.col(value).cast("double")
     clean = materialize(df.select(*keys, F.when(~F.isnan(v), v).alias(value)))
-    counts = clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
-    q = quantiles_from_ranks(group_ranks(clean, keys, value, stored=True), keys, value, probs).drop("n")
+    counts = materialize(clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean")))
+    vals = clean.where(F.col(value).isNotNull())
+    q = stored_quantiles(vals, keys, value, probs, small=groups_are_small(counts)).drop("n")
     return counts.join(q, keys, "left")
 
 

@@ -17,7 +17,7 @@ from hoplog.functions.names import (
     device_type_of,
 )
 from hoplog.functions.parse import DECIMAL_TEXT, byte_factor, evaluated_once
-from hoplog.functions.stats import ecdf, exact_quantiles, group_ranks, pooled_stats, quantiles_from_ranks
+from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats, stored_quantiles
 from hoplog.session import materialize
 
 CLEAN_COLUMNS = ["run", "metric", "time", "pod", "value"]
@@ -79,7 +79,7 @@ def usage_peak_median(clean: DataFrame) -> DataFrame:
     # peaks and ranks both read the converted samples; convert the text once
     s = materialize(device_samples(clean).select(*keys, "value"))
     peaks = s.groupBy(*keys).agg(F.max("value").alias("peak"))
-    med = quantiles_from_ranks(group_ranks(s, keys, "value", stored=True), keys, "value", {"median": 0.5}).drop("n")
+    med = stored_quantiles(s.where(F.col("value").isNotNull() & ~F.isnan("value")), keys, "value", {"median": 0.5}).drop("n")
     return peaks.join(med, keys, "left").select(*keys, "peak", "median")
 
 

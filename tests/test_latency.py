@@ -2,6 +2,7 @@ import pytest
 from pyspark.sql import Row
 
 from conftest import check_against_sql
+from hoplog.functions import stats
 from hoplog.functions.stats import box_stats, ecdf, exact_quantiles
 from hoplog.operators import latency
 from hoplog.operators.latency_sql import (
@@ -10,7 +11,15 @@ from hoplog.operators.latency_sql import (
 from hoplog.plans import queries
 
 
-def test_box_stats_worked_example(spark):
+@pytest.fixture(params=["percentile", "ranked"])
+def quantile_path(request, monkeypatch):
+    """Run a test once with Spark's percentile aggregate and once with every group ranked by the range sort."""
+    if request.param == "ranked":
+        monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
+    return request.param
+
+
+def test_box_stats_worked_example(spark, quantile_path):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)] + [("b", None)], "g string, x double")
     rows = {r.g: r for r in box_stats(df, ["g"], "x", with_mean=True).collect()}
     a = rows["a"]
@@ -19,7 +28,7 @@ def test_box_stats_worked_example(spark):
     assert b.n == 0 and b.q1 is None and b.whisker_hi is None
 
 
-def test_quantiles_match_brute_force_on_skewed_group(spark):
+def test_quantiles_match_brute_force_on_skewed_group(spark, quantile_path):
     # one group holds most rows and many ties, spread over all partitions
     data = [("hot", float(i % 97)) for i in range(5000)] + [("cold", float(i)) for i in range(7)]
     df = spark.createDataFrame(data, "g string, x double").repartition(8)
