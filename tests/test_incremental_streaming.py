@@ -156,6 +156,15 @@ def test_stream_over_many_files_equals_batch(spark, tiny_dir, name, table, sql):
     check_against_sql(got, sql, tiny_dir)
 
 
+def test_stream_usage_windows_with_bounded_lateness(spark, tiny_dir):
+    # a delay longer than the whole run drops nothing, so the result equals the batch one
+    data = tempfile.mkdtemp(prefix="stream-in-")
+    _split_copy(spark, tiny_dir, data, "usage_samples", 3)
+    state = tempfile.mkdtemp(prefix="stream-state-")
+    got = jobs.stream_usage_windows(spark, data, state, files_per_batch=1, lateness="3650 days")
+    check_against_sql(got, STREAM_USAGE_WINDOWS_SQL, tiny_dir)
+
+
 def test_stream_resumes_without_double_counting(spark, tiny_dir):
     phase = spark.read.parquet(os.path.join(tiny_dir, "phase_records.parquet"))
     runs = sorted(r.run for r in phase.select("run").distinct().collect())
