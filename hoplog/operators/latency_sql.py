@@ -88,6 +88,18 @@ SELECT split_part(run, '-', 1) AS profile, metric, count(DISTINCT run) AS n_runs
 FROM totals GROUP BY 1, 2
 """
 
+DEVICE_LATENCY_PROFILE_SQL = f"""
+WITH totals AS ({PHASE_TOTALS_SQL}),
+per_device AS (
+  SELECT run, metric, device, count(total) AS n, avg(total) AS mean,
+         quantile_cont(total, 0.5) AS median, quantile_cont(total, 0.95) AS p95
+  FROM totals GROUP BY run, metric, device
+)
+SELECT run, metric, device, n, mean, median, p95,
+       rank() OVER (PARTITION BY run, metric ORDER BY median DESC NULLS LAST) AS slowness_rank
+FROM per_device
+"""
+
 STREAM_PHASE_TOTALS_SQL = f"""
 SELECT run, metric, count(*) AS n, count(*) FILTER (WHERE total IS NULL) AS n_null,
        sum(total) AS sum_total, max(total) AS max_total

@@ -54,6 +54,11 @@ def profile_latency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.profile_latency_comparison(latency.phase_totals(_t(spark, data_dir, "phase_records")))
 
 
+def device_latency_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Latency statistics per run, metric and device, with each device's slowness rank."""
+    return latency.device_latency_profile(latency.phase_totals(_t(spark, data_dir, "phase_records")))
+
+
 def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch-based latency quartiles and P95 per run and metric."""
     return latency.approx_latency_quantiles(latency.phase_totals(_t(spark, data_dir, "phase_records")))

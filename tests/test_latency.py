@@ -6,6 +6,7 @@ from hoplog.functions import stats
 from hoplog.functions.stats import box_stats, ecdf, exact_quantiles
 from hoplog.operators import latency
 from hoplog.operators.latency_sql import (
+    DEVICE_LATENCY_PROFILE_SQL,
     LATENCY_SUMMARY_SQL, PHASE_LOG_INGEST_SQL, PHASE_TOTALS_SQL, PROFILE_LATENCY_COMPARISON_SQL,
 )
 from hoplog.plans import queries
@@ -124,3 +125,9 @@ def test_approx_quantiles_rank_bounds(spark, sf_dir):
 def test_phase_log_ingest_against_sql(spark, sf_dir, odd_dir, which):
     d = sf_dir if which == "sf" else odd_dir
     check_against_sql(queries.phase_log_ingest(spark, d), PHASE_LOG_INGEST_SQL, d)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_device_latency_profile_against_sql(spark, sf_dir, odd_dir, which):
+    d = sf_dir if which == "sf" else odd_dir
+    check_against_sql(queries.device_latency_profile(spark, d), DEVICE_LATENCY_PROFILE_SQL, d)
