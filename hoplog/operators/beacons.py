@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.functions.names import cs_device_of_isd_as, profile_of
-from hoplog.functions.stats import exact_quantiles, pooled_stats
+from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats
 from hoplog.session import materialize
 
 BEACON_ACTIONS = ("Originated", "Received", "Propagated")
@@ -171,29 +171,62 @@ def attribute_origin(events: DataFrame) -> DataFrame:
     return labelled.select("run", "origin", "device", "action", "id", "end_time").distinct()
 
 
-def origin_convergence(events: DataFrame) -> DataFrame:
-    """Seconds from an origin's first origination until its beacons reached every device that got them."""
-    # the events feed six branches; parse the checkpoint log once instead of once per branch
-    events = materialize(events.select(*EVENT_COLUMNS))
+def _device_arrivals(events: DataFrame) -> DataFrame:
+    """Per run, origin and device, the earliest time the device held a beacon of that origin.
+
+    Arrivals are the direct arrivals on the origin's exclusive segments and
+    the rows traced to the origin on shared segments, traced with the
+    convergence stopping rule; the origin's own labelled rows count too.
+    ``events`` should be stored: it feeds every branch.
+    """
     shared = shared_segments(events)
     exclusive = exclusive_segments(events, shared)
     arrivals = direct_arrivals(events, exclusive)
     labelled = label_rounds(events, early_stop=True, shared=shared, arrivals=arrivals)
-    per_device = (
+    return (
         arrivals.select("run", "origin", "device", F.col("arrival").alias("t"))
         .unionByName(labelled.select("run", "origin", "device", F.col("end_time").alias("t")))
         .groupBy("run", "origin", "device")
-        .agg(F.min("t").alias("t"))
-        .groupBy("run", "origin")
-        .agg(F.max("t").alias("last_arrival"))
+        .agg(F.min("t").alias("arrival"))
     )
-    first = (
+
+
+def _first_originations(events: DataFrame) -> DataFrame:
+    return (
         events.where(F.col("action") == "Originated")
         .groupBy("run", F.col("device").alias("origin"))
         .agg(F.min("start_time").alias("first_origination"))
     )
-    seconds = (F.unix_micros("last_arrival") - F.unix_micros("first_origination")) / F.lit(1e6)
-    return first.join(per_device, ["run", "origin"], "left").select("run", "origin", seconds.alias("seconds"))
+
+
+def _seconds_since_origination(t: str) -> Column:
+    return (F.unix_micros(t) - F.unix_micros("first_origination")) / F.lit(1e6)
+
+
+def origin_convergence(events: DataFrame) -> DataFrame:
+    """Seconds from an origin's first origination until its beacons reached every device that got them."""
+    # the events feed six branches; parse the checkpoint log once instead of once per branch
+    events = materialize(events.select(*EVENT_COLUMNS))
+    last = _device_arrivals(events).groupBy("run", "origin").agg(F.max("arrival").alias("last_arrival"))
+    return _first_originations(events).join(last, ["run", "origin"], "left").select(
+        "run", "origin", _seconds_since_origination("last_arrival").alias("seconds")
+    )
+
+
+def convergence_curve(events: DataFrame) -> DataFrame:
+    """Per run, the distribution curve of beacon arrival delays over (origin, device) pairs.
+
+    Each pair's delay is the seconds from the origin's first origination until
+    the device first held one of its beacons, with the arrivals of
+    :func:`origin_convergence`, so the largest delay of an origin is its
+    convergence time.  The curve is that of the reachability latencies:
+    position ``i`` of ``n`` sorted delays gets ``p = i / n`` and the last 1.
+    """
+    events = materialize(events.select(*EVENT_COLUMNS))
+    delays = _first_originations(events).join(_device_arrivals(events), ["run", "origin"]).select(
+        "run", _seconds_since_origination("arrival").alias("seconds")
+    )
+    return ecdf(delays, ["run"], "seconds")
 
 
 def network_convergence(per_origin: DataFrame) -> DataFrame:

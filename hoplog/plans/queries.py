@@ -189,6 +189,11 @@ def convergence_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.convergence_report(_t(spark, data_dir, "checkpoint_records"), output_path(spark, "convergence_report"))
 
 
+def convergence_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Curve of beacon arrival delays over origin and device pairs, per run."""
+    return beacons.convergence_curve(_events(spark, data_dir))
+
+
 def convergence_by_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Network convergence of all runs compared per control-plane profile."""
     return beacons.convergence_by_profile(

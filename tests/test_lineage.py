@@ -80,8 +80,12 @@ def brute_span(data_dir):
     return out
 
 
-def brute_convergence(data_dir):
-    """Per origin: label rounds on shared segments with the direct-arrival stopping rule."""
+def brute_convergence(data_dir, delays=None):
+    """Per origin: label rounds on shared segments with the direct-arrival stopping rule.
+
+    When ``delays`` is a list, every (run, seconds) arrival delay of an origin
+    and device is appended to it.
+    """
     ev = duck(data_dir).execute(
         f"SELECT run, device, action, id, next_id, seg_id, start_time, end_time FROM ({BEACON_EVENTS_SQL})"
     ).fetchall()
@@ -125,6 +129,8 @@ def brute_convergence(data_dir):
             if e is not None:
                 arrival[d] = min(arrival.get(d, e), e)
         first = min((s for s in starts if s is not None), default=None)
+        if delays is not None and first is not None:
+            delays.extend((run, (t - first).total_seconds()) for t in arrival.values())
         if arrival and first is not None:
             seconds = (max(arrival.values()) - first).total_seconds()
         else:
@@ -245,3 +251,19 @@ def test_convergence_by_profile_matches_brute_force(spark, lineage_dir):
         want.append((profile, len(vals), len(got_vals), *stats))
     got = queries.convergence_by_profile(spark, lineage_dir)
     assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
+
+
+def test_convergence_curve_matches_brute_force(spark, lineage_dir):
+    delays = []
+    brute_convergence(lineage_dir, delays)
+    per_run = defaultdict(list)
+    for run, seconds in delays:
+        per_run[run].append(seconds)
+    want = []
+    for run, values in per_run.items():
+        values.sort()
+        n = len(values)
+        want += [(run, v, 1.0 if i == n - 1 else i / n) for i, v in enumerate(values)]
+    got = queries.convergence_curve(spark, lineage_dir)
+    assert got.columns == ["run", "seconds", "p"]
+    assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
