@@ -171,18 +171,19 @@ def attribute_origin(events: DataFrame) -> DataFrame:
     return labelled.select("run", "origin", "device", "action", "id", "end_time").distinct()
 
 
-def _device_arrivals(events: DataFrame) -> DataFrame:
+def _device_arrivals(events: DataFrame, *, early_stop: bool = True) -> DataFrame:
     """Per run, origin and device, the earliest time the device held a beacon of that origin.
 
     Arrivals are the direct arrivals on the origin's exclusive segments and
     the rows traced to the origin on shared segments, traced with the
-    convergence stopping rule; the origin's own labelled rows count too.
-    ``events`` should be stored: it feeds every branch.
+    convergence stopping rule (or to the fixpoint without ``early_stop``); the
+    origin's own labelled rows count too.  ``events`` should be stored: it
+    feeds every branch.
     """
     shared = shared_segments(events)
     exclusive = exclusive_segments(events, shared)
     arrivals = direct_arrivals(events, exclusive)
-    labelled = label_rounds(events, early_stop=True, shared=shared, arrivals=arrivals)
+    labelled = label_rounds(events, early_stop=early_stop, shared=shared, arrivals=arrivals)
     return (
         arrivals.select("run", "origin", "device", F.col("arrival").alias("t"))
         .unionByName(labelled.select("run", "origin", "device", F.col("end_time").alias("t")))
@@ -217,13 +218,16 @@ def convergence_curve(events: DataFrame) -> DataFrame:
     """Per run, the distribution curve of beacon arrival delays over (origin, device) pairs.
 
     Each pair's delay is the seconds from the origin's first origination until
-    the device first held one of its beacons, with the arrivals of
-    :func:`origin_convergence`, so the largest delay of an origin is its
-    convergence time.  The curve is that of the reachability latencies:
-    position ``i`` of ``n`` sorted delays gets ``p = i / n`` and the last 1.
+    the device first held one of its beacons.  Unlike :func:`origin_convergence`,
+    which stops tracing an origin once its direct-arrival devices are reached,
+    beacons are traced to the fixpoint, so every device that ever held a beacon
+    of the origin is on the curve.  The curve is that of the reachability
+    latencies: position ``i`` of ``n`` sorted delays gets ``p = i / n`` and the
+    last 1.
     """
     events = materialize(events.select(*EVENT_COLUMNS))
-    delays = _first_originations(events).join(_device_arrivals(events), ["run", "origin"]).select(
+    arrivals = _device_arrivals(events, early_stop=False)
+    delays = _first_originations(events).join(arrivals, ["run", "origin"]).select(
         "run", _seconds_since_origination("arrival").alias("seconds")
     )
     return ecdf(delays, ["run"], "seconds")

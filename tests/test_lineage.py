@@ -80,9 +80,10 @@ def brute_span(data_dir):
     return out
 
 
-def brute_convergence(data_dir, delays=None):
+def brute_convergence(data_dir, delays=None, fixpoint=False):
     """Per origin: label rounds on shared segments with the direct-arrival stopping rule.
 
+    With ``fixpoint`` the rounds instead run until nothing new is labelled.
     When ``delays`` is a list, every (run, seconds) arrival delay of an origin
     and device is appended to it.
     """
@@ -113,7 +114,7 @@ def brute_convergence(data_dir, delays=None):
         seeds = {(d, a, i, n, e) for r, a, i, d, n, e in on_shared if r == run and a == "Originated" and d == o}
         labelled = set(seeds)
         frontier = seeds
-        if direct:
+        if direct or fixpoint:
             while frontier:
                 new = set()
                 for _, action, _, next_id, _ in frontier:
@@ -122,7 +123,7 @@ def brute_convergence(data_dir, delays=None):
                 new -= labelled
                 labelled |= new
                 frontier = new
-                if {d for d, *_ in labelled} >= set(direct):
+                if not fixpoint and {d for d, *_ in labelled} >= set(direct):
                     break
         arrival = dict(direct)
         for d, _, _, _, e in labelled:
@@ -255,7 +256,7 @@ def test_convergence_by_profile_matches_brute_force(spark, lineage_dir):
 
 def test_convergence_curve_matches_brute_force(spark, lineage_dir):
     delays = []
-    brute_convergence(lineage_dir, delays)
+    brute_convergence(lineage_dir, delays, fixpoint=True)
     per_run = defaultdict(list)
     for run, seconds in delays:
         per_run[run].append(seconds)
