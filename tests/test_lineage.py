@@ -268,3 +268,45 @@ def test_convergence_curve_matches_brute_force(spark, lineage_dir):
     got = queries.convergence_curve(spark, lineage_dir)
     assert got.columns == ["run", "seconds", "p"]
     assert_same_rows([tuple(r) for r in got.collect()], want, got.columns)
+
+
+def _worked_example(spark):
+    """Eight beacon rows of one run: A and D both originate on segment s9, A alone on s1.
+
+    Times are seconds after midnight; each row holds its first and last time.
+    """
+    def stamp(first, last):
+        return f"[2024-01-01T00:00:{first:02d}Z, 2024-01-01T00:00:{last:02d}Z]"
+
+    rows = [
+        ("A", "Originated", "a0 s1", "a0 s1", 0, 1),
+        ("B", "Received", "a0 s1", None, 2, 3),
+        ("B", "Propagated", "a0 s1", "a1 s1", 4, 5),
+        ("C", "Received", "a1 s1", None, 8, 9),
+        ("A", "Originated", "x0 s9", "x0 s9", 1, 2),
+        ("C", "Received", "x0 s9", None, 4, 5),
+        ("D", "Originated", "y0 s9", "y0 s9", 0, 1),
+        ("B", "Received", "y0 s9", None, 6, 7),
+    ]
+    data = [("scion-x", d, a, i, n, stamp(f, l)) for d, a, i, n, f, l in rows]
+    schema = "run string, device string, action string, id string, next_id string, time_array string"
+    raw = spark.createDataFrame(data, schema)
+    stamps, _ = ingest_stamp_log(raw)
+    return beacons.beacon_events(stamps)
+
+
+def test_convergence_worked_example(spark):
+    events = _worked_example(spark)
+    assert [(r.run, r.seg_id) for r in beacons.shared_segments(events).collect()] == [("scion-x", "s9")]
+    exclusive = {(r.origin, r.seg_id) for r in beacons.exclusive_segments(events).collect()}
+    assert exclusive == {("A", "s1")}
+    direct = {(r.origin, r.device): r.arrival.second for r in beacons.direct_arrivals(events).collect()}
+    assert direct == {("A", "B"): 3, ("A", "C"): 9}
+    # A reaches C earlier through s9; D has no exclusive segment, so the stopping rule keeps only its own row
+    per_origin = {r.origin: r.seconds for r in beacons.origin_convergence(events).collect()}
+    assert per_origin == {"A": 5.0, "D": 1.0}
+    network = beacons.network_convergence(beacons.origin_convergence(events)).collect()
+    assert [(r.run, r.seconds) for r in network] == [("scion-x", 5.0)]
+    # traced to the fixpoint, D's beacon also reaches B at 7 s: delays A 2, 3, 5 and D 1, 7
+    curve = sorted((r.seconds, r.p) for r in beacons.convergence_curve(events).collect())
+    assert curve == [(1.0, 0.0), (2.0, 0.2), (3.0, 0.4), (5.0, 0.6), (7.0, 1.0)]
