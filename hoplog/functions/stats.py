@@ -98,9 +98,10 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
 
 
 # Largest group, in values, whose quantiles come from Spark's ``percentile`` aggregate.  That
-# aggregate keeps a group's distinct values in one buffer (tens of bytes each), so a group
-# of this size needs a few MB; beyond it every group is ranked by the range-partitioned sort.
-SMALL_GROUP_VALUES = 100_000
+# aggregate keeps a group's distinct values in one buffer (about 64 bytes each), so a group of
+# this size needs about 1.3 MB, and the 128 groups a hash aggregate holds before it falls back
+# to sorting stay near 160 MB; beyond it every group is ranked by the range-partitioned sort.
+SMALL_GROUP_VALUES = 20_000
 
 
 def groups_are_small(counts: DataFrame, n: str = "n") -> bool:
