@@ -104,10 +104,19 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
 SMALL_GROUP_VALUES = 20_000
 
 
+def _group_sizes(counts: DataFrame, n: str = "n") -> tuple[int | None, int]:
+    """Largest ``n`` and number of groups of a per-group count table, in one pass."""
+    row = counts.agg(F.max(n).alias("top"), F.count(F.lit(1)).alias("groups")).first()
+    return row["top"], row["groups"]
+
+
+def _fits(top: int | None) -> bool:
+    return top is None or top <= SMALL_GROUP_VALUES
+
+
 def groups_are_small(counts: DataFrame, n: str = "n") -> bool:
     """Whether no group of a per-group count table has more than ``SMALL_GROUP_VALUES`` values."""
-    top = counts.agg(F.max(n)).first()[0]
-    return top is None or top <= SMALL_GROUP_VALUES
+    return _fits(_group_sizes(counts, n)[0])
 
 
 def _percentile_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
@@ -190,9 +199,8 @@ def box_stats(
     counts = materialize(clean.groupBy(*keys).agg(*count_aggs))
 
     vals = clean.where(F.col(value).isNotNull())
-    quart = stored_quantiles(
-        vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, small=groups_are_small(counts)
-    )
+    top, n_groups = _group_sizes(counts)
+    quart = stored_quantiles(vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, small=_fits(top))
     fences = quart.select(
         *keys,
         "q1",
@@ -201,9 +209,9 @@ def box_stats(
         (F.col("q1") - 1.5 * (F.col("q3") - F.col("q1"))).alias("_lo_fence"),
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
     )
-    # one row per group: broadcast when the group count allows, so the values are not shuffled
+    # at most one row per counted group: broadcast when the group count allows, so the values are not shuffled
     fences = materialize(fences)
-    r, f = vals.alias("r"), _small_side(fences).alias("f")
+    r, f = vals.alias("r"), (F.broadcast(fences) if n_groups <= BROADCAST_ROWS else fences).alias("f")
     whiskers = (
         r.join(f, _keys_equal("r", "f", keys))
         .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
