@@ -53,11 +53,14 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
 
     Ties get consecutive ranks in an arbitrary order.  The narrow
     ``(keys, value)`` projection is checkpointed first (unless ``stored`` says
-    ``df`` already is a stored table), so the range partitioner's sampling pass
-    and the shuffle read it instead of recomputing ``df``; the sorted, numbered
-    values are checkpointed once more so that positions stay fixed for the
-    block table and the final join.  Values are compared as doubles (NaN
-    skipped) unless ``as_double`` is false, when they keep their own type.
+    ``df`` already is a stored table), so the counts, the range partitioner's
+    sampling pass and the shuffle read it instead of recomputing ``df``.  When
+    no group holds more than ``SMALL_GROUP_VALUES`` values, a ``row_number``
+    window ranks each group in one task, which is then a small sort.
+    Otherwise the sorted, numbered values are checkpointed once more so that
+    positions stay fixed for the block table and the final join.  Values are
+    compared as doubles (NaN skipped) unless ``as_double`` is false, when they
+    keep their own type.
     """
     keys = list(keys)
     if as_double:
@@ -68,6 +71,15 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
         vals = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not stored:
         vals = materialize(vals)
+    if groups_are_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))):
+        in_order = Window.partitionBy(*keys).orderBy("_v")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return vals.select(
+            *keys,
+            F.col("_v").alias(value),
+            (F.row_number().over(in_order) - 1).cast("long").alias("rank"),
+            F.count(F.lit(1)).over(whole).alias("n"),
+        )
     ordered = (
         vals.repartitionByRange(*keys, "_v")
         .sortWithinPartitions(*keys, "_v")

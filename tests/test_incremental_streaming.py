@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, check_against_sql, duck
+from hoplog.functions import stats
 from hoplog.operators.connectivity_sql import CONNECTIVITY_LATENCY_SQL
 from hoplog.operators.head import head_fraction, with_file_order
 from hoplog.operators.latency_sql import PHASE_TOTALS_SQL, RESULTS_WRITE_SQL, STREAM_PHASE_TOTALS_SQL
@@ -180,7 +181,11 @@ def test_stream_resumes_without_double_counting(spark, tiny_dir):
     check_against_sql(again, STREAM_PHASE_TOTALS_SQL, tiny_dir)
 
 
-def test_head_fraction_across_files(spark, sf_dir):
+@pytest.mark.parametrize("path", ["window", "ranked"])
+def test_head_fraction_across_files(spark, sf_dir, monkeypatch, path):
+    if path == "ranked":
+        # every log file takes the range-sorted ranking used for files too large for one task
+        monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
     import pyarrow.parquet as pq
 
     folder = os.path.join(tempfile.mkdtemp(prefix="head-"), "phase_records.parquet")

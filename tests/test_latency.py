@@ -14,7 +14,7 @@ from hoplog.plans import queries
 
 @pytest.fixture(params=["percentile", "ranked"])
 def quantile_path(request, monkeypatch):
-    """Run a test once with Spark's percentile aggregate and once with every group ranked by the range sort."""
+    """Run a test once with the small-group paths (percentile aggregate, window) and once with the range sort."""
     if request.param == "ranked":
         monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
     return request.param
@@ -43,7 +43,7 @@ def test_quantiles_match_brute_force_on_skewed_group(spark, quantile_path):
             assert getattr(got[g], name) == pytest.approx(want)
 
 
-def test_ecdf_positions(spark):
+def test_ecdf_positions(spark, quantile_path):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", 3.0), ("a", 4.0), ("a", 5.0), ("b", 2.0)], "g string, x double")
     ps = sorted((r.g, r.p) for r in ecdf(df, ["g"], "x").collect())
     assert ps == [("a", 0.0), ("a", 0.2), ("a", 0.4), ("a", 0.6), ("a", 1.0), ("b", 1.0)]
