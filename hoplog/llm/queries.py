@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hoplog.llm import mixture, quality, shards
+from hoplog.llm import contamination, language, licenses, mixture, quality, shards
 from hoplog.session import load_table
 
 SHARDS = 8
@@ -24,3 +24,20 @@ def source_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     """Shard and slot of every document under jump consistent hashing."""
     return shards.shard_layout(load_table(spark, data_dir, "documents"), SHARDS)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """License wordings in every document: places, labels and covered spans."""
+    return licenses.scan_licenses(load_table(spark, data_dir, "documents"))
+
+
+def language_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted language of every document, learned from the documents outside the held-out fold."""
+    return language.language_report(load_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items that occur in documents, word for word or with a few edits."""
+    return contamination.find_leaks(
+        load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark")
+    )
