@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hoplog.llm import contamination, language, licenses, mixture, quality, shards
+from hoplog.llm import contamination, language, licenses, mixture, quality, repeats, shards
 from hoplog.session import load_table
 
 SHARDS = 8
@@ -41,3 +42,20 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return contamination.find_leaks(
         load_table(spark, data_dir, "documents"), load_table(spark, data_dir, "benchmark")
     )
+
+
+def _without_repeats(spark: SparkSession, data_dir: str, units: repeats.Units, counted: str) -> DataFrame:
+    left = repeats.remove_repeats(load_table(spark, data_dir, "documents"), units)
+    return left.select(
+        "doc_id", F.col("n_units").alias(counted), "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256")
+    )
+
+
+def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the passages of twenty words that occur earlier in the corpus."""
+    return _without_repeats(spark, data_dir, repeats.WORDS, "n_words")
+
+
+def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the strings of a hundred bytes that occur earlier in the corpus."""
+    return _without_repeats(spark, data_dir, repeats.BYTES, "n_bytes")
