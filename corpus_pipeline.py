@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hoplog.llm.columns import stored
+from hoplog.llm.contamination import remove_leaking
 from hoplog.llm.mixture import mix_documents
+from hoplog.llm.near import keep_one_of_each
 from hoplog.llm.quality import clean_documents
 from hoplog.llm.shards import shard_documents
 from hoplog.session import load_table
@@ -19,6 +21,16 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
     return clean_documents(docs)
 
 
+def near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Keep one document of each near-duplicate class."""
+    return keep_one_of_each(docs)
+
+
+def decontamination(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Drop the documents that hold items of the table ``benchmark``."""
+    return remove_leaking(docs, load_table(spark, data_dir, "benchmark"))
+
+
 def source_mixture(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Repeat or thin out the documents of each source to its target weight."""
     return mix_documents(docs, SEED)
@@ -31,6 +43,8 @@ def sharding(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 STAGES = [
     ("quality rules", quality_rules),
+    ("near duplicates", near_duplicates),
+    ("decontamination", decontamination),
     ("source mixture", source_mixture),
     ("sharding", sharding),
 ]

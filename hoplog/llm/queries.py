@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplog.llm import contamination, language, licenses, mixture, quality, repeats, shards
+from hoplog.llm import contamination, language, licenses, mixture, near, quality, repeats, shards
 from hoplog.session import load_table
 
 SHARDS = 8
@@ -59,3 +59,8 @@ def repeated_word_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the strings of a hundred bytes that occur earlier in the corpus."""
     return _without_repeats(spark, data_dir, repeats.BYTES, "n_bytes")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document."""
+    return near.near_classes(load_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_texts")
