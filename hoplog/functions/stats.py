@@ -8,12 +8,6 @@ on ``(group keys, value)`` -- a hot group is split over many partitions -- and
 sorted within partitions.  A small table of per-partition block sizes then gives
 every row its exact rank inside its group.  Quantiles, box statistics and
 distribution curves are read off those ranks, with no group gathered anywhere.
-
-When a per-group count shows that no group holds more than
-``SMALL_GROUP_VALUES`` values, quantiles are taken with Spark's own
-``percentile`` aggregate instead: each group's buffer is then bounded, and the
-job needs one aggregation rather than a sampled range shuffle and its block
-table.  Both ways give the same exact, linearly interpolated quantiles.
 """
 
 from __future__ import annotations
@@ -38,7 +32,7 @@ def _keys_equal(left: str, right: str, keys: Sequence[str]) -> Column:
 BROADCAST_ROWS = 200_000
 
 
-def _small_side(df: DataFrame) -> DataFrame:
+def small_side(df: DataFrame) -> DataFrame:
     """``df`` marked for broadcast when its counted size is at most ``BROADCAST_ROWS``.
 
     ``df`` must be materialized, so the count reads stored rows.  Larger tables
@@ -54,11 +48,8 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
     Ties get consecutive ranks in an arbitrary order.  The narrow
     ``(keys, value)`` projection is checkpointed first (unless ``stored`` says
     ``df`` already is a stored table), so the counts, the range partitioner's
-    sampling pass and the shuffle read it instead of recomputing ``df``.  When
-    no group holds more than ``SMALL_GROUP_VALUES`` values, a ``row_number``
-    window ranks each group in one task, which is then a small sort.
-    Otherwise the sorted, numbered values are checkpointed once more so that
-    positions stay fixed for the block table and the final join.  Values are
+    sampling pass and the shuffle read it instead of recomputing ``df``.  The
+    sorted, numbered values are checkpointed once more so that positions stay fixed for the block table and the final join.  Values are
     compared as doubles (NaN skipped) unless ``as_double`` is false, when they
     keep their own type.
     """
@@ -71,15 +62,6 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
         vals = df.select(*[F.col(k) for k in keys], F.col(value).alias("_v")).where(F.col("_v").isNotNull())
     if not stored:
         vals = materialize(vals)
-    if groups_are_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))):
-        in_order = Window.partitionBy(*keys).orderBy("_v")
-        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        return vals.select(
-            *keys,
-            F.col("_v").alias(value),
-            (F.row_number().over(in_order) - 1).cast("long").alias("rank"),
-            F.count(F.lit(1)).over(whole).alias("n"),
-        )
     ordered = (
         vals.repartitionByRange(*keys, "_v")
         .sortWithinPartitions(*keys, "_v")
@@ -99,7 +81,7 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
         (F.sum("_cnt").over(running) - F.col("_cnt")).alias("_offset"),
         F.sum("_cnt").over(by_group).alias("_n"),
     )
-    o, b = ordered.alias("o"), _small_side(materialize(blocks)).alias("b")
+    o, b = ordered.alias("o"), small_side(materialize(blocks)).alias("b")
     cond = (F.col("o._pid") == F.col("b._pid")) & _keys_equal("o", "b", keys)
     return o.join(b, cond).select(
         *[F.col(f"o.{k}").alias(k) for k in keys],
@@ -109,49 +91,9 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
     )
 
 
-# Largest group, in values, whose quantiles come from Spark's ``percentile`` aggregate.  That
-# aggregate keeps a group's distinct values in one buffer (about 64 bytes each), so a group of
-# this size needs about 1.3 MB, and the 128 groups a hash aggregate holds before it falls back
-# to sorting stay near 160 MB; beyond it every group is ranked by the range-partitioned sort.
-SMALL_GROUP_VALUES = 20_000
-
-
-def _group_sizes(counts: DataFrame, n: str = "n") -> tuple[int | None, int]:
-    """Largest ``n`` and number of groups of a per-group count table, in one pass."""
-    row = counts.agg(F.max(n).alias("top"), F.count(F.lit(1)).alias("groups")).first()
-    return row["top"], row["groups"]
-
-
-def _fits(top: int | None) -> bool:
-    return top is None or top <= SMALL_GROUP_VALUES
-
-
-def groups_are_small(counts: DataFrame, n: str = "n") -> bool:
-    """Whether no group of a per-group count table has more than ``SMALL_GROUP_VALUES`` values."""
-    return _fits(_group_sizes(counts, n)[0])
-
-
-def _percentile_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
-    names = list(probs)
-    agg = vals.groupBy(*keys).agg(
-        F.count(value).alias("n"), F.percentile(value, [float(probs[k]) for k in names]).alias("_q")
-    )
-    return agg.select(*keys, "n", *[F.col("_q")[i].alias(name) for i, name in enumerate(names)])
-
-
-def stored_quantiles(
-    vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float], *, small: bool | None = None
-) -> DataFrame:
-    """Exact quantiles per group of a stored table of non-null, non-NaN doubles.
-
-    ``small`` says whether every group is known to hold at most
-    ``SMALL_GROUP_VALUES`` values; when not given it is counted.
-    """
+def stored_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Exact quantiles per group of a stored table of non-null, non-NaN doubles."""
     keys = list(keys)
-    if small is None:
-        small = groups_are_small(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n")))
-    if small:
-        return _percentile_quantiles(vals, keys, value, probs)
     return quantiles_from_ranks(group_ranks(vals, keys, value, stored=True), keys, value, probs)
 
 
@@ -176,7 +118,8 @@ def quantiles_from_ranks(
     for name, p in probs.items():
         frac = _position(p) - F.floor(_position(p))
         lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        out.append((lo + (hi - lo) * frac).alias(name))
+        # equal neighbours are the quantile themselves; their difference would be NaN for infinite values
+        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(name))
     return picked.select(*out)
 
 
@@ -211,8 +154,7 @@ def box_stats(
     counts = materialize(clean.groupBy(*keys).agg(*count_aggs))
 
     vals = clean.where(F.col(value).isNotNull())
-    top, n_groups = _group_sizes(counts)
-    quart = stored_quantiles(vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75}, small=_fits(top))
+    quart = stored_quantiles(vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
     fences = quart.select(
         *keys,
         "q1",
@@ -223,7 +165,7 @@ def box_stats(
     )
     # at most one row per counted group: broadcast when the group count allows, so the values are not shuffled
     fences = materialize(fences)
-    r, f = vals.alias("r"), (F.broadcast(fences) if n_groups <= BROADCAST_ROWS else fences).alias("f")
+    r, f = vals.alias("r"), small_side(fences).alias("f")
     whiskers = (
         r.join(f, _keys_equal("r", "f", keys))
         .groupBy(*[F.col(f"r.{k}").alias(k) for k in keys])
@@ -253,7 +195,7 @@ def pooled_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[
     clean = materialize(df.select(*keys, F.when(~F.isnan(v), v).alias(value)))
     counts = materialize(clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean")))
     vals = clean.where(F.col(value).isNotNull())
-    q = stored_quantiles(vals, keys, value, probs, small=groups_are_small(counts)).drop("n")
+    q = stored_quantiles(vals, keys, value, probs).drop("n")
     return counts.join(q, keys, "left")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from hoplog.functions.names import cs_device_of_isd_as, profile_of
 from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats
-from hoplog.session import materialize
+from hoplog.session import materialize, materialize_partitioned
 
 BEACON_ACTIONS = ("Originated", "Received", "Propagated")
 EVENT_COLUMNS = ["run", "device", "action", "id", "next_id", "seg_id", "start_time", "end_time"]
@@ -117,11 +117,11 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
     """
     shared = shared_segments(events) if shared is None else shared
     on_shared = events.join(shared.select("run", "seg_id"), ["run", "seg_id"], "left_semi")
-    hops = materialize(
+    hops = materialize_partitioned(
         on_shared.where(F.col("action") != "Originated")
         .select("run", "device", "action", "id", "next_id", "end_time")
-        .distinct()
-        .repartition("run", "id")
+        .distinct(),
+        "run", "id",
     )
     seeds = materialize(
         on_shared.where(F.col("action") == "Originated")
@@ -284,11 +284,11 @@ def lineage_edges(raw: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
     group.  Returns ``(run, <group>, parent_device, device, depth)`` with the
     smallest depth (root edges have depth 1).
     """
-    hops = materialize(
+    hops = materialize_partitioned(
         raw.where((F.col("action") != "Originated") & F.col("next_id").isNotNull())
         .select(*HOP_COLUMNS)
-        .distinct()
-        .repartition("run", "id")
+        .distinct(),
+        "run", "id",
     )
     frontier = materialize(
         seeds.select("run", group, "id", F.col("device").alias("at")).distinct().withColumn("depth", F.lit(0))

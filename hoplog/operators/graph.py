@@ -96,11 +96,8 @@ def core_names(top: DataFrame) -> DataFrame:
 
 def name_ases(top: DataFrame) -> DataFrame:
     """AS table of a graph: core nodes named by rank with all flags set, others by their id."""
-    rank1 = top.where(F.col("rank") == 1).select(
-        "graph", F.concat(F.lit(CORE_PREFIX), F.lit("1")).alias("_issuer")
-    )
     core = F.col("core")
-    return top.join(rank1, "graph", "left").select(
+    return top.select(
         "graph",
         "node_ord",
         F.when(core, F.concat(F.lit(CORE_PREFIX), F.col("rank").cast("string")))
@@ -110,7 +107,7 @@ def name_ases(top: DataFrame) -> DataFrame:
         core.alias("voting"),
         core.alias("authoritative"),
         core.alias("issuing"),
-        F.when(~core, F.col("_issuer")).alias("cert_issuer"),
+        F.when(~core, F.lit(f"{CORE_PREFIX}1")).alias("cert_issuer"),
     )
 
 

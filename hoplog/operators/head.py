@@ -14,7 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hoplog.functions.stats import group_ranks
+from hoplog.functions.stats import group_ranks, small_side
+from hoplog.session import materialize
 
 def with_file_order(scan: DataFrame) -> DataFrame:
     """Add ``log_ord``: a key increasing in file order across all files of a parquet scan.
@@ -40,7 +41,7 @@ def head_fraction(ordered: DataFrame, file_keys: Sequence[str] = ("run", "device
     ranked = group_ranks(ordered, keys, "log_ord", as_double=False)
     keep = F.floor((F.col("n") + 1) * F.lit(float(fraction))).cast("long")
     cuts = ranked.where(F.col("rank") == keep - 1).select(*keys, F.col("log_ord").alias("_cut"))
-    kept = ordered.join(cuts, keys).where(F.col("log_ord") <= F.col("_cut")).drop("_cut")
+    kept = ordered.join(small_side(materialize(cuts)), keys).where(F.col("log_ord") <= F.col("_cut")).drop("_cut")
     counts = ordered.groupBy(*keys).agg(F.count(F.lit(1)).alias("n_lines"))
     summary = counts.select(
         *keys, "n_lines", F.floor((F.col("n_lines") + 1) * F.lit(float(fraction))).cast("long").alias("n_kept")

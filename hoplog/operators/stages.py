@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.functions.names import profile_of
-from hoplog.functions.stats import box_stats, pooled_stats
+from hoplog.functions.stats import box_stats, pooled_stats, small_side
 from hoplog.session import materialize
 
 LAST, SECOND_LAST = -1, -2
@@ -91,7 +91,7 @@ def stage_durations(stamps: DataFrame, modes: DataFrame | None = None) -> DataFr
     dyn = _spans(t, PROCESSED_STAGES + PROCESSED_MODE_STAGES["Dynamic"])
     sta = _spans(t, PROCESSED_STAGES + PROCESSED_MODE_STAGES["Static"])
     spans = spans.when(action == "Processed", F.when(F.col("mode") == "Dynamic", dyn).otherwise(sta))
-    with_mode = stamps.join(modes, "run", "left")
+    with_mode = stamps.join(small_side(materialize(modes)), "run", "left")
     return with_mode.select("run", "device", "action", "id", F.inline_outer(spans)).where(
         F.col("stage").isNotNull()
     ).select(*STAGE_COLUMNS)

@@ -17,7 +17,7 @@ from hoplog.functions.names import (
     device_type_of,
 )
 from hoplog.functions.parse import DECIMAL_TEXT, byte_factor, evaluated_once
-from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats, stored_quantiles
+from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats, small_side, stored_quantiles
 from hoplog.session import materialize
 
 CLEAN_COLUMNS = ["run", "metric", "time", "pod", "value"]
@@ -198,7 +198,7 @@ def rescale_memory(clean: DataFrame) -> DataFrame:
         F.element_at(F.array(*[F.lit(u) for u in BINARY_UNITS]), k + 1).alias("unit"),
         F.pow(F.lit(1024.0), k).alias("_size"),
     )
-    return s.join(units, "device_type").select(
+    return s.join(small_side(materialize(units)), "device_type").select(
         "run", "pod", "device_type", "time", (F.col("value") / F.col("_size")).alias("value"), "unit"
     )
 

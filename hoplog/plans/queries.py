@@ -17,7 +17,7 @@ from hoplog.operators import beacons, connectivity, graph, head, latency, stages
 from hoplog.plans import incremental, reports
 from hoplog.session import load_table, output_path, scratch_path
 from hoplog.sources import logs
-from hoplog.sources.results import only_runs, read_partitioned, write_partitioned
+from hoplog.sources.results import write_and_keep, write_partitioned
 from hoplog.streaming import jobs
 
 
@@ -33,10 +33,8 @@ def phase_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _t(spark, data_dir, "phase_records")
     clean, quarantine = logs.ingest_phase_log(raw)
     base = output_path(spark, "phase_log_ingest")
-    write_partitioned(clean, f"{base}/log", ["run"])
-    write_partitioned(quarantine, f"{base}/quarantine", ["run"])
-    back = only_runs(read_partitioned(spark, f"{base}/log", clean.schema), raw.select("run"))
-    return back.select(*logs.PHASE_LOG_COLUMNS)
+    write_partitioned(quarantine, f"{base}/quarantine", ["run"], rerun=raw)
+    return write_and_keep(clean, f"{base}/log", ["run"], raw).select(*logs.PHASE_LOG_COLUMNS)
 
 
 def phase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,8 +84,8 @@ def stamp_log_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = _t(spark, data_dir, "checkpoint_records")
     clean, quarantine = logs.ingest_stamp_log(raw)
     base = output_path(spark, "stamp_log_ingest")
-    write_partitioned(quarantine, f"{base}/quarantine", ["run"])
-    return reports._write_back(clean, f"{base}/log", ["run"], raw)
+    write_partitioned(quarantine, f"{base}/quarantine", ["run"], rerun=raw)
+    return write_and_keep(clean, f"{base}/log", ["run"], raw)
 
 
 def worker_mode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -135,7 +133,7 @@ def unprocessed_beacons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Received beacons never processed by a worker, counted per run; the rows are written."""
     raw = _t(spark, data_dir, "checkpoint_records")
     rows = stages.unprocessed_received(raw)
-    kept = reports._write_back(rows, output_path(spark, "unprocessed_beacons"), ["run"], raw)
+    kept = write_and_keep(rows, output_path(spark, "unprocessed_beacons"), ["run"], raw)
     return stages.unprocessed_counts(raw, kept)
 
 
@@ -548,7 +546,6 @@ def incremental_totals_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     phase = _t(spark, data_dir, "phase_records")
     table = output_path(spark, "incremental_totals_merge")
     incremental.merge_runs(phase, table, "initial")
-    incremental.merge_runs(phase, table, "rerun")
     merged = incremental.merged_totals(spark, table)
     return merged.join(phase.select("run").distinct(), "run", "left_semi")
 

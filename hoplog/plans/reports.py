@@ -1,17 +1,15 @@
 """End-to-end jobs: each reads the experiment tables, writes its result tables and
-returns the headline DataFrame read back from what it wrote.
+returns the headline DataFrame.
 
-Reading the written table back cuts the lineage: the returned frame does not
-recompute the job, and an executor lost afterwards costs a file re-read only.
+A result is stored once in the checkpoint folder; the job writes from it and
+returns it.  The returned frame neither recomputes the job nor depends on files
+that a later run may replace.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DoubleType, LongType, StringType, StructField, StructType, TimestampType,
-)
 
 from hoplog.operators import beacons as b
 from hoplog.operators import connectivity as c
@@ -22,28 +20,7 @@ from hoplog.operators import usage as u
 from hoplog.operators.latency import METRIC_RULES, latency_summary, phase_totals
 from hoplog.sources.logs import ingest_stamp_log
 from hoplog.session import materialize
-from hoplog.sources.results import only_runs, read_partitioned, write_partitioned
-
-TOTALS_SCHEMA = StructType([
-    StructField("device", StringType()),
-    StructField("id", StringType()),
-    StructField("time", TimestampType()),
-    StructField("total", DoubleType()),
-    StructField("run", StringType()),
-    StructField("metric", StringType()),
-])
-
-LATENCY_SUMMARY_SCHEMA = StructType([
-    StructField("metric", StringType()),
-    StructField("n", LongType()),
-    StructField("q1", DoubleType()),
-    StructField("median", DoubleType()),
-    StructField("q3", DoubleType()),
-    StructField("whisker_lo", DoubleType()),
-    StructField("whisker_hi", DoubleType()),
-    StructField("p75_label", StringType()),
-    StructField("run", StringType()),
-])
+from hoplog.sources.results import write_and_keep, write_partitioned
 
 SUMMARY_COLUMNS = ["run", "metric", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "p75_label"]
 
@@ -55,31 +32,9 @@ def phase_latency_report(phase_records: DataFrame, out_dir: str, rules=METRIC_RU
     in the rows) and ``<out_dir>/summary`` partitioned by run; rerunning a run
     replaces only that run's partitions.
     """
-    spark = phase_records.sparkSession
-    totals_path, summary_path = f"{out_dir}/totals", f"{out_dir}/summary"
-    write_partitioned(phase_totals(phase_records, rules), totals_path, ["run", "metric"])
     runs = phase_records.select("run")
-    totals = only_runs(read_partitioned(spark, totals_path, TOTALS_SCHEMA), runs)
-    write_partitioned(latency_summary(totals), summary_path, ["run"])
-    summary = only_runs(read_partitioned(spark, summary_path, LATENCY_SUMMARY_SCHEMA), runs)
-    return summary.select(*SUMMARY_COLUMNS)
-
-
-def _write_back(df: DataFrame, path: str, partition_by: list[str], keep: DataFrame | None = None) -> DataFrame:
-    """Write ``df`` partitioned, then return it read back.
-
-    ``keep`` holds the first partition column (a run, graph or topology
-    name); only those partitions are returned, so results of other inputs
-    that share the folder are left out.
-    """
-    spark = df.sparkSession
-    schema = df.select(*[x for x in df.columns if x not in partition_by], *partition_by).schema
-    write_partitioned(df, path, partition_by)
-    back = read_partitioned(spark, path, schema)
-    if keep is not None:
-        key = partition_by[0]
-        back = back.join(keep.select(key).distinct(), key, "left_semi")
-    return back.select(*df.columns)
+    totals = write_and_keep(phase_totals(phase_records, rules), f"{out_dir}/totals", ["run", "metric"], runs)
+    return write_and_keep(latency_summary(totals), f"{out_dir}/summary", ["run"], runs).select(*SUMMARY_COLUMNS)
 
 
 def connectivity_report(reach_lines: DataFrame, out_dir: str) -> DataFrame:
@@ -87,20 +42,20 @@ def connectivity_report(reach_lines: DataFrame, out_dir: str) -> DataFrame:
     runs = reach_lines.select("run")
     lines = c.connectivity_lines(reach_lines)
     latency, missing = c.connectivity_latency_with_missing(lines)
-    pairs = _write_back(latency, f"{out_dir}/pair_latency", ["run"], runs)
-    write_partitioned(missing, f"{out_dir}/missing_peers", ["run"])
-    write_partitioned(c.connectivity_audit(reach_lines), f"{out_dir}/audit", ["run"])
+    pairs = write_and_keep(latency, f"{out_dir}/pair_latency", ["run"], runs)
+    write_partitioned(missing, f"{out_dir}/missing_peers", ["run"], rerun=runs)
+    write_partitioned(c.connectivity_audit(reach_lines), f"{out_dir}/audit", ["run"], rerun=runs)
     curve = c.connectivity_cdf(pairs)
-    return _write_back(curve, f"{out_dir}/curve", ["run"], runs)
+    return write_and_keep(curve, f"{out_dir}/curve", ["run"], runs)
 
 
 def usage_report(usage: DataFrame, out_dir: str) -> DataFrame:
     """Normalise samples, write rejects, peak/median summaries per run and metric, and their curves."""
     runs = usage.select("run")
     clean, rejects = u.normalize_usage(usage)
-    write_partitioned(rejects, f"{out_dir}/rejects", ["run"])
-    summary = _write_back(u.usage_peak_median(clean), f"{out_dir}/summary", ["run", "metric"], runs)
-    write_partitioned(u.usage_cdf(summary), f"{out_dir}/curves", ["run", "metric"])
+    write_partitioned(rejects, f"{out_dir}/rejects", ["run"], rerun=runs)
+    summary = write_and_keep(u.usage_peak_median(clean), f"{out_dir}/summary", ["run", "metric"], runs)
+    write_partitioned(u.usage_cdf(summary), f"{out_dir}/curves", ["run", "metric"], rerun=runs)
     return summary
 
 
@@ -108,8 +63,8 @@ def stage_breakdown_report(checkpoint_records: DataFrame, out_dir: str) -> DataF
     """Parse checkpoint logs, decide worker modes, write stage durations and quarantine; summarise stages."""
     runs = checkpoint_records.select("run")
     stamps, quarantine = ingest_stamp_log(checkpoint_records)
-    write_partitioned(quarantine, f"{out_dir}/quarantine", ["run"])
-    durations = _write_back(st.stage_durations(stamps), f"{out_dir}/stage_durations", ["run"], runs)
+    write_partitioned(quarantine, f"{out_dir}/quarantine", ["run"], rerun=runs)
+    durations = write_and_keep(st.stage_durations(stamps), f"{out_dir}/stage_durations", ["run"], runs)
     return st.stage_summary(durations)
 
 
@@ -117,26 +72,26 @@ def convergence_report(checkpoint_records: DataFrame, out_dir: str) -> DataFrame
     """Per-origin convergence (written, with origins lacking arrivals reported) and the network value."""
     runs = checkpoint_records.select("run")
     stamps, _ = ingest_stamp_log(checkpoint_records)
-    per_origin = _write_back(b.origin_convergence(b.beacon_events(stamps)), f"{out_dir}/origin_convergence", ["run"], runs)
+    per_origin = write_and_keep(b.origin_convergence(b.beacon_events(stamps)), f"{out_dir}/origin_convergence", ["run"], runs)
     write_partitioned(
         per_origin.where("seconds IS NULL").withColumn("reason", F.lit("no arrival")),
-        f"{out_dir}/origins_without_arrivals", ["run"],
+        f"{out_dir}/origins_without_arrivals", ["run"], rerun=runs,
     )
     return b.network_convergence(per_origin)
 
 
 def beacon_tree_report(checkpoint_records: DataFrame, out_dir: str) -> DataFrame:
     """Lineage tree of every originated beacon, written partitioned by run."""
-    return _write_back(b.beacon_trees(checkpoint_records), f"{out_dir}/lineage", ["run"],
+    return write_and_keep(b.beacon_trees(checkpoint_records), f"{out_dir}/lineage", ["run"],
                        checkpoint_records.select("run"))
 
 
 def graph_to_topology(graph_nodes: DataFrame, graph_links: DataFrame, out_dir: str) -> DataFrame:
     """Reduce each graph, write its AS table, dropped links and one topology document; return its links."""
     parts = g.reduce_graph(g.graph_nodes_ingest(graph_nodes), g.graph_links_ingest(graph_links))
-    links = _write_back(parts["links"], f"{out_dir}/topology_links", ["graph"], graph_nodes)
-    write_partitioned(parts["ases"], f"{out_dir}/ases", ["graph"])
-    write_partitioned(parts["dropped"], f"{out_dir}/dropped_links", ["graph"])
+    links = write_and_keep(parts["links"], f"{out_dir}/topology_links", ["graph"], graph_nodes)
+    write_partitioned(parts["ases"], f"{out_dir}/ases", ["graph"], rerun=graph_nodes)
+    write_partitioned(parts["dropped"], f"{out_dir}/dropped_links", ["graph"], rerun=graph_nodes)
     g.write_topologies(parts["ases"], links, f"{out_dir}/topologies")
     return links
 
@@ -146,11 +101,11 @@ def topology_build(files: DataFrame, ases: DataFrame, edges: DataFrame, out_dir:
     _, bad_ases = t.normalize_ases(ases)
     _, bad_links = t.normalize_links(edges)
     _, unknown = t.half_edges(edges, files)
-    write_partitioned(bad_ases, f"{out_dir}/quarantine_ases", ["topo"])
+    write_partitioned(bad_ases, f"{out_dir}/quarantine_ases", ["topo"], rerun=ases)
     write_partitioned(bad_links.unionByName(unknown.select(
         "topo", "link_ord", F.lit(None).cast("string").alias("a"), F.lit(None).cast("string").alias("b"), "reason"
-    )), f"{out_dir}/quarantine_links", ["topo"])
-    write_partitioned(t.audit_topology(ases, edges, files), f"{out_dir}/violations", ["topo"])
+    )), f"{out_dir}/quarantine_links", ["topo"], rerun=edges)
+    write_partitioned(t.audit_topology(ases, edges, files), f"{out_dir}/violations", ["topo"], rerun=edges)
     built = materialize(t.build_interfaces(edges, files))
     t.write_as_documents(t.as_documents(ases, edges, files, built), f"{out_dir}/as_documents")
-    return _write_back(t.topology_interfaces(edges, files, built), f"{out_dir}/interfaces", ["topo"], edges)
+    return write_and_keep(t.topology_interfaces(edges, files, built), f"{out_dir}/interfaces", ["topo"], edges)

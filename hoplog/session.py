@@ -64,6 +64,24 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def materialize_partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """Store ``df`` partitioned by ``keys`` such that later joins on them do not shuffle it again.
+
+    Adaptive execution may merge partitions while it stores a frame, and the
+    stored frame then has no known partitioning, so it is off meanwhile.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name, None)
+    conf.set(name, "false")
+    try:
+        return materialize(df.repartition(*keys))
+    finally:
+        if before is None:
+            conf.unset(name)
+        else:
+            conf.set(name, before)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` exists on its (possibly remote) file system."""
     jvm = spark.sparkContext._jvm

@@ -2,7 +2,9 @@
 
 A job that reruns one experiment must not disturb the results of the others,
 so writes use dynamic partition overwrite: only the ``run=...`` partitions
-present in the new data are replaced.  ``mode="refuse"`` instead leaves an
+present in the new data are replaced.  A partition that a rerun leaves without
+rows is replaced by a marker, one row of NULLs, which :func:`read_partitioned`
+drops.  ``mode="refuse"`` instead leaves an
 existing, non-empty target untouched and fails.
 """
 
@@ -14,6 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hoplog.session import materialize
+
+#: Keeps the microseconds of CSV times, which Spark's default format cuts off.
+CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
+#: Columns that result tables are partitioned by.
+PARTITION_COLUMNS = ("run", "metric", "graph", "topo")
+
 
 class TargetNotEmpty(RuntimeError):
     """Raised when a refuse-mode write finds existing output."""
@@ -40,9 +49,13 @@ def write_partitioned(
     *,
     mode: str = "overwrite",
     fmt: str = "parquet",
+    rerun: DataFrame | None = None,
 ) -> None:
     """Write ``df`` partitioned by ``partition_by``.
 
+    ``rerun`` holds the first partition column of everything the job has read;
+    partitions of these runs that are not in ``df`` are emptied.
+
     ``overwrite`` replaces exactly the partitions present in ``df``;
     ``refuse`` raises :class:`TargetNotEmpty` if ``path`` already holds data.
     Rows are rebalanced on the partition columns first, so each partition is
@@ -50,6 +63,8 @@ def write_partitioned(
     partition; adaptive execution splits a partition that holds most rows.
     """
     spark = df.sparkSession
+    if rerun is not None and mode == "overwrite" and _has_files(spark, path):
+        df = df.unionByName(_markers(df, path, partition_by, fmt, rerun))
     df = df.hint("rebalance", *partition_by)
     if mode == "refuse":
         if _has_files(spark, path):
@@ -61,25 +76,37 @@ def write_partitioned(
         raise ValueError(f"unknown write mode {mode!r}")
     writer = writer.partitionBy(*partition_by)
     if fmt == "csv":
-        writer.option("header", True).csv(path)
+        writer.options(**CSV_OPTIONS).csv(path)
     else:
         writer.format(fmt).save(path)
 
 
-def read_partitioned(
-    spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet"
-) -> DataFrame:
-    """Read a partitioned result table with the given schema (partition columns typed as given)."""
-    reader = spark.read.schema(schema)
-    if fmt == "csv":
-        return reader.option("header", True).csv(path)
-    return reader.format(fmt).load(path)
+def _markers(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str, rerun: DataFrame) -> DataFrame:
+    """One row of NULLs for each partition of the runs in ``rerun`` that is at ``path`` but not in ``df``."""
+    schema = StructType([f for f in df.schema if f.name not in partition_by] + [df.schema[c] for c in partition_by])
+    there = df.sparkSession.read.schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(path)
+    own = rerun.select(partition_by[0]).distinct()
+    old = there.select(*partition_by).distinct().join(own, partition_by[0], "left_semi")
+    emptied = old.join(df.select(*partition_by).distinct(), list(partition_by), "left_anti")
+    return materialize(emptied.select(*[
+        F.col(f.name) if f.name in partition_by else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema
+    ]))
 
 
-def only_runs(table: DataFrame, runs: DataFrame) -> DataFrame:
-    """Rows of a result table whose run is among ``runs`` (a semi-join that prunes partitions)."""
-    return table.join(runs.select("run").distinct(), "run", "left_semi")
+def write_and_keep(df: DataFrame, path: str, partition_by: Sequence[str], rerun: DataFrame) -> DataFrame:
+    """Compute ``df`` once, write it, and return the stored rows; later writes to ``path`` don't change them."""
+    kept = materialize(df)
+    write_partitioned(kept, path, partition_by, rerun=rerun)
+    return kept
 
 
-def count_written(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+def read_partitioned(
+    spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet"
+) -> DataFrame:
+    """Read a partitioned result table with the given schema (partition columns typed as given)."""
+    table = spark.read.schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(path)
+    values = [F.col(f.name).isNotNull() for f in schema if f.name not in PARTITION_COLUMNS]
+    filled = values[0]
+    for value in values[1:]:
+        filled = filled | value
+    return table.where(filled)

@@ -7,7 +7,6 @@ import yaml
 from pyspark.sql import Row
 
 from conftest import assert_same_rows, check_against_sql, duck
-from hoplog.functions import stats
 from hoplog.operators import graph, topology
 from hoplog.operators import graph_sql as G
 from hoplog.operators import topology_sql as T
@@ -42,20 +41,6 @@ def test_against_sql(spark, sf_dir, name, sql):
     check_against_sql(getattr(queries, name)(spark, sf_dir), sql, sf_dir)
 
 
-RANKED_CASES = [
-    ("assign_routers", T.ASSIGN_ROUTERS_SQL),
-    ("fill_interface_ids", T.FILL_INTERFACE_IDS_SQL),
-    ("interface_map", T.INTERFACE_MAP_SQL),
-]
-
-
-@pytest.mark.parametrize("name,sql", RANKED_CASES, ids=[c[0] for c in RANKED_CASES])
-def test_ranked_numbering_against_sql(spark, odd_dir, monkeypatch, name, sql):
-    # every AS takes the range-sorted ranking used for groups too large for one task
-    monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
-    check_against_sql(getattr(queries, name)(spark, odd_dir), sql, odd_dir)
-
-
 @pytest.mark.parametrize("name,sql", CASES, ids=[c[0] for c in CASES])
 def test_against_sql_odd_rows(spark, odd_dir, name, sql):
     check_against_sql(getattr(queries, name)(spark, odd_dir), sql, odd_dir)

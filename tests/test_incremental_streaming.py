@@ -9,7 +9,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import assert_same_rows, check_against_sql, duck
-from hoplog.functions import stats
 from hoplog.operators.connectivity_sql import CONNECTIVITY_LATENCY_SQL
 from hoplog.operators.head import head_fraction, with_file_order
 from hoplog.operators.latency_sql import PHASE_TOTALS_SQL, RESULTS_WRITE_SQL, STREAM_PHASE_TOTALS_SQL
@@ -181,11 +180,7 @@ def test_stream_resumes_without_double_counting(spark, tiny_dir):
     check_against_sql(again, STREAM_PHASE_TOTALS_SQL, tiny_dir)
 
 
-@pytest.mark.parametrize("path", ["window", "ranked"])
-def test_head_fraction_across_files(spark, sf_dir, monkeypatch, path):
-    if path == "ranked":
-        # every log file takes the range-sorted ranking used for files too large for one task
-        monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
+def test_head_fraction_across_files(spark, sf_dir):
     import pyarrow.parquet as pq
 
     folder = os.path.join(tempfile.mkdtemp(prefix="head-"), "phase_records.parquet")
@@ -215,7 +210,7 @@ def test_results_rerun_replaces_only_its_runs(spark, sf_dir):
     redo = phase.where((F.col("run") == runs[0]) & (F.hash("device") % 2 == 0))
     incremental.write_results(redo, target)
     back = read_partitioned(spark, target, TOTALS_CSV_SCHEMA, fmt="csv")
-    cols = ["run", "metric", "device", "id", "total"]
+    cols = ["run", "metric", "device", "id", "time", "total"]
     got = [tuple(r) for r in back.select(*cols).collect()]
     con = duck(sf_dir)
     want = con.execute(f"SELECT {', '.join(cols)} FROM ({PHASE_TOTALS_SQL}) WHERE run <> '{runs[0]}'").fetchall()

@@ -2,7 +2,6 @@ import pytest
 from pyspark.sql import Row
 
 from conftest import check_against_sql
-from hoplog.functions import stats
 from hoplog.functions.stats import box_stats, ecdf, exact_quantiles
 from hoplog.operators import latency
 from hoplog.operators.latency_sql import (
@@ -12,15 +11,7 @@ from hoplog.operators.latency_sql import (
 from hoplog.plans import queries
 
 
-@pytest.fixture(params=["percentile", "ranked"])
-def quantile_path(request, monkeypatch):
-    """Run a test once with the small-group paths (percentile aggregate, window) and once with the range sort."""
-    if request.param == "ranked":
-        monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
-    return request.param
-
-
-def test_box_stats_worked_example(spark, quantile_path):
+def test_box_stats_worked_example(spark):
     df = spark.createDataFrame([("a", float(v)) for v in (1, 2, 3, 4, 100)] + [("b", None)], "g string, x double")
     rows = {r.g: r for r in box_stats(df, ["g"], "x", with_mean=True).collect()}
     a = rows["a"]
@@ -29,7 +20,7 @@ def test_box_stats_worked_example(spark, quantile_path):
     assert b.n == 0 and b.q1 is None and b.whisker_hi is None
 
 
-def test_quantiles_match_brute_force_on_skewed_group(spark, quantile_path):
+def test_quantiles_match_brute_force_on_skewed_group(spark):
     # one group holds most rows and many ties, spread over all partitions
     data = [("hot", float(i % 97)) for i in range(5000)] + [("cold", float(i)) for i in range(7)]
     df = spark.createDataFrame(data, "g string, x double").repartition(8)
@@ -43,7 +34,7 @@ def test_quantiles_match_brute_force_on_skewed_group(spark, quantile_path):
             assert getattr(got[g], name) == pytest.approx(want)
 
 
-def test_ecdf_positions(spark, quantile_path):
+def test_ecdf_positions(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", 3.0), ("a", 4.0), ("a", 5.0), ("b", 2.0)], "g string, x double")
     ps = sorted((r.g, r.p) for r in ecdf(df, ["g"], "x").collect())
     assert ps == [("a", 0.0), ("a", 0.2), ("a", 0.4), ("a", 0.6), ("a", 1.0), ("b", 1.0)]
@@ -97,6 +88,30 @@ def test_profile_comparison_against_sql(spark, sf_dir):
     check_against_sql(queries.profile_latency_comparison(spark, sf_dir), PROFILE_LATENCY_COMPARISON_SQL, sf_dir)
 
 
+def test_quantiles_of_infinite_values(spark):
+    df = spark.createDataFrame([("a", v) for v in (1.0, float("inf"), float("inf"), float("inf"))], "g string, x double")
+    row = box_stats(df, ["g"], "x").first()
+    assert row["median"] == row.q3 == float("inf")
+
+
+def test_phase_latency_report_of_a_rerun_with_fewer_metrics(spark, tiny_dir, out_dir):
+    from hoplog.plans.reports import phase_latency_report
+    from hoplog.sources.results import read_partitioned
+
+    phase = spark.read.parquet(f"{tiny_dir}/phase_records.parquet")
+    before = phase_latency_report(phase, out_dir)
+    full = before.collect()
+    action = phase.groupBy("action").count().orderBy("count", ascending=False).first().action
+    redo = phase.where(phase.action == action)
+    again = phase_latency_report(redo, out_dir).collect()
+    assert len(again) < len(full) and sorted(before.collect()) == sorted(full)
+    schema = latency.phase_totals(phase).select("device", "id", "time", "total", "run", "metric").schema
+    left = read_partitioned(spark, f"{out_dir}/totals", schema)
+    metrics = {(r.run, r.metric) for r in left.select("run", "metric").distinct().collect()}
+    redone = {r.run for r in redo.select("run").distinct().collect()}
+    assert {m for m in metrics if m[0] in redone} == {(r.run, r.metric) for r in again}
+
+
 def test_phase_latency_report_rerun_replaces_runs(spark, sf_dir):
     first = check_against_sql(queries.phase_latency_report(spark, sf_dir), LATENCY_SUMMARY_SQL, sf_dir)
     second = [tuple(r) for r in queries.phase_latency_report(spark, sf_dir).collect()]

@@ -1,7 +1,6 @@
 import pytest
 
 from conftest import check_against_sql, duck
-from hoplog.functions import stats
 from hoplog.operators import stages_sql as S
 from hoplog.plans import queries
 
@@ -31,17 +30,7 @@ def test_against_sql(spark, sf_dir, name, sql):
     check_against_sql(getattr(queries, name)(spark, sf_dir), sql, sf_dir)
 
 
-ODD_CASES = CASES[:10] + [CASES[-1]]
-
-RANKED_CASES = [("stage_summary", S.STAGE_SUMMARY_SQL), ("profile_stage_comparison", S.PROFILE_STAGE_COMPARISON_SQL)]
-
-
-@pytest.mark.parametrize("name,sql", RANKED_CASES, ids=[c[0] for c in RANKED_CASES])
-def test_ranked_statistics_against_sql(spark, odd_dir, monkeypatch, name, sql):
-    # every group takes the range-sorted ranking used for groups too large for one task
-    monkeypatch.setattr(stats, "SMALL_GROUP_VALUES", 0)
-    check_against_sql(getattr(queries, name)(spark, odd_dir), sql, odd_dir)
-
+ODD_CASES = CASES
 
 @pytest.mark.parametrize("name,sql", ODD_CASES, ids=[c[0] for c in ODD_CASES])
 def test_against_sql_odd_rows(spark, odd_dir, name, sql):
