@@ -43,3 +43,21 @@ def test_top_k_windows_limit_before_the_shuffle(spark, sf_dir):
     for df in (graph.top_nodes(nodes), graph.cap_parallel_links(links)):
         plan = _physical(df)
         assert "WindowGroupLimit" in plan and "Partial" in plan, plan
+
+
+def test_joins_do_not_shuffle_a_partitioned_table_again(spark):
+    from hoplog.session import materialize_partitioned
+
+    adaptive, threshold = "spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(adaptive), spark.conf.get(threshold)
+    hops = materialize_partitioned(spark.range(1_000).selectExpr("id % 7 AS run", "id", "id + 1 AS next_id"), "run", "id")
+    assert spark.conf.get(adaptive) == before[0]
+    frontier = spark.range(50).selectExpr("id % 7 AS run", "id", "'x' AS origin")
+    spark.conf.set(threshold, "-1")
+    try:
+        joined = hops.join(frontier, ["run", "id"])
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 1, plan
+        assert joined.count() == 50
+    finally:
+        spark.conf.set(threshold, before[1])
