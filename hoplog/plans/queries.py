@@ -15,7 +15,7 @@ from hoplog.functions.names import profile_of
 from hoplog.functions.stats import exact_quantiles
 from hoplog.operators import beacons, connectivity, graph, head, latency, stages, topology, usage
 from hoplog.plans import incremental, reports
-from hoplog.session import load_table, output_path, scratch_path
+from hoplog.session import load_table, output_path, scratch_path, state_path
 from hoplog.sources import logs
 from hoplog.sources.results import write_and_keep, write_partitioned
 from hoplog.streaming import jobs
@@ -578,9 +578,11 @@ def results_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_phase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running latency counts and sums per run and metric over the phase log as a stream."""
+    """Running latency counts and sums per run and metric over the phase log as a stream.
 
-    return jobs.stream_phase_totals(spark, data_dir, scratch_path(spark, "stream_phase_totals"))
+    A later call over the same folder goes on from the last progress mark.
+    """
+    return jobs.stream_phase_totals(spark, data_dir, state_path(spark, "stream_phase_totals", data_dir))
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:

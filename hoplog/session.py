@@ -58,6 +58,12 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{base.rstrip('/')}/hoplog-state/{label}-{uuid.uuid4().hex}"
 
 
+def state_path(spark: SparkSession, label: str, source: str) -> str:
+    """The folder that keeps the progress of job ``label`` over the input ``source`` from one call to the next."""
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{base.rstrip('/')}/hoplog-state/{label}-{uuid.uuid5(uuid.NAMESPACE_URL, source).hex}"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Cut lineage with a reliable checkpoint in the shared checkpoint folder."""
     checkpoint_root(df.sparkSession)

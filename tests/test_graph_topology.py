@@ -229,3 +229,17 @@ def test_as_json_documents_round_trip(spark, sf_dir, out_dir):
                 for k, v in r.border_routers.items()
             }
             assert {k: v["interfaces"] for k, v in w["border_routers"].items()} == routers
+
+
+def test_element_inventory_lists_every_member_once(spark, tiny_dir):
+    ases, edges, files = (spark.read.parquet(f"{tiny_dir}/{t}.parquet") for t in ("topo_ases", "topo_edges", "topo_files"))
+    rows = topology.element_inventory(ases, edges, files, gateway=True).collect()
+    assert len(rows) == len(set(rows))
+    families = {}
+    for r in rows:
+        families.setdefault((r.topo, r.kind, r.network), []).append(r.family)
+    good = topology.normalize_ases(ases)[0].select("topo", "isd_as").distinct().collect()
+    for a in good:
+        members = families[a.topo, "as", a.isd_as]
+        assert [members.count(f) for f in ("cs", "sd", "tester", "sig")] == [1] * 4
+    assert all(set(f) == {"br"} and len(f) <= 2 for (_, kind, _), f in families.items() if kind == "link")

@@ -219,3 +219,13 @@ def test_results_rerun_replaces_only_its_runs(spark, sf_dir):
     assert {r.metric for r in redone.select("metric").distinct().collect()} == {m for (m,) in old_metrics}
     want += [tuple(r) for r in redone.select(*cols).collect()]
     assert_same_rows(got, want, cols)
+
+
+def test_phase_totals_query_resumes_with_new_files(spark, tiny_dir):
+    folder = tempfile.mkdtemp(prefix="resume-")
+    phase = spark.read.parquet(f"{tiny_dir}/phase_records.parquet")
+    half = F.xxhash64("run", "device") % 2 == 0
+    phase.where(half).write.parquet(f"{folder}/phase_records.parquet")
+    queries.stream_phase_totals(spark, folder).collect()
+    phase.where(~half | half.isNull()).write.mode("append").parquet(f"{folder}/phase_records.parquet")
+    check_against_sql(queries.stream_phase_totals(spark, folder), STREAM_PHASE_TOTALS_SQL, tiny_dir)
