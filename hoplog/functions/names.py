@@ -46,6 +46,16 @@ def isd_as_of_file(file) -> Column:
     return _isd_as_from_parts(F.split(body, "_"))
 
 
+#: A device or reachability file: type, ISD number, three hexadecimal groups and perhaps a number.
+ELEMENT_NAME = r"^(?:cs|br|sd|rac)([0-9]+)_([0-9A-Fa-f]+)_([0-9A-Fa-f]+)_([0-9A-Fa-f]+)(?:_[0-9]+)?$"
+
+
+def isd_as_of_element(name) -> Column:
+    """``sd1_ff00_0_110`` or ``cs1_ff00_0_110_1`` -> ``1-ff00:0:110``; NULL for names of another form."""
+    n = _col(name)
+    return F.when(n.rlike(ELEMENT_NAME), F.regexp_replace(n, ELEMENT_NAME, "$1-$2:$3:$4"))
+
+
 def _isd_as_from_parts(parts: Column) -> Column:
     ok = F.size(parts) >= 4
     return F.when(

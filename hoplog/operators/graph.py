@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplog.functions.parse import INT_TEXT
+from hoplog.operators.distances import hop_counts
 
 CORE_COUNT = 50
 LINK_CAP = 50
@@ -181,6 +182,34 @@ def reduce_graph(nodes: DataFrame, links: DataFrame, k: int = CORE_COUNT, cap: i
     return {"top": top, "ases": name_ases(top), "links": topo_links, "dropped": dropped}
 
 
+def core_network_reach(nodes: DataFrame, links: DataFrame, k: int = CORE_COUNT) -> DataFrame:
+    """Per core node, how many other core nodes it can reach and over how many links.
+
+    A graph has at most ``k`` core nodes, so at most ``k * k`` distances.
+    Nodes that share an id lie at distance 0 of each other.
+    """
+    top = top_nodes(nodes, k)
+    core = top.where("core")
+    kept = induced_links(links, top).where("kept")
+    both_ways = kept.select("graph", F.col("src").alias("node"), F.col("dst").alias("next")).unionByName(
+        kept.select("graph", F.col("dst").alias("node"), F.col("src").alias("next"))
+    )
+    distances = hop_counts(
+        core.select(F.col("graph").alias("net"), F.col("id").alias("source"), F.col("id").alias("node")),
+        both_ways.withColumnRenamed("graph", "net"),
+    )
+    sharing = core.groupBy(F.col("graph").alias("net"), F.col("id").alias("node")).agg(F.count(F.lit(1)).alias("_n"))
+    per_id = distances.join(sharing, ["net", "node"]).groupBy(F.col("net").alias("graph"), F.col("source").alias("id")).agg(
+        (F.sum("_n") - 1).alias("n_reached"), F.max("hops").alias("_max"), F.sum(F.col("_n") * F.col("hops")).alias("_sum")
+    )
+    some = F.col("n_reached") > 0
+    return core.join(per_id, ["graph", "id"]).select(
+        "graph", "node_ord", "rank", "n_reached",
+        F.when(some, F.col("_max")).alias("max_hops"),
+        F.when(some, F.col("_sum") / F.col("n_reached")).alias("mean_hops"),
+    )
+
+
 # ------------------------------------------------------------------ writers
 
 

@@ -91,3 +91,19 @@ SELECT graph, link_ord, src, dst,
          lambda e: {'key': e.k, 'value': e.v})) AS props
 FROM graph_links
 """
+
+CORE_NETWORK_REACH_SQL = f"""
+WITH RECURSIVE core AS (SELECT graph, id, node_ord, rank FROM ({TOP_NODES_SQL}) WHERE core),
+kept AS (SELECT graph, src, dst FROM ({INDUCED_LINKS_SQL}) WHERE kept),
+steps AS (SELECT graph, src, dst FROM kept UNION SELECT graph, dst, src FROM kept),
+walk(graph, source, node, hops) AS (
+  SELECT graph, id, id, 0 FROM core
+  UNION
+  SELECT s.graph, w.source, s.dst, hops + 1 FROM walk w JOIN steps s ON s.graph = w.graph AND s.src = w.node WHERE hops < 50
+), distances AS (SELECT graph, source, node, min(hops) AS hops FROM walk GROUP BY ALL)
+SELECT a.graph, a.node_ord, a.rank, count(b.node_ord) AS n_reached, max(hops) FILTER (b.node_ord IS NOT NULL) AS max_hops,
+       avg(hops) FILTER (b.node_ord IS NOT NULL) AS mean_hops
+FROM core a JOIN distances d ON d.graph = a.graph AND d.source = a.id
+LEFT JOIN core b ON b.graph = a.graph AND b.id = d.node AND b.node_ord <> a.node_ord
+GROUP BY a.graph, a.node_ord, a.rank
+"""

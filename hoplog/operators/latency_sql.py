@@ -123,3 +123,18 @@ SELECT run, split_part(run, '-', 1) AS profile, device,
        CASE WHEN NOT isnan(d6) THEN d6 END AS d6
 FROM phase_records WHERE time IS NOT NULL
 """
+
+LATENCY_FIGURE_SQL = f"""
+WITH shown(profile, place, metric, label) AS (VALUES
+  ('scion', 1, 'prop_filter', 'Retrieve Beacon'), ('scion', 2, 'written', 'Store Segment'),
+  ('scion', 3, 'originated_bcn', 'Originate Beacon'), ('scion', 4, 'prop_bcn', 'Propagate Beacon'),
+  ('scion', 5, 'handle_bcn', 'Handle Beacon'),
+  ('irec', 1, 'job_retrieval', 'Retrieve Beacon'), ('irec', 2, 'job_execution', 'Execute Beacon'),
+  ('irec', 3, 'prop_filter', 'Filter Beacon'), ('irec', 4, 'egress_mark', 'Mark Beacon'),
+  ('irec', 5, 'written', 'Store Segment'), ('irec', 6, 'algorithm', 'Fetch Algorithm'),
+  ('irec', 7, 'originated_bcn', 'Originate Beacon'), ('irec', 8, 'prop_bcn', 'Propagate Beacon'),
+  ('irec', 9, 'handle_bcn', 'Handle Beacon'))
+SELECT run, row_number() OVER (PARTITION BY run ORDER BY place) AS position, s.metric, label,
+       n, q1, median, q3, whisker_lo, whisker_hi, p75_label
+FROM ({LATENCY_SUMMARY_SQL}) s JOIN shown ON s.metric = shown.metric AND split_part(run, '-', 1) = profile
+"""

@@ -167,3 +167,19 @@ TOPOLOGY_INGEST_SQL = """
 SELECT a.topo, a.as_ord, a.isd_as, a.core, a.mtu, f.default_mtu, f.default_port_range
 FROM topo_ases a LEFT JOIN topo_files f USING (topo)
 """
+
+CORE_DISTANCE_SQL = f"""
+WITH RECURSIVE ends AS (SELECT topo, isd_as, remote_as, link_to FROM ({HALF_EDGES_SQL})),
+known AS (
+  SELECT topo, isd_as, bool_or(core) AS core FROM (
+    SELECT topo, isd_as, false AS core FROM ends
+    UNION ALL SELECT topo, isd_as, coalesce(core, false) FROM ({CANONICAL_ASES_SQL})
+  ) GROUP BY topo, isd_as
+), walk(topo, isd_as, hops) AS (
+  SELECT topo, isd_as, 0 FROM known WHERE core
+  UNION
+  SELECT e.topo, e.remote_as, hops + 1 FROM walk w JOIN ends e ON e.topo = w.topo AND e.isd_as = w.isd_as
+  WHERE link_to = 'child' AND hops < 200
+)
+SELECT topo, isd_as, core, min(hops) AS hops FROM known LEFT JOIN walk USING (topo, isd_as) GROUP BY ALL
+"""

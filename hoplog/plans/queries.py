@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from hoplog.functions.names import profile_of
 from hoplog.functions.stats import exact_quantiles
-from hoplog.operators import beacons, connectivity, graph, head, latency, stages, topology, usage
+from hoplog.operators import (
+    beacons, completeness, connectivity, graph, head, latency, load, stages, topology, usage,
+)
 from hoplog.plans import incremental, reports
 from hoplog.session import load_table, output_path, scratch_path, state_path
 from hoplog.sources import logs
@@ -47,6 +49,11 @@ def latency_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return latency.latency_summary(latency.phase_totals(_t(spark, data_dir, "phase_records")))
 
 
+def latency_figure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled box statistics of the steps that the latency figure shows, in its order."""
+    return latency.latency_figure(latency_summary(spark, data_dir))
+
+
 def profile_latency_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled latency statistics per control-plane profile and metric."""
     return latency.profile_latency_comparison(latency.phase_totals(_t(spark, data_dir, "phase_records")))
@@ -327,6 +334,11 @@ def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog
 
 
+def load_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """CPU load against beacon handling time by minute, per run and device."""
+    return load.load_latency(_clean_usage(spark, data_dir), latency.phase_totals(_t(spark, data_dir, "phase_records")))
+
+
 # -------------------------------------------------------------------- graphs
 
 
@@ -378,6 +390,11 @@ def number_ports(spark: SparkSession, data_dir: str) -> DataFrame:
     return graph.reduce_graph(_nodes(spark, data_dir), _links(spark, data_dir))["links"]
 
 
+def core_network_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Reachable core nodes and distances to them, per core node of each reduced graph."""
+    return graph.core_network_reach(_nodes(spark, data_dir), _links(spark, data_dir))
+
+
 def graph_to_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole graph job: AS table, dropped links and topology documents written; links returned."""
     return reports.graph_to_topology(
@@ -490,6 +507,12 @@ def audit_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     return topology.audit_topology(ases, edges, files)
 
 
+def core_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links between each AS and the core of its topology, NULL for ASes that no beacon reaches."""
+    files, ases, edges = _topo(spark, data_dir)
+    return topology.core_distance(ases, edges, files)
+
+
 def topology_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole topology job: quarantine, violations and documents written; interfaces returned."""
     files, ases, edges = _topo(spark, data_dir)
@@ -526,6 +549,14 @@ def run_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def run_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per run and AS, whether its logs, usage samples and reachability records are all there."""
+    return completeness.run_completeness(
+        _t(spark, data_dir, "phase_records"), _t(spark, data_dir, "checkpoint_records"),
+        _t(spark, data_dir, "usage_samples"), _t(spark, data_dir, "reach_lines"),
+    )
+
+
 # ------------------------------------------------- trial inputs and results
 
 
