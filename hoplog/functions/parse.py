@@ -47,6 +47,15 @@ def int_text(text) -> Column:
     return F.when(t.rlike(INT_TEXT), t.try_cast("int"))
 
 
+def split_fields(line, separator: str) -> Column:
+    """Fields of a separated line; quoted fields may hold separators and doubled quotes."""
+    field = rf'{separator}("[^"]*+(?:""[^"]*+)*+"|[^{separator}]*)'
+    fields = F.regexp_extract_all(F.concat(F.lit(separator), _col(line)), F.lit(field), F.lit(1))
+    return F.transform(fields, lambda f: F.when(
+        f.rlike(r'(?s)^".*"$'), F.replace(F.substring(f, F.lit(2), F.length(f) - 2), F.lit('""'), F.lit('"'))
+    ).otherwise(f))
+
+
 def nan_to_null(c) -> Column:
     x = _col(c)
     return F.when(~F.isnan(x), x)

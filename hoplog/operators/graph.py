@@ -21,6 +21,10 @@ CORE_COUNT = 50
 LINK_CAP = 50
 PORTS_PER_ROUTER = 25
 CORE_PREFIX = "1-ff00:0:"
+# What the emulation needs to know of every AS, and of the routing algorithms that core ASes run.
+DISPATCHED_PORTS = "1024-65535"
+DYNAMIC_RACS = 1
+ALGORITHM = ("algorithms/deadbeef.wasm", 0, True)
 
 
 
@@ -112,6 +116,23 @@ def name_ases(top: DataFrame) -> DataFrame:
     )
 
 
+def emulation_ases(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
+    """The AS table with ports, routing workers, algorithms and the number of link ends at each AS."""
+    ends = (
+        topo_links.select("graph", F.explode(F.array("a", "b")).alias("_end"))
+        .groupBy("graph", F.regexp_extract("_end", r"^(.*)-[0-9]+#[0-9]+$", 1).alias("isd_as"))
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
+    algorithm = F.struct(*[F.lit(v).alias(n) for n, v in zip(("file", "id", "originate"), ALGORITHM)])
+    return ases.join(ends, ["graph", "isd_as"], "left").select(
+        "graph", "isd_as", "core", "voting", "authoritative", "issuing", "cert_issuer",
+        F.lit(DISPATCHED_PORTS).alias("dispatched_ports"),
+        F.when(F.col("core"), F.lit(DYNAMIC_RACS)).alias("dynamic_racs"),
+        F.when(F.col("core"), F.array(algorithm)).alias("algorithms"),
+        F.coalesce("_n", F.lit(0)).alias("n_ends"),
+    )
+
+
 def induced_links(links: DataFrame, top: DataFrame) -> DataFrame:
     """Every link, ``kept`` when both ends are core nodes of its graph."""
     ids = top.where("core").select("graph", "id").distinct()
@@ -216,8 +237,19 @@ def core_network_reach(nodes: DataFrame, links: DataFrame, k: int = CORE_COUNT)
 def topology_lines(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
     """YAML lines of one topology document per graph, with their sort keys.
 
-    ASes come in string order, links in input order.
+    ASes come in string order, links in input order.  Ports, workers and
+    algorithms are written where the AS table has them.
     """
+    more = []
+    if "dispatched_ports" in ases.columns:
+        algorithm = F.transform("algorithms", lambda a: F.format_string(
+            '{file: "%s", id: %d, originate: %s}', a["file"], a["id"], a["originate"].cast("string")
+        ))
+        more = [
+            F.format_string('dispatched_ports: "%s"', "dispatched_ports"),
+            F.when(F.col("dynamic_racs").isNotNull(), F.format_string("dynamic_racs: %d", "dynamic_racs")),
+            F.when(F.col("algorithms").isNotNull(), F.format_string("algorithms: [%s]", F.array_join(algorithm, ", "))),
+        ]
     flags = F.concat_ws(
         ", ",
         F.when(F.col("core"), F.lit("core: true")),
@@ -225,6 +257,7 @@ def topology_lines(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
         F.when(F.col("authoritative"), F.lit("authoritative: true")),
         F.when(F.col("issuing"), F.lit("issuing: true")),
         F.when(F.col("cert_issuer").isNotNull(), F.concat(F.lit("cert_issuer: "), F.col("cert_issuer"))),
+        *more,
     )
     graphs = ases.select("graph").distinct()
     head = graphs.select("graph", F.lit(0).alias("section"), F.lit("").alias("s"), F.lit(0).cast("long").alias("n"),

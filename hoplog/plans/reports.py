@@ -8,7 +8,7 @@ that a later run may replace.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hoplog.operators import beacons as b
@@ -18,8 +18,10 @@ from hoplog.operators import stages as st
 from hoplog.operators import topology as t
 from hoplog.operators import usage as u
 from hoplog.operators.latency import METRIC_RULES, latency_summary, phase_totals
-from hoplog.sources.logs import ingest_stamp_log
+from hoplog.functions.stats import exact_quantiles
 from hoplog.session import materialize
+from hoplog.sources import files as raw
+from hoplog.sources.logs import device_logs, ingest_stamp_log
 from hoplog.sources.results import write_and_keep, write_partitioned
 
 SUMMARY_COLUMNS = ["run", "metric", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "p75_label"]
@@ -109,3 +111,59 @@ def topology_build(files: DataFrame, ases: DataFrame, edges: DataFrame, out_dir:
     built = materialize(t.build_interfaces(edges, files))
     t.write_as_documents(t.as_documents(ases, edges, files, built), f"{out_dir}/as_documents")
     return write_and_keep(t.topology_interfaces(edges, files, built), f"{out_dir}/interfaces", ["topo"], edges)
+
+
+# ---------------------------------------------------------------- raw files
+
+
+def device_log_files(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Read the device logs of all run folders into one typed table; write the rejected records."""
+    logs, rejected = device_logs(raw.read_phase_records(spark, root), raw.read_checkpoint_records(spark, root))
+    write_partitioned(rejected, f"{out_dir}/rejected", ["run"], rerun=raw.run_folders(spark, root))
+    return logs
+
+
+def run_folder_evaluation(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Evaluate the raw folders of runs: number, median and maximum of every latency, reach and usage figure.
+
+    Latency totals, pair latencies and pod summaries are written; they replace
+    what an earlier evaluation of the same runs has left.
+    """
+    runs = raw.run_folders(spark, root)
+    totals = write_and_keep(
+        phase_totals(raw.read_phase_records(spark, root)), f"{out_dir}/latency_totals", ["run", "metric"], runs
+    )
+    pairs = write_and_keep(
+        c.connectivity_latency(c.connectivity_lines(raw.read_reach_lines(spark, root))), f"{out_dir}/pair_latency",
+        ["run"], runs,
+    )
+    pods = write_and_keep(
+        u.usage_peak_median(u.normalize_usage(raw.read_usage_samples(spark, root))[0]), f"{out_dir}/usage_summary",
+        ["run", "metric"], runs,
+    )
+
+    def values(df: DataFrame, kind: str, metric: str, device_type: str, value: str) -> DataFrame:
+        return df.selectExpr("run", f"'{kind}' AS kind", f"{metric} AS metric", f"{device_type} AS device_type",
+                             f"{value} AS value")
+
+    figures = (
+        values(totals, "latency", "metric", "'all'", "total")
+        .unionByName(values(pairs, "reach", "'reach'", "'all'", "seconds"))
+        .unionByName(values(pods, "usage", "metric", "device_type", "peak"))
+    )
+    return exact_quantiles(figures, ["run", "kind", "metric", "device_type"], "value", {"median": 0.5, "max": 1.0})
+
+
+def graph_files_to_topologies(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Convert graph files to topology documents that the emulation can start from; return their ASes.
+
+    Links that no document holds and warnings about incomplete elements are written as reports.
+    """
+    nodes, links = raw.read_graph_nodes(spark, root), raw.read_graph_links(spark, root)
+    parts = g.reduce_graph(g.graph_nodes_ingest(nodes), g.graph_links_ingest(links))
+    kept = materialize(parts["links"])
+    ases = materialize(g.emulation_ases(parts["ases"], kept))
+    write_partitioned(parts["dropped"], f"{out_dir}/dropped_links", ["graph"], rerun=nodes)
+    write_partitioned(g.audit_graph(nodes, links), f"{out_dir}/warnings", ["graph"], rerun=nodes)
+    g.write_topologies(ases, kept, f"{out_dir}/topologies")
+    return ases

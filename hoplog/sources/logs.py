@@ -94,3 +94,19 @@ def ingest_stamp_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
 def stamp_log(raw: DataFrame) -> DataFrame:
     """The parsed checkpoint log without its quarantine."""
     return ingest_stamp_log(raw)[0]
+
+
+def device_logs(phase_records: DataFrame, checkpoint_records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both kinds of device log as one typed table, and the records whose times don't parse.
+
+    Columns that a kind of log lacks are NULL.
+    """
+    common = ["run", "device", "action", "id", "next_id"]
+    steps = type_phase_log(phase_records).select(
+        *common, F.lit("phase").alias("log"), "n", "time", "size", F.array(*PHASES).alias("durations")
+    )
+    stamps, rejected = ingest_stamp_log(checkpoint_records)
+    stamps = stamps.select(*common, F.lit("checkpoint").alias("log"), "times")
+    return steps.unionByName(stamps, allowMissingColumns=True).select(
+        "run", "device", "log", "action", "id", "next_id", "n", "time", "size", "durations", "times"
+    ), rejected

@@ -95,7 +95,12 @@ def _norm(v):
 
 
 def _sort_key(row):
-    return tuple((x is None, str(type(x)), round(x, 6) if isinstance(x, float) else x) for x in row)
+    def key(x):
+        if isinstance(x, tuple):
+            return _sort_key(x)
+        return round(x, 6) if isinstance(x, float) else x
+
+    return tuple((x is None, str(type(x)), key(x)) for x in row)
 
 
 def _close(a, b) -> bool:
