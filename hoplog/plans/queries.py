@@ -17,7 +17,7 @@ from hoplog.operators import (
     beacons, completeness, connectivity, graph, head, latency, load, stages, topology, usage,
 )
 from hoplog.plans import incremental, reports
-from hoplog.session import load_table, output_path, scratch_path, state_path
+from hoplog.session import load_table, output_path, state_path
 from hoplog.sources import logs
 from hoplog.sources.results import write_and_keep, write_partitioned
 from hoplog.streaming import jobs
@@ -606,29 +606,26 @@ def results_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------- streaming
+#
+# Each query keeps its progress by name and input folder; a later call over the
+# same folder goes on from there and reads only files that are new.
 
 
 def stream_phase_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Running latency counts and sums per run and metric over the phase log as a stream.
-
-    A later call over the same folder goes on from the last progress mark.
-    """
+    """Running latency counts and sums per run and metric over the phase log as a stream."""
     return jobs.stream_phase_totals(spark, data_dir, state_path(spark, "stream_phase_totals", data_dir))
 
 
 def stream_usage_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-minute usage statistics per pod over the usage samples as a stream."""
-
-    return jobs.stream_usage_windows(spark, data_dir, scratch_path(spark, "stream_usage_windows"))
+    return jobs.stream_usage_windows(spark, data_dir, state_path(spark, "stream_usage_windows", data_dir))
 
 
 def stream_connectivity_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pair latencies kept current over the reachability lines as a stream."""
-
-    return jobs.stream_connectivity_latency(spark, data_dir, scratch_path(spark, "stream_connectivity_latency"))
+    return jobs.stream_connectivity_latency(spark, data_dir, state_path(spark, "stream_connectivity_latency", data_dir))
 
 
 def stream_beacon_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last beacon arrival per device over the checkpoint log as a stream."""
-
-    return jobs.stream_beacon_arrivals(spark, data_dir, scratch_path(spark, "stream_beacon_arrivals"))
+    return jobs.stream_beacon_arrivals(spark, data_dir, state_path(spark, "stream_beacon_arrivals", data_dir))

@@ -64,7 +64,7 @@ def usage_report(usage: DataFrame, out_dir: str) -> DataFrame:
 def stage_breakdown_report(checkpoint_records: DataFrame, out_dir: str) -> DataFrame:
     """Parse checkpoint logs, decide worker modes, write stage durations and quarantine; summarise stages."""
     runs = checkpoint_records.select("run")
-    stamps, quarantine = ingest_stamp_log(checkpoint_records)
+    stamps, quarantine = ingest_stamp_log(checkpoint_records, store=True)
     write_partitioned(quarantine, f"{out_dir}/quarantine", ["run"], rerun=runs)
     durations = write_and_keep(st.stage_durations(stamps), f"{out_dir}/stage_durations", ["run"], runs)
     return st.stage_summary(durations)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hoplog.functions.names import device_type_of, profile_of
 from hoplog.functions.parse import evaluated_once, int_text, nan_to_null, parse_times, time_entries
+from hoplog.session import materialize
 
 PHASES = [f"d{i}" for i in range(7)]
 
@@ -72,14 +73,17 @@ def _parsed_stamps(raw: DataFrame) -> DataFrame:
     ).withColumn("_bad", F.exists("times", lambda t: t.isNull()))
 
 
-def ingest_stamp_log(raw: DataFrame) -> tuple[DataFrame, DataFrame]:
+def ingest_stamp_log(raw: DataFrame, *, store: bool = False) -> tuple[DataFrame, DataFrame]:
     """Checkpoint log with parsed time arrays, and the rows whose arrays do not parse.
 
     The array text loses its brackets, is split on commas, entries are trimmed
     and blanks dropped, and each entry is parsed as a UTC instant.  A row with
     a non-blank entry that is not a time goes to quarantine with a reason.
+    Jobs that read the log several times ``store`` the parsed rows first.
     """
     parsed = _parsed_stamps(raw)
+    if store:
+        parsed = materialize(parsed)
     bad = F.col("_bad")
     clean = parsed.where(~bad).select(
         *STAMP_LOG_COLUMNS[:-1], F.size("times").alias("n_times")

@@ -142,12 +142,15 @@ def _split_copy(spark, src_dir, dst_dir, table, n_files):
     df.repartition(n_files).write.mode("overwrite").parquet(os.path.join(dst_dir, f"{table}.parquet"))
 
 
-@pytest.mark.parametrize("name,table,sql", [
+STREAMS = [
     ("stream_phase_totals", "phase_records", STREAM_PHASE_TOTALS_SQL),
     ("stream_usage_windows", "usage_samples", STREAM_USAGE_WINDOWS_SQL),
     ("stream_connectivity_latency", "reach_lines", CONNECTIVITY_LATENCY_SQL),
     ("stream_beacon_arrivals", "checkpoint_records", STREAM_BEACON_ARRIVALS_SQL),
-])
+]
+
+
+@pytest.mark.parametrize("name,table,sql", STREAMS, ids=[c[0] for c in STREAMS])
 def test_stream_over_many_files_equals_batch(spark, tiny_dir, name, table, sql):
     data = tempfile.mkdtemp(prefix="stream-in-")
     _split_copy(spark, tiny_dir, data, table, 4)
@@ -221,11 +224,12 @@ def test_results_rerun_replaces_only_its_runs(spark, sf_dir):
     assert_same_rows(got, want, cols)
 
 
-def test_phase_totals_query_resumes_with_new_files(spark, tiny_dir):
+@pytest.mark.parametrize("name,table,sql", STREAMS, ids=[c[0] for c in STREAMS])
+def test_stream_queries_resume_with_new_files(spark, tiny_dir, name, table, sql):
     folder = tempfile.mkdtemp(prefix="resume-")
-    phase = spark.read.parquet(f"{tiny_dir}/phase_records.parquet")
-    half = F.xxhash64("run", "device") % 2 == 0
-    phase.where(half).write.parquet(f"{folder}/phase_records.parquet")
-    queries.stream_phase_totals(spark, folder).collect()
-    phase.where(~half | half.isNull()).write.mode("append").parquet(f"{folder}/phase_records.parquet")
-    check_against_sql(queries.stream_phase_totals(spark, folder), STREAM_PHASE_TOTALS_SQL, tiny_dir)
+    rows = spark.read.parquet(f"{tiny_dir}/{table}.parquet")
+    half = F.xxhash64(*rows.columns) % 2 == 0
+    rows.where(half).write.parquet(f"{folder}/{table}.parquet")
+    getattr(queries, name)(spark, folder).collect()
+    rows.where(~half).write.mode("append").parquet(f"{folder}/{table}.parquet")
+    check_against_sql(getattr(queries, name)(spark, folder), sql, tiny_dir)
