@@ -91,12 +91,3 @@ def parse_times(entries: Column) -> Column:
 def byte_factor(unit: Column) -> Column:
     m = F.create_map(*[x for k, v in BYTE_UNITS.items() for x in (F.lit(k), F.lit(v))])
     return F.try_element_at(m, F.lower(unit))
-
-
-def micros(ts) -> Column:
-    return F.unix_micros(_col(ts))
-
-
-def seconds_between(start, end) -> Column:
-    """``end - start`` in seconds as a double (microsecond precision)."""
-    return (micros(end) - micros(start)) / F.lit(1e6)
