@@ -19,8 +19,19 @@ MAX_LOST = 0.3
 MAX_SYMBOLS_PER_WORD = 0.3
 
 SYMBOL = r"[#*$%&|<>]"
-#: A sentence ends so, perhaps inside quotes or brackets.
-SENTENCE_END = r"""[.!?:;…。！？]["'»”’)\]]*\s*$"""
+#: After the mark that ends a sentence, quotes and brackets may close.
+CLOSED = r"""["'«»“”‘’‹›)\]）」』】》〉]*\s*$"""
+SENTENCE_END = "[.!?:;]" + CLOSED
+#: The marks of the Greek, Armenian, Hebrew, Arabic, Urdu, Indic, Tibetan, Burmese, Khmer, Ethiopic, Mongolian, Chinese
+#: and Japanese scripts.  The range in front spares most characters the comparison with each mark.
+OTHER_SENTENCE_END = r"(?=[·\u0589-\uFFFF])[…·։׃؛؟۔।॥෴།༎၊။។៕።፧፨᠃᠉。．｡！？：；]" + CLOSED
+#: Thai and Lao end sentences with a blank or nothing.
+WITHOUT_MARKS = r"\u0E00-\u0EFF"
+#: Thai, Lao, Tibetan, Burmese, Khmer, Japanese and Chinese set no blanks between words; so many characters count as one.
+WITHOUT_BLANKS = r"\u0E00-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{3FFFF}"
+CHARS_PER_WORD = 3
+#: Prose wrapped at a fixed width has lines of so many characters.
+WRAPPED = 30, 120
 #: Phrases of page furniture.  A short line with one of them is not prose.
 BOILERPLATE = (
     r"(?i)\b(accept (all )?cookies|cookie (policy|settings)|privacy policy|terms of (use|service)"
@@ -30,8 +41,44 @@ BOILERPLATE = (
 BOILERPLATE_WORDS = 20
 
 
+def unspaced_words(text: Column) -> Column:
+    """About how many words of ``text`` have no blanks around them, for scripts that set none."""
+    return F.floor(F.length(F.regexp_replace(text, f"[^{WITHOUT_BLANKS}]+", "")) / CHARS_PER_WORD).cast("int")
+
+
+def ends_sentence(line: Column) -> Column:
+    """Whether a line ends like a sentence, or is mostly in a script that does not mark the end."""
+    unmarked = F.length(F.regexp_replace(line, f"[^{WITHOUT_MARKS}]+", "")) * 2 >= F.length(line)
+    # Characters of these scripts take three bytes, so most lines need no closer look.
+    return (
+        line.rlike(SENTENCE_END)
+        | ((F.octet_length(line) > F.length(line)) & line.rlike(OTHER_SENTENCE_END))
+        | ((F.octet_length(line) >= F.length(line) * 2) & unmarked)
+    )
+
+
+def paragraphs(lines: Column) -> Column:
+    """Join the lines of wrapped prose, with their line breaks; all other lines stay alone.
+
+    A line was wrapped if the first word of the next one had no room left on it.
+    So the next line is shorter than the line and that word together.
+    """
+
+    def with_break(line: Column, i: Column) -> Column:
+        following = F.get(lines, i + 1)
+        room = F.length(line) + 1 + F.length(F.regexp_extract(following, r"^\S+", 0))
+        wrapped = (
+            F.length(line).between(*WRAPPED) & following.rlike(r"^\S") & (F.length(following) < room) & ~ends_sentence(line)
+        )
+        last = i == F.size(lines) - 1
+        return F.concat(line, F.when(last, "").when(wrapped, "\n").otherwise("\n\n"))
+
+    # Wrapped lines are never empty, so a single line break stands only between them.
+    return F.split(F.array_join(F.transform(lines, with_break), ""), "\n\n", -1)
+
+
 def line_passes(line: Column) -> Column:
-    """Whether a line reads as prose.
+    """Whether a line, or a paragraph of wrapped lines, reads as prose.
 
     It must end like a sentence (menus, table rows and breadcrumbs do not), hold
     few symbols per word, not be shouted throughout, and not be a short line of
@@ -40,8 +87,13 @@ def line_passes(line: Column) -> Column:
     words = F.size(F.split(F.trim(line), r"\s+"))
     symbols = F.length(line) - F.length(F.regexp_replace(line, SYMBOL, ""))
     shouted = (F.upper(line) == line) & (F.lower(line) != line) & (words >= 3)
-    furniture = (words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
-    prose = line.rlike(SENTENCE_END) & (symbols <= words * MAX_SYMBOLS_PER_WORD) & ~shouted & ~furniture
+    # Unspaced words are counted only where they can change the verdict.
+    short = (words <= BOILERPLATE_WORDS) & line.rlike(BOILERPLATE)
+    furniture = short & (words + unspaced_words(line) <= BOILERPLATE_WORDS)
+    few_symbols = (symbols <= words * MAX_SYMBOLS_PER_WORD) | (
+        symbols <= (words + unspaced_words(line)) * MAX_SYMBOLS_PER_WORD
+    )
+    prose = ends_sentence(line) & few_symbols & ~shouted & ~furniture
     return ~line.rlike(r"[^\x20\x09-\x0D]") | prose
 
 
@@ -79,7 +131,8 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     lines with a word that equal an earlier line; ``n_repeat_words``, words in
     five-word windows that the text holds twice or more; ``base_failed``, too
     short or too repetitive; ``kept``, false if ``base_failed`` or if cleaning
-    took more than ``MAX_LOST`` of the characters.
+    took more than ``MAX_LOST`` of the characters.  Text in scripts without blanks
+    is long enough by its characters.
 
     A NULL or empty text has no words and is rejected; its clean text is empty.
     Every row is judged alone, so repeated rows get equal verdicts.  All other
@@ -97,23 +150,25 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         frame,
         __windows=windows,
         __full=with_words,
-        clean_text=F.array_join(F.filter("__lines", line_passes), "\n"),
+        __paragraphs=paragraphs(F.col("__lines")),
         n_words=n,
         word_chars=F.length(F.array_join("__words", "")).cast("long"),
         n_symbols=(F.length("__text") - F.length(F.regexp_replace("__text", SYMBOL, ""))).cast("long"),
     )
+    frame = computed_once(frame, clean_text=F.array_join(F.filter("__paragraphs", line_passes), "\n"))
     frame = computed_once(
         frame,
         n_dup_lines=(F.size("__full") - F.size(F.array_distinct("__full"))).cast("long"),
         n_repeat_words=repeated_words(F.col("__windows"), F.col("n_words")),
         __left=F.length(F.regexp_replace("clean_text", r"[\x20\x09-\x0D]+", "")),
     )
-    failed = (F.col("n_words") < MIN_WORDS) | (
+    short = (F.col("n_words") < MIN_WORDS) & (F.col("n_words") + unspaced_words(F.col("__text")) < MIN_WORDS)
+    failed = short | (
         F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
     )
     enough = F.col("__left") >= F.col("word_chars") * (1 - MAX_LOST)
     return frame.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop(
-        "__text", "__words", "__lines", "__windows", "__full", "__left"
+        "__text", "__words", "__lines", "__windows", "__full", "__paragraphs", "__left"
     )
 
 

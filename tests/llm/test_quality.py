@@ -1,6 +1,7 @@
 """Quality rules against plain Python on small documents."""
 
 import re
+import textwrap
 from collections import Counter
 
 from hoplog.llm.quality import clean_documents, judge_documents, quality_report
@@ -69,3 +70,20 @@ def test_real_tables_match_plain_python(spark, tiny_dir):
     docs = spark.read.parquet(f"{tiny_dir}/documents.parquet")
     got = {r.doc_id: tuple(r)[1:7] for r in quality_report(docs).collect()}
     assert got == {r.doc_id: measures(r.text) for r in docs.collect()}
+
+
+def test_clean_prose_of_other_scripts_and_wrapped_prose_is_kept(spark):
+    # Made up for the test.
+    hindi = "यह एक साधारण वाक्य है जो किसी व्यक्ति ने लिखा है।\nदूसरी पंक्ति भी एक पूरा वाक्य है।"
+    urdu = "یہ ایک سادہ جملہ ہے جو کسی شخص نے لکھا ہے۔\nدوسری سطر بھی ایک مکمل جملہ ہے۔"
+    thai = "นี่คือประโยคธรรมดาที่คนคนหนึ่งเขียนขึ้นเพื่อการทดสอบ\nบรรทัดที่สองก็เป็นประโยคที่สมบูรณ์เช่นกัน"
+    chinese = "这是一个人写的普通句子，用来说明事情，增长了5%。\n第二行也是一个完整的句子，然后就结束了。"
+    prose = [" ".join(f"word{i * j}" for j in range(1, 90)) + "." for i in (101, 103)]
+    wrapped = "\n\n".join(textwrap.fill(p, width) for p, width in zip(prose, (72, 60), strict=True))
+    texts = [hindi, urdu, thai, chinese, wrapped]
+    menu = "Home\nProducts and prices\nA long list of all the things we have on sale here\nContact\n"
+    docs = spark.createDataFrame(list(enumerate([*texts, menu + PROSE, menu * 3])), "doc_id long, text string")
+    got = {r.doc_id: r for r in judge_documents(docs).collect()}
+    assert [got[i].clean_text for i in range(5)] == texts
+    assert all(got[i].kept for i in range(5))
+    assert got[5].clean_text == PROSE and not got[6].kept
