@@ -17,7 +17,7 @@ from hoplog.llm.tokens import mix
 #: A character is predicted from the three before it.
 ORDER = 4
 DISCOUNT = 0.75
-#: The models are fitted on at most this many labelled documents of each language, each up to this many characters.
+#: The models are fitted on at most this many labelled documents of each language, and this many characters of each.
 SAMPLE_DOCS = 400
 SAMPLE_CHARS = 6_000
 #: One sampled document in so many is kept out of the counts; the rejection limit is calibrated on these.
@@ -160,17 +160,30 @@ def fit_models(samples: dict[str, list[str]]) -> Models:
     return out
 
 
+def stretch(text: Column) -> Column:
+    """A text of up to ``SAMPLE_CHARS`` characters as it is; of a longer one so many characters from a seeded place.
+
+    Runs without letters are cut to a blank first, so every stretch has letters.
+    """
+    letters = F.regexp_replace(text, r"[^\p{L}]+", " ")
+    places = F.greatest(F.length(letters) - SAMPLE_CHARS, F.lit(0)) + 1
+    drawn = F.substring(letters, (seeded(11, text) % places).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(drawn)
+
+
 def learn_languages(labelled: DataFrame) -> Models:
     """Fit one model per value of ``lang`` on a bounded sample of the rows of ``labelled`` (text, lang).
 
     The sample takes the documents with the smallest hashes of their texts, so
-    it does not depend on order or partitions.  Only it reaches the driver: at
-    most ``SAMPLE_DOCS`` texts of ``SAMPLE_CHARS`` characters a language.
+    it does not depend on order or partitions.  Long documents take part with a
+    stretch of their text.  Only the sample reaches the driver: at most
+    ``SAMPLE_DOCS`` texts of ``SAMPLE_CHARS`` characters a language.
     """
     usable = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
-        F.col("lang").isNotNull() & (F.length("text") <= SAMPLE_CHARS) & F.col("text").rlike(r"\p{L}")
+        F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
     )
-    drawn = usable.dropDuplicates(["lang", "text"]).withColumn("__draw", seeded(7, F.col("text")))
+    cut = usable.withColumn("text", stretch(F.col("text")))
+    drawn = cut.dropDuplicates(["lang", "text"]).withColumn("__draw", seeded(7, F.col("text")))
     place = F.row_number().over(Window.partitionBy("lang").orderBy("__draw", "text"))
     samples: dict[str, list[str]] = {}
     rows = drawn.withColumn("__place", place).where(F.col("__place") <= SAMPLE_DOCS).orderBy("lang", "__place")

@@ -38,3 +38,13 @@ def test_odd_rows(spark, odd_dir):
     assert predict_language(docs.limit(0), models).count() == 0
     with pytest.raises(ValueError):
         learn_languages(spark.createDataFrame([(None, None)], "text string, lang string"))
+
+
+def test_languages_with_long_documents_only_are_learned(spark):
+    # Made up for the test.
+    english = "the house on the hill was old and nobody wanted to live there " * 200
+    german = "das alte Haus auf dem Berg war leer und niemand wollte dort wohnen " * 200
+    labelled = spark.createDataFrame([(english, "en"), ("1 " * 50_000 + german, "de")], "text string, lang string")
+    models = learn_languages(labelled)
+    docs = spark.createDataFrame([(1, "the old house was there"), (2, "niemand wollte das Haus")], "doc_id long, text string")
+    assert {r.doc_id: r.lang_pred for r in predict_language(docs, models).collect()} == {1: "en", 2: "de"}
