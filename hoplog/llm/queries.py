@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hoplog.llm import contamination, language, licenses, mixture, near, quality, repeats, shards
+from hoplog.llm import contamination, language, licenses, mixture, near, quality, repeats, secrets, shards
 from hoplog.session import load_table
 
 SHARDS = 8
@@ -64,3 +64,18 @@ def repeated_byte_strings(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate class of every document."""
     return near.near_classes(load_table(spark, data_dir, "documents")).select("doc_id", "class_id", "n_texts")
+
+
+def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Secrets in every document: counts of the common kinds, their digest, and the list of all."""
+    common = ("assign", "access", "hex")
+    of = {kind: F.filter("spans", lambda s, kind=kind: s["kind"] == kind) for kind in common}
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return secrets.find_secrets(load_table(spark, data_dir, "documents")).select(
+        "doc_id", *[F.size(of[kind]).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
