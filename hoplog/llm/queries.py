@@ -69,13 +69,15 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Secrets in every document: counts of the common kinds, their digest, and the list of all."""
     common = ("assign", "access", "hex")
-    of = {kind: F.filter("spans", lambda s, kind=kind: s["kind"] == kind) for kind in common}
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
     return secrets.find_secrets(load_table(spark, data_dir, "documents")).select(
-        "doc_id", *[F.size(of[kind]).cast("long").alias(f"n_{kind}") for kind in common],
-        F.sha2(listed(F.filter("spans", lambda s: s["kind"].isin(*common))), 256).alias("base_sha256"),
+        "doc_id", *[F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in common],
+        F.sha2(listed(of(*common)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
