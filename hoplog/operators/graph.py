@@ -248,7 +248,7 @@ def topology_lines(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
         more = [
             F.format_string('dispatched_ports: "%s"', "dispatched_ports"),
             F.when(F.col("dynamic_racs").isNotNull(), F.format_string("dynamic_racs: %d", "dynamic_racs")),
-            F.when(F.col("algorithms").isNotNull(), F.format_string("algorithms: [%s]", F.array_join(algorithm, ", "))),
+            F.when(F.col("algorithms").isNotNull(), F.format_string("irec: {algorithms: [%s]}", F.array_join(algorithm, ", "))),
         ]
     flags = F.concat_ws(
         ", ",
@@ -275,24 +275,28 @@ def topology_lines(ases: DataFrame, topo_links: DataFrame) -> DataFrame:
     return head.unionByName(as_lines).unionByName(mid).unionByName(link_lines)
 
 
-def write_topologies(ases: DataFrame, topo_links: DataFrame, path: str) -> DataFrame:
-    """Write one YAML topology document per graph under ``path/graph=<name>/``; returns the lines.
+def write_documents(lines: DataFrame, order: list[str], path: str) -> None:
+    """Write the lines (graph, value) of each graph in the order of ``order`` as one file under ``path/graph=<name>/``.
 
-    Lines are range-partitioned on their sort key, so a very large graph is
-    written by several tasks as consecutive part files: concatenating a graph's
-    part files in name order gives its document.
+    A document is only valid as a whole, so one task writes all of it: it
+    streams lines that the shuffle has sorted, on disk if need be, and holds
+    none of them.  Different graphs are written side by side.
     """
-    lines = topology_lines(ases, topo_links)
-    order = ["graph", "section", "s", "n"]
     (
-        lines.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select("graph", "line")
+        lines.repartition("graph")
+        .sortWithinPartitions("graph", *order)
+        .select("graph", "value")
         .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
+        .options(partitionOverwriteMode="dynamic", maxRecordsPerFile=0)
         .partitionBy("graph")
         .text(path)
     )
+
+
+def write_topologies(ases: DataFrame, topo_links: DataFrame, path: str) -> DataFrame:
+    """Write one YAML topology document per graph under ``path/graph=<name>/``; returns the lines."""
+    lines = topology_lines(ases, topo_links)
+    write_documents(lines.withColumnRenamed("line", "value"), ["section", "s", "n"], path)
     return lines
 
 
@@ -335,19 +339,7 @@ def link_elements(links: DataFrame) -> DataFrame:
 
 
 def write_graph_links(links: DataFrame, path: str) -> DataFrame:
-    """Write link elements per graph in link order under ``path/graph=<name>/``.
-
-    As for topology documents, a graph's part files in name order hold its
-    links in link order.
-    """
+    """Write each graph's link elements in link order to one file under ``path/graph=<name>/``; returns the elements."""
     elements = link_elements(links)
-    (
-        elements.repartitionByRange("graph", "link_ord")
-        .sortWithinPartitions("graph", "link_ord")
-        .select("graph", F.col("xml").alias("value"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("graph")
-        .text(path)
-    )
+    write_documents(elements.withColumnRenamed("xml", "value"), ["link_ord"], path)
     return elements

@@ -23,6 +23,7 @@ from hoplog.session import materialize
 from hoplog.sources import files as raw
 from hoplog.sources.logs import device_logs, ingest_stamp_log
 from hoplog.sources.results import write_and_keep, write_partitioned
+from hoplog.sources.topologies import read_topology_files
 
 SUMMARY_COLUMNS = ["run", "metric", "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "p75_label"]
 
@@ -167,3 +168,13 @@ def graph_files_to_topologies(spark: SparkSession, root: str, out_dir: str) -> D
     write_partitioned(g.audit_graph(nodes, links), f"{out_dir}/warnings", ["graph"], rerun=nodes)
     g.write_topologies(ases, kept, f"{out_dir}/topologies")
     return ases
+
+
+def topology_files(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame:
+    """Read all topology files that match ``pattern`` into one table of ASes and links.
+
+    Files that can't be read are written as a report with the reason.
+    """
+    table, unreadable = read_topology_files(spark, pattern)
+    unreadable.write.mode("overwrite").parquet(f"{out_dir}/unreadable")
+    return table

@@ -80,5 +80,5 @@ def test_graph_file_to_complete_topology(spark, out_dir):
     ases = reports.graph_files_to_topologies(spark, out_dir, f"{out_dir}-out")
     assert sorted((r.isd_as, r.n_ends, r.dynamic_racs) for r in ases.collect()) == [("1-ff00:0:1", 1, 1), ("1-ff00:0:2", 1, 1)]
     document = [r.value for r in spark.read.text(f"{out_dir}-out/topologies").collect()]
-    assert any('algorithms: [{file: "algorithms/deadbeef.wasm", id: 0, originate: true}]' in line for line in document)
+    assert any('irec: {algorithms: [{file: "algorithms/deadbeef.wasm", id: 0, originate: true}]}' in line for line in document)
     assert graph.DISPATCHED_PORTS in document[1]

@@ -125,13 +125,10 @@ def test_shared_routers_and_interface_ids(spark):
 
 
 def _document(folder):
-    """A graph's written document: its part files concatenated in name order."""
-    lines = []
-    for name in sorted(os.listdir(folder)):
-        if name.startswith("part-"):
-            with open(os.path.join(folder, name)) as fh:
-                lines += fh.read().splitlines()
-    return lines
+    """Lines of the one file that holds a graph's document."""
+    (name,) = [n for n in os.listdir(folder) if n.startswith("part-")]
+    with open(os.path.join(folder, name)) as fh:
+        return fh.read().splitlines()
 
 
 def _reduced(spark, data_dir):
