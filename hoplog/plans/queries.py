@@ -8,6 +8,8 @@ Jobs that write result tables put them under the session's output folder
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,7 +248,7 @@ def connectivity_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def connectivity_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Directed pair latencies per run; pairs whose peer has no file are written as a report."""
     latency, missing = connectivity.connectivity_latency_with_missing(_lines(spark, data_dir))
-    write_partitioned(missing, output_path(spark, "connectivity_latency", "missing_peers"), ["run"])
+    write_partitioned(missing, output_path(spark, "connectivity_latency", "missing_peers"), ["run"], rerun=_t(spark, data_dir, "reach_lines"))
     return latency
 
 
@@ -274,8 +276,9 @@ def _clean_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usage samples as numbers; unreadable samples written with a reason."""
-    clean, rejects = usage.normalize_usage(_t(spark, data_dir, "usage_samples"))
-    write_partitioned(rejects, output_path(spark, "normalize_usage", "rejects"), ["run"])
+    samples = _t(spark, data_dir, "usage_samples")
+    clean, rejects = usage.normalize_usage(samples)
+    write_partitioned(rejects, output_path(spark, "normalize_usage", "rejects"), ["run"], rerun=samples)
     return clean
 
 
@@ -329,8 +332,9 @@ def device_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     log_devices = _t(spark, data_dir, "phase_records").select("run", "device").unionByName(
         _t(spark, data_dir, "checkpoint_records").select("run", "device")
     )
-    catalog, rejects = usage.device_catalog(_t(spark, data_dir, "usage_samples"), log_devices)
-    write_partitioned(rejects, output_path(spark, "device_catalog", "rejected_pods"), ["run"])
+    samples = _t(spark, data_dir, "usage_samples")
+    catalog, rejects = usage.device_catalog(samples, log_devices)
+    write_partitioned(rejects, output_path(spark, "device_catalog", "rejected_pods"), ["run"], rerun=samples)
     return catalog
 
 
@@ -420,11 +424,16 @@ def _topo(spark: SparkSession, data_dir: str):
     return (_t(spark, data_dir, "topo_files"), _t(spark, data_dir, "topo_ases"), _t(spark, data_dir, "topo_edges"))
 
 
+def _topologies(*tables: DataFrame) -> DataFrame:
+    """Names of all topologies that any of the tables holds."""
+    return reduce(DataFrame.unionByName, [t.select("topo") for t in tables])
+
+
 def topology_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """ASes with their file defaults; the link table with defaults is written."""
     files, ases, edges = _topo(spark, data_dir)
     a, links = topology.topology_ingest(ases, edges, files)
-    write_partitioned(links, output_path(spark, "topology_ingest", "links"), ["topo"])
+    write_partitioned(links, output_path(spark, "topology_ingest", "links"), ["topo"], rerun=_topologies(files, ases, edges))
     return a.select("topo", "as_ord", "isd_as", "core", "mtu", "default_mtu", "default_port_range")
 
 
@@ -433,10 +442,10 @@ def normalize_topology(spark: SparkSession, data_dir: str) -> DataFrame:
     files, ases, edges = _topo(spark, data_dir)
     good_ases, bad_ases = topology.normalize_ases(ases)
     good_links, bad_links = topology.normalize_links(edges)
-    base = output_path(spark, "normalize_topology")
-    write_partitioned(good_ases, f"{base}/ases", ["topo"])
-    write_partitioned(bad_ases, f"{base}/rejected_ases", ["topo"])
-    write_partitioned(bad_links, f"{base}/rejected_links", ["topo"])
+    base, topos = output_path(spark, "normalize_topology"), _topologies(files, ases, edges)
+    write_partitioned(good_ases, f"{base}/ases", ["topo"], rerun=topos)
+    write_partitioned(bad_ases, f"{base}/rejected_ases", ["topo"], rerun=topos)
+    write_partitioned(bad_links, f"{base}/rejected_links", ["topo"], rerun=topos)
     return good_links.select(*topology.NORMALIZED_LINK_COLUMNS)
 
 
@@ -450,7 +459,7 @@ def half_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Two directed ends per link; links of unknown type are written as a report."""
     files, ases, edges = _topo(spark, data_dir)
     ends, unknown = topology.half_edges(edges, files)
-    write_partitioned(unknown, output_path(spark, "half_edges", "unknown_types"), ["topo"])
+    write_partitioned(unknown, output_path(spark, "half_edges", "unknown_types"), ["topo"], rerun=_topologies(files, ases, edges))
     return ends
 
 
@@ -565,8 +574,9 @@ def head_fraction(spark: SparkSession, data_dir: str) -> DataFrame:
 
     out = []
     for table in ("phase_records", "checkpoint_records"):
-        kept, summary = head.head_fraction(head.with_file_order(_t(spark, data_dir, table)))
-        write_partitioned(kept, output_path(spark, "head_fraction", table), ["run"])
+        log = _t(spark, data_dir, table)
+        kept, summary = head.head_fraction(head.with_file_order(log))
+        write_partitioned(kept, output_path(spark, "head_fraction", table), ["run"], rerun=log)
         out.append(summary.select(F.lit(table).alias("log"), "run", "device", "n_lines", "n_kept"))
     return out[0].unionByName(out[1])
 
@@ -594,14 +604,14 @@ def results_reader(spark: SparkSession, data_dir: str) -> DataFrame:
 
     root = output_path(spark, "results")
     phase = _t(spark, data_dir, "phase_records")
-    incremental.write_results(phase, f"{root}/totals")
     pairs = connectivity.connectivity_latency(_lines(spark, data_dir))
-    write_partitioned(pairs, f"{root}/pair_latency", ["run"], fmt="csv")
-    summary = usage.usage_peak_median(_clean_usage(spark, data_dir))
-    write_partitioned(summary, f"{root}/usage_summary", ["run", "metric"], fmt="csv")
     runs = phase.select("run").unionByName(_t(spark, data_dir, "reach_lines").select("run")).unionByName(
         _t(spark, data_dir, "usage_samples").select("run")
     ).distinct()
+    write_partitioned(pairs, f"{root}/pair_latency", ["run"], fmt="csv", rerun=runs)
+    incremental.write_results(phase, f"{root}/totals", runs=runs)
+    summary = usage.usage_peak_median(_clean_usage(spark, data_dir))
+    write_partitioned(summary, f"{root}/usage_summary", ["run", "metric"], fmt="csv", rerun=runs)
     return incremental.read_results(spark, root).join(runs, "run", "left_semi")
 
 

@@ -1,45 +1,87 @@
-"""Result tables: partitioned writes that replace only the runs written, and readers.
-
-A job that reruns one experiment must not disturb the results of the others,
-so writes use dynamic partition overwrite: only the ``run=...`` partitions
-present in the new data are replaced.  A partition that a rerun leaves without
-rows is replaced by a marker, one row of NULLs, which :func:`read_partitioned`
-drops.  ``mode="refuse"`` instead leaves an
-existing, non-empty target untouched and fails.
+"""Result tables that many runs share: published snapshots, and their readers.
+
+A job that redoes one experiment must not disturb the results of the others, and
+whoever reads meanwhile must see either the old rows or the new ones.  So a write
+never touches existing files.  A table's folder holds
+
+- ``rows/snapshot=<id>/<keys>/``: the rows of one write, a new folder each time;
+- ``versions/<n>/``: for every key (run, graph or topology) the snapshot that
+  holds its rows.
+
+A write is published by renaming its finished version folder to the next number,
+in one step that fails if another write was faster.  Until then, and after a
+stopped job, readers use the version before.  A key that was redone without
+rows belongs to a snapshot that holds none of it.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
+from hoplog.functions.stats import small_side
 from hoplog.session import materialize
 
 #: Keeps the microseconds of CSV times, which Spark's default format cuts off.
 CSV_OPTIONS = {"header": "true", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
-#: Columns that result tables are partitioned by.
-PARTITION_COLUMNS = ("run", "metric", "graph", "topo")
+VERSION_SCHEMA = "key string, snapshot string"
+#: Other writes that may be published between the reading of a version and the publication of the next.
+ATTEMPTS = 20
 
 
 class TargetNotEmpty(RuntimeError):
     """Raised when a refuse-mode write finds existing output."""
 
 
-def _has_files(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    it = fs.listFiles(hpath, True)
-    while it.hasNext():
-        name = it.next().getPath().getName()
-        if not name.startswith((".", "_")):
-            return True
-    return False
+def _file_context(spark: SparkSession, path: str):
+    """Hadoop's package, and the file context of ``path``."""
+    hadoop = spark.sparkContext._jvm.org.apache.hadoop
+    uri = hadoop.fs.Path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getUri()
+    return hadoop, hadoop.fs.FileContext.getFileContext(uri, spark.sparkContext._jsc.hadoopConfiguration())
+
+
+def latest_version(spark: SparkSession, path: str) -> int:
+    """Number of the version that readers of the table at ``path`` see; 0 if nothing was published."""
+    hadoop, context = _file_context(spark, path)
+    folder = hadoop.fs.Path(f"{path}/versions")
+    if not context.util().exists(folder):
+        return 0
+    names = [s.getPath().getName() for s in context.util().listStatus(folder)]
+    return max((int(name) for name in names if name.isdigit()), default=0)
+
+
+def _version(spark: SparkSession, path: str, number: int) -> DataFrame:
+    if not number:
+        return spark.createDataFrame([], VERSION_SCHEMA)
+    return spark.read.schema(VERSION_SCHEMA).parquet(f"{path}/versions/{number}")
+
+
+def _publish(keys: DataFrame, path: str, snapshot: str) -> None:
+    """Let ``snapshot`` hold the rows of ``keys`` from now on."""
+    spark = keys.sparkSession
+    hadoop, context = _file_context(spark, path)
+    options = spark.sparkContext._gateway.new_array(hadoop.fs.Options.Rename, 1)
+    options[0] = hadoop.fs.Options.Rename.NONE
+    for _ in range(ATTEMPTS):
+        number = latest_version(spark, path)
+        others = _version(spark, path, number).alias("v").join(
+            keys.alias("k"), F.col("v.key").eqNullSafe(F.col("k.key")), "left_anti"
+        )
+        draft = f"{path}/versions/draft-{uuid.uuid4().hex}"
+        keys.withColumn("snapshot", F.lit(snapshot)).unionByName(others).write.parquet(draft)
+        try:
+            context.rename(hadoop.fs.Path(draft), hadoop.fs.Path(f"{path}/versions/{number + 1}"), options)
+            return
+        except Py4JJavaError:
+            context.delete(hadoop.fs.Path(draft), True)
+            if latest_version(spark, path) == number:
+                raise
+    raise RuntimeError(f"other writes to {path} were faster {ATTEMPTS} times")
 
 
 def write_partitioned(
@@ -51,46 +93,28 @@ def write_partitioned(
     fmt: str = "parquet",
     rerun: DataFrame | None = None,
 ) -> None:
-    """Write ``df`` partitioned by ``partition_by``.
+    """Publish ``df`` in the table at ``path``, in files partitioned by ``partition_by``.
 
     ``rerun`` holds the first partition column of everything the job has read;
-    partitions of these runs that are not in ``df`` are emptied.
+    the rows of these keys are replaced as a whole, also where ``df`` has none.
+    Without it, the keys of ``df`` are replaced.  All other keys keep their rows.
 
-    ``overwrite`` replaces exactly the partitions present in ``df``;
-    ``refuse`` raises :class:`TargetNotEmpty` if ``path`` already holds data.
-    Rows are rebalanced on the partition columns first, so each partition is
-    written by few tasks instead of every task writing a small file into every
-    partition; adaptive execution splits a partition that holds most rows.
+    With ``mode="refuse"`` the write fails with :class:`TargetNotEmpty`, and
+    changes nothing, if the table has ever been published.  Rows are rebalanced
+    on the partition columns first, so that few tasks write each partition.
     """
-    spark = df.sparkSession
-    if rerun is not None and mode == "overwrite" and _has_files(spark, path):
-        df = df.unionByName(_markers(df, path, partition_by, fmt, rerun))
-    df = df.hint("rebalance", *partition_by)
-    if mode == "refuse":
-        if _has_files(spark, path):
-            raise TargetNotEmpty(f"refusing to write into non-empty {path}")
-        writer = df.write.mode("errorifexists")
-    elif mode == "overwrite":
-        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    else:
+    spark, key = df.sparkSession, partition_by[0]
+    if mode not in ("overwrite", "refuse"):
         raise ValueError(f"unknown write mode {mode!r}")
-    writer = writer.partitionBy(*partition_by)
+    if mode == "refuse" and latest_version(spark, path):
+        raise TargetNotEmpty(f"refusing to write into non-empty {path}")
+    snapshot = uuid.uuid4().hex
+    writer = df.hint("rebalance", *partition_by).write.partitionBy(*partition_by).format(fmt)
     if fmt == "csv":
-        writer.options(**CSV_OPTIONS).csv(path)
-    else:
-        writer.format(fmt).save(path)
-
-
-def _markers(df: DataFrame, path: str, partition_by: Sequence[str], fmt: str, rerun: DataFrame) -> DataFrame:
-    """One row of NULLs for each partition of the runs in ``rerun`` that is at ``path`` but not in ``df``."""
-    schema = StructType([f for f in df.schema if f.name not in partition_by] + [df.schema[c] for c in partition_by])
-    there = df.sparkSession.read.schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(path)
-    own = rerun.select(partition_by[0]).distinct()
-    old = there.select(*partition_by).distinct().join(own, partition_by[0], "left_semi")
-    emptied = old.join(df.select(*partition_by).distinct(), list(partition_by), "left_anti")
-    return materialize(emptied.select(*[
-        F.col(f.name) if f.name in partition_by else F.lit(None).cast(f.dataType).alias(f.name) for f in df.schema
-    ]))
+        writer = writer.options(**CSV_OPTIONS)
+    writer.save(f"{path}/rows/snapshot={snapshot}")
+    keys = (df if rerun is None else rerun).select(F.col(key).cast("string").alias("key")).distinct()
+    _publish(materialize(keys), path, snapshot)
 
 
 def write_and_keep(df: DataFrame, path: str, partition_by: Sequence[str], rerun: DataFrame) -> DataFrame:
@@ -101,12 +125,28 @@ def write_and_keep(df: DataFrame, path: str, partition_by: Sequence[str], rerun:
 
 
 def read_partitioned(
-    spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet"
+    spark: SparkSession, path: str, schema: StructType, *, fmt: str = "parquet", key: str | None = None
 ) -> DataFrame:
-    """Read a partitioned result table with the given schema (partition columns typed as given)."""
-    table = spark.read.schema(schema).options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(path)
-    values = [F.col(f.name).isNotNull() for f in schema if f.name not in PARTITION_COLUMNS]
-    filled = values[0]
-    for value in values[1:]:
-        filled = filled | value
-    return table.where(filled)
+    """The published rows of a result table, with the given schema.
+
+    ``key`` is the column whose values were written as a whole (by default the
+    first of run, graph and topo in ``schema``).  The frame keeps to the version
+    that is the latest now, whatever is published later.
+    """
+    number = latest_version(spark, path)
+    if not number:
+        return spark.createDataFrame([], schema)
+    key = key or next(c for c in ("run", "graph", "topo") if c in schema.names)
+    rows = spark.read.schema(StructType([*schema, StructField("snapshot", StringType())]))
+    rows = rows.options(**CSV_OPTIONS if fmt == "csv" else {}).format(fmt).load(f"{path}/rows")
+    current = small_side(_version(spark, path, number).withColumnRenamed("key", "_key").withColumnRenamed("snapshot", "_snapshot"))
+    held = F.col(key).cast("string").eqNullSafe(F.col("_key")) & (F.col("snapshot") == F.col("_snapshot"))
+    return rows.join(current, held, "left_semi").select(*schema.names)
+
+
+def superseded_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Snapshots of the table at ``path`` that its latest version does not use, for the owner to delete."""
+    hadoop, context = _file_context(spark, path)
+    folders = [s.getPath().getName() for s in context.util().listStatus(hadoop.fs.Path(f"{path}/rows"))]
+    there = spark.createDataFrame([(f.split("=", 1)[1],) for f in folders if "=" in f], "snapshot string")
+    return there.join(_version(spark, path, latest_version(spark, path)), "snapshot", "left_anti")

@@ -3,10 +3,13 @@
 import datetime as dt
 import os
 
+from pyspark.sql.types import StructType
+
 from hoplog.operators import graph
 from hoplog.operators.connectivity import reach_files
 from hoplog.plans import reports
 from hoplog.sources import files
+from hoplog.sources.results import read_partitioned
 
 
 def _write(root, path, *lines):
@@ -36,7 +39,7 @@ def test_log_columns_go_by_name(spark, out_dir):
     assert got["run-1", "cs2", "phase", "c"].durations == [None] * 7
     assert got["run-2", "cs2", "checkpoint", "c 1"].times == [_utc(2026, 1, 2, 3, 4, 5), _utc(2026, 1, 2, 3, 4, 6, 500000)]
     assert got["run-2", "cs2", "checkpoint", "e"].times == []
-    rejected = spark.read.parquet(f"{out_dir}-out/rejected").where("id IS NOT NULL").collect()
+    rejected = read_partitioned(spark, f"{out_dir}-out/rejected", StructType.fromDDL("id string, run string")).collect()
     assert [(r.run, r.id) for r in rejected] == [("run-2", "f")]
 
 
