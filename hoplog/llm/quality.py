@@ -129,10 +129,10 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
     Added columns (same-named ones are replaced): ``clean_text``; ``n_words``;
     ``word_chars``, characters outside blanks; ``n_symbols``; ``n_dup_lines``,
     lines with a word that equal an earlier line; ``n_repeat_words``, words in
-    five-word windows that the text holds twice or more; ``base_failed``, too
-    short or too repetitive; ``kept``, false if ``base_failed`` or if cleaning
-    took more than ``MAX_LOST`` of the characters.  Text in scripts without blanks
-    is long enough by its characters.
+    five-word windows that the text holds twice or more; ``base_failed``, too few
+    words or too repetitive; ``kept``, false if the text is too short or too
+    repetitive, or if cleaning took more than ``MAX_LOST`` of the characters.
+    For ``kept``, text in scripts without blanks is long enough by its characters.
 
     A NULL or empty text has no words and is rejected; its clean text is empty.
     Every row is judged alone, so repeated rows get equal verdicts.  All other
@@ -162,12 +162,11 @@ def judge_documents(docs: DataFrame, text: str = "text") -> DataFrame:
         n_repeat_words=repeated_words(F.col("__windows"), F.col("n_words")),
         __left=F.length(F.regexp_replace("clean_text", r"[\x20\x09-\x0D]+", "")),
     )
-    short = (F.col("n_words") < MIN_WORDS) & (F.col("n_words") + unspaced_words(F.col("__text")) < MIN_WORDS)
-    failed = short | (
-        F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
-    )
+    few = F.col("n_words") < MIN_WORDS
+    repetitive = F.col("n_repeat_words") * 100 > F.col("n_words") * MAX_REPEATED_PERCENT
+    short = few & (F.col("n_words") + unspaced_words(F.col("__text")) < MIN_WORDS)
     enough = F.col("__left") >= F.col("word_chars") * (1 - MAX_LOST)
-    return frame.withColumns({"base_failed": failed, "kept": ~failed & enough}).drop(
+    return frame.withColumns({"base_failed": few | repetitive, "kept": ~short & ~repetitive & enough}).drop(
         "__text", "__words", "__lines", "__windows", "__full", "__paragraphs", "__left"
     )
 
@@ -189,7 +188,11 @@ def clean_documents(docs: DataFrame) -> DataFrame:
 
 
 def quality_report(docs: DataFrame) -> DataFrame:
-    """One row per document with its measures and verdict, without the texts."""
+    """One row per document with its measures and verdict, without the texts.
+
+    Words are what blanks separate here, so a text that fails by them is not kept in any script.
+    """
     return judge_documents(docs.select("doc_id", "text")).select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+        (F.col("kept") & ~F.col("base_failed")).alias("kept"),
     )

@@ -46,6 +46,7 @@ def test_measures_match_plain_python(spark):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     got = {r.doc_id: tuple(r)[1:7] for r in quality_report(docs).collect()}
     assert got == {i: measures(t) for i, t in enumerate(TEXTS)}
+    assert not [r for r in quality_report(docs).collect() if r.kept and r.base_failed]
 
 
 def test_verdict_drops_lines_then_documents(spark):
