@@ -3,11 +3,17 @@
 Spark's exact ``percentile`` aggregate merges every distinct value of a group in
 one task, and a ``row_number`` window sorts a whole group in one task.  A run, a
 metric or a single busy device can hold a third of all rows, so both would pin
-that share of the data on one executor.  Instead, values are range-partitioned
-on ``(group keys, value)`` -- a hot group is split over many partitions -- and
-sorted within partitions.  A small table of per-partition block sizes then gives
-every row its exact rank inside its group.  Quantiles, box statistics and
-distribution curves are read off those ranks, with no group gathered anywhere.
+that share of the data on one executor.
+
+**Quantiles** are selected, not sorted for.  A mergeable sketch brackets each
+quantile of a group; one pass counts the values outside the brackets together
+and those inside one by one, before the shuffle.  Less than a thousandth of a
+large group is ever sorted.
+
+**Ranks** of all values, which distribution curves need, come from a sort that is
+range-partitioned on ``(group keys, value)``, so a hot group is split over many
+partitions.  A small table of per-partition block sizes then gives every row its
+exact rank inside its group.
 """
 
 from __future__ import annotations
@@ -91,9 +97,76 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
     )
 
 
+#: The sketch misses a quantile's rank by at most one in so many of the group's values.
+ACCURACY = 10_000
+#: Groups up to this size are sorted whole; a bracket around each quantile would hardly be smaller.
+WHOLE = 5_000
+#: In larger groups even the brackets hold too many values for one task, so all values are ranked.
+SELECTED_UP_TO = 10_000_000_000
+
+
+def _interpolated(frame: DataFrame, keys: Sequence[str], probs: Mapping[str, float], more: Sequence[str] = ()) -> DataFrame:
+    """Quantiles out of the values ``_<name>_lo`` and ``_<name>_hi`` at the ranks around their positions."""
+    out = []
+    for name, p in probs.items():
+        frac = _position(p) - F.floor(_position(p))
+        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
+        # equal neighbours are the quantile themselves; their difference would be NaN for infinite values
+        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(name))
+    return frame.select(*keys, "n", *more, *out)
+
+
+def _selected(vals: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Quantiles of every group by selection.
+
+    ``groups`` has a bracket around each quantile, from ``_low`` to ``_high``.
+    Values within a bracket are counted one by one, those between two brackets
+    together, before anything is shuffled.  The counts in order give exact ranks.
+    ``_missed`` tells that a quantile lies outside its bracket.
+    """
+    v, g = vals.alias("v"), groups.alias("g")
+    x, n_probs = F.col(f"v.{value}"), len(probs)
+    inside, below = F.col("g.n") <= WHOLE, []
+    for i in range(n_probs):
+        low, high = F.col("g._low")[i], F.col("g._high")[i]
+        inside = inside | x.between(low, high)
+        below.append(F.when(high < x, high))
+    between = F.greatest(*below) if n_probs > 1 else below[0]
+    counted = (
+        v.join(g, _keys_equal("v", "g", keys))
+        .select(*[F.col(f"v.{k}").alias(k) for k in keys], F.when(inside, x).otherwise(between).alias("_x"), (~inside).alias("_gap"))
+        .groupBy(*keys, "_x", "_gap").agg(F.count(F.lit(1)).alias("_count"))
+    )
+    group = Window.partitionBy(*keys)
+    order = group.orderBy("_x", "_gap").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counted.select("*", F.sum("_count").over(order).alias("_end"), F.sum("_count").over(group).alias("n"))
+    aggs, missed = [F.max("n").alias("n")], F.lit(False)
+    for name, p in probs.items():
+        for end, rank in (("lo", F.floor(_position(p))), ("hi", F.ceil(_position(p)))):
+            here = (F.col("_end") - F.col("_count") <= rank) & (rank < F.col("_end"))
+            missed = missed | (here & F.col("_gap"))
+            aggs.append(F.max(F.when(here, F.col("_x"))).alias(f"_{name}_{end}"))
+    picked = ranked.groupBy(*keys).agg(*aggs, F.bool_or(missed).alias("_missed"))
+    return _interpolated(picked, keys, probs, ["_missed"])
+
+
 def stored_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
-    """Exact quantiles per group of a stored table of non-null, non-NaN doubles."""
+    """Exact quantiles per group of a stored table of non-null, non-NaN doubles.
+
+    A sketch of each group brackets its quantiles, and only the values in the
+    brackets are sorted.  The few groups whose size or sketch does not allow
+    that make the whole table take the ranking path of :func:`group_ranks`.
+    """
     keys = list(keys)
+    margin = 4 / ACCURACY
+    sketch = [F.percentile_approx(value, [min(max(p + d, 0.0), 1.0) for p in probs.values()], ACCURACY) for d in (-margin, margin)]
+    groups = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch[0].alias("_low"), sketch[1].alias("_high")))
+    n_groups, largest = groups.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
+    groups = F.broadcast(groups) if n_groups <= BROADCAST_ROWS else groups
+    if largest <= SELECTED_UP_TO:
+        chosen = materialize(_selected(vals, groups, keys, value, probs))
+        if largest <= WHOLE or chosen.where("_missed").isEmpty():
+            return chosen.drop("_missed")
     return quantiles_from_ranks(group_ranks(vals, keys, value, stored=True), keys, value, probs)
 
 
@@ -113,14 +186,7 @@ def quantiles_from_ranks(
         wanted = wanted | (F.col("rank") == lo) | (F.col("rank") == hi)
         aggs.append(F.max(F.when(F.col("rank") == lo, F.col(value))).alias(f"_{name}_lo"))
         aggs.append(F.max(F.when(F.col("rank") == hi, F.col(value))).alias(f"_{name}_hi"))
-    picked = ranked.where(wanted).groupBy(*keys).agg(*aggs)
-    out = [F.col(k) for k in keys] + [F.col("n")]
-    for name, p in probs.items():
-        frac = _position(p) - F.floor(_position(p))
-        lo, hi = F.col(f"_{name}_lo"), F.col(f"_{name}_hi")
-        # equal neighbours are the quantile themselves; their difference would be NaN for infinite values
-        out.append(F.when(lo == hi, lo).otherwise(lo + (hi - lo) * frac).alias(name))
-    return picked.select(*out)
+    return _interpolated(ranked.where(wanted).groupBy(*keys).agg(*aggs), keys, probs)
 
 
 def exact_quantiles(
@@ -151,7 +217,7 @@ def box_stats(
     count_aggs = [F.count(value).alias("n")]
     if with_mean:
         count_aggs.append(F.avg(value).alias("mean"))
-    counts = materialize(clean.groupBy(*keys).agg(*count_aggs))
+    counts = clean.groupBy(*keys).agg(*count_aggs)
 
     vals = clean.where(F.col(value).isNotNull())
     quart = stored_quantiles(vals, keys, value, {"q1": 0.25, "median": 0.5, "q3": 0.75})
@@ -164,7 +230,6 @@ def box_stats(
         (F.col("q3") + 1.5 * (F.col("q3") - F.col("q1"))).alias("_hi_fence"),
     )
     # at most one row per counted group: broadcast when the group count allows, so the values are not shuffled
-    fences = materialize(fences)
     r, f = vals.alias("r"), small_side(fences).alias("f")
     whiskers = (
         r.join(f, _keys_equal("r", "f", keys))
@@ -193,7 +258,7 @@ def pooled_stats(df: DataFrame, keys: Sequence[str], value: str, probs: Mapping[
     keys = list(keys)
     v = F.col(value).cast("double")
     clean = materialize(df.select(*keys, F.when(~F.isnan(v), v).alias(value)))
-    counts = materialize(clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean")))
+    counts = clean.groupBy(*keys).agg(F.count(value).alias("n"), F.avg(value).alias("mean"))
     vals = clean.where(F.col(value).isNotNull())
     q = stored_quantiles(vals, keys, value, probs).drop("n")
     return counts.join(q, keys, "left")

@@ -35,14 +35,14 @@ def phase_latency_report(phase_records: DataFrame, out_dir: str, rules=METRIC_RU
     in the rows) and ``<out_dir>/summary`` partitioned by run; rerunning a run
     replaces only that run's partitions.
     """
-    runs = phase_records.select("run")
+    runs = materialize(phase_records.select("run").distinct())
     totals = write_and_keep(phase_totals(phase_records, rules), f"{out_dir}/totals", ["run", "metric"], runs)
     return write_and_keep(latency_summary(totals), f"{out_dir}/summary", ["run"], runs).select(*SUMMARY_COLUMNS)
 
 
 def connectivity_report(reach_lines: DataFrame, out_dir: str) -> DataFrame:
     """Parse reachability files, write pair latencies, missing peers and the file audit; return the curves."""
-    runs = reach_lines.select("run")
+    runs = materialize(reach_lines.select("run").distinct())
     lines = c.connectivity_lines(reach_lines)
     latency, missing = c.connectivity_latency_with_missing(lines)
     pairs = write_and_keep(latency, f"{out_dir}/pair_latency", ["run"], runs)
@@ -54,7 +54,7 @@ def connectivity_report(reach_lines: DataFrame, out_dir: str) -> DataFrame:
 
 def usage_report(usage: DataFrame, out_dir: str) -> DataFrame:
     """Normalise samples, write rejects, peak/median summaries per run and metric, and their curves."""
-    runs = usage.select("run")
+    runs = materialize(usage.select("run").distinct())
     clean, rejects = u.normalize_usage(usage)
     write_partitioned(rejects, f"{out_dir}/rejects", ["run"], rerun=runs)
     summary = write_and_keep(u.usage_peak_median(clean), f"{out_dir}/summary", ["run", "metric"], runs)
@@ -64,7 +64,7 @@ def usage_report(usage: DataFrame, out_dir: str) -> DataFrame:
 
 def stage_breakdown_report(checkpoint_records: DataFrame, out_dir: str) -> DataFrame:
     """Parse checkpoint logs, decide worker modes, write stage durations and quarantine; summarise stages."""
-    runs = checkpoint_records.select("run")
+    runs = materialize(checkpoint_records.select("run").distinct())
     stamps, quarantine = ingest_stamp_log(checkpoint_records, store=True)
     write_partitioned(quarantine, f"{out_dir}/quarantine", ["run"], rerun=runs)
     durations = write_and_keep(st.stage_durations(stamps), f"{out_dir}/stage_durations", ["run"], runs)
@@ -73,7 +73,7 @@ def stage_breakdown_report(checkpoint_records: DataFrame, out_dir: str) -> DataF
 
 def convergence_report(checkpoint_records: DataFrame, out_dir: str) -> DataFrame:
     """Per-origin convergence (written, with origins lacking arrivals reported) and the network value."""
-    runs = checkpoint_records.select("run")
+    runs = materialize(checkpoint_records.select("run").distinct())
     stamps, _ = ingest_stamp_log(checkpoint_records)
     per_origin = write_and_keep(b.origin_convergence(b.beacon_events(stamps)), f"{out_dir}/origin_convergence", ["run"], runs)
     write_partitioned(

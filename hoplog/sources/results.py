@@ -69,11 +69,12 @@ def _publish(keys: DataFrame, path: str, snapshot: str) -> None:
     options[0] = hadoop.fs.Options.Rename.NONE
     for _ in range(ATTEMPTS):
         number = latest_version(spark, path)
-        others = _version(spark, path, number).alias("v").join(
-            keys.alias("k"), F.col("v.key").eqNullSafe(F.col("k.key")), "left_anti"
-        )
+        new = keys.withColumn("snapshot", F.lit(snapshot))
+        if number:
+            held = F.col("v.key").eqNullSafe(F.col("k.key"))
+            new = new.unionByName(_version(spark, path, number).alias("v").join(keys.alias("k"), held, "left_anti"))
         draft = f"{path}/versions/draft-{uuid.uuid4().hex}"
-        keys.withColumn("snapshot", F.lit(snapshot)).unionByName(others).write.parquet(draft)
+        new.write.parquet(draft)
         try:
             context.rename(hadoop.fs.Path(draft), hadoop.fs.Path(f"{path}/versions/{number + 1}"), options)
             return
@@ -114,7 +115,7 @@ def write_partitioned(
         writer = writer.options(**CSV_OPTIONS)
     writer.save(f"{path}/rows/snapshot={snapshot}")
     keys = (df if rerun is None else rerun).select(F.col(key).cast("string").alias("key")).distinct()
-    _publish(materialize(keys), path, snapshot)
+    _publish(keys, path, snapshot)
 
 
 def write_and_keep(df: DataFrame, path: str, partition_by: Sequence[str], rerun: DataFrame) -> DataFrame:

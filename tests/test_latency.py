@@ -1,7 +1,11 @@
+import random
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql.functions import percentile_approx
 
 from conftest import check_against_sql
+from hoplog.functions import stats
 from hoplog.functions.stats import box_stats, ecdf, exact_quantiles
 from hoplog.operators import latency
 from hoplog.operators.latency_sql import (
@@ -34,6 +38,29 @@ def test_quantiles_match_brute_force_on_skewed_group(spark):
             assert getattr(got[g], name) == pytest.approx(want)
 
 
+@pytest.mark.parametrize("whole, accuracy, most", [(5_000, 10_000, 10**10), (20, 200, 10**10), (20, 10**9, 10**10), (20, 200, 50)])
+def test_quantiles_by_selection_match_a_full_sort(spark, monkeypatch, whole, accuracy, most):
+    # brackets of some values, brackets too narrow to hold the quantile, and groups too large to select from
+    for name, number in (("WHOLE", whole), ("ACCURACY", accuracy), ("SELECTED_UP_TO", most)):
+        monkeypatch.setattr(stats, name, number)
+    if accuracy == 10**9:
+        monkeypatch.setattr(stats.F, "percentile_approx", lambda c, p, a: percentile_approx(c, [x * 0.9 for x in p], 1_000))
+    rng = random.Random(whole + accuracy)
+    data = [("hot", rng.gauss(0, 1)) for _ in range(9_000)] + [("ties", float(rng.randint(0, 3))) for _ in range(900)]
+    data += [(None, float("-inf"))] * 30 + [(None, float(i)) for i in range(40)] + [("one", 5.0), ("none", None)]
+    df = spark.createDataFrame(data, "g string, x double").repartition(6)
+    probs = {"least": 0.0, "q1": 0.25, "median": 0.5, "p95": 0.95, "most": 1.0}
+    got = {r.g: r for r in exact_quantiles(df, ["g"], "x", probs).collect()}
+    assert set(got) == {"hot", "ties", None, "one"}
+    for g, row in got.items():
+        values = sorted(x for k, x in data if k == g)
+        assert row.n == len(values)
+        for name, p in probs.items():
+            at = (len(values) - 1) * p
+            lo, hi = values[int(at // 1)], values[int(-(-at // 1))]
+            assert row[name] == (lo if lo == hi else pytest.approx(lo + (hi - lo) * (at % 1)))
+
+
 def test_ecdf_positions(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", 3.0), ("a", 4.0), ("a", 5.0), ("b", 2.0)], "g string, x double")
     ps = sorted((r.g, r.p) for r in ecdf(df, ["g"], "x").collect())
