@@ -113,6 +113,20 @@ def pooled_usage_summary(clean: DataFrame) -> DataFrame:
     return pooled_stats(pooled_samples(clean), keys, "value", {"p95": 0.95}).select(*keys, "n", "mean", "p95")
 
 
+def control_plane_usage(clean: DataFrame) -> DataFrame:
+    """What the devices of each control plane use: pooled samples of all its runs per metric and device type.
+
+    ``n_runs`` counts the runs that have a value.
+    """
+    keys = ["profile", "metric", "device_type"]
+    s = materialize(
+        pooled_samples(clean).where(F.col("value").isNotNull()).select(profile_of("run").alias("profile"), "run", *keys[1:], "value")
+    )
+    runs = s.groupBy(*keys).agg(F.countDistinct("run").alias("n_runs"))
+    stats = pooled_stats(s, keys, "value", {"median": 0.5, "p95": 0.95})
+    return runs.join(stats, keys).select(*keys, "n_runs", "n", "mean", "median", "p95")
+
+
 def approx_usage_p95(clean: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Exact n and mean, sketch-based P95 of pooled samples per run, metric and device type."""
     s = pooled_samples(clean).where(F.col("value").isNotNull())

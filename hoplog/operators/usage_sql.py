@@ -151,3 +151,12 @@ WITH per_pod AS (
 SELECT run, metric, device_type, window_start, count(*) AS n_pods, sum(m) AS total, max(m) AS max_pod
 FROM per_pod GROUP BY run, metric, device_type, window_start
 """
+
+CONTROL_PLANE_USAGE_SQL = f"""
+SELECT split_part(run, '-', 1) AS profile, metric, device_type, count(DISTINCT run) AS n_runs, count(*) AS n,
+       avg(value) AS mean, quantile_cont(value, 0.5) AS median, quantile_cont(value, 0.95) AS p95
+FROM (SELECT *, regexp_extract(pod, '^kathara-(cs|br|sd|rac)', 1) AS device_type FROM ({NORMALIZE_USAGE_SQL}))
+WHERE metric IN ('cpu', 'mem') AND value IS NOT NULL AND device_type IN ('cs', 'br', 'rac')
+  AND NOT (device_type = 'rac' AND split_part(run, '-', 1) = 'scion')
+GROUP BY ALL
+"""

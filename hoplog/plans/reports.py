@@ -178,3 +178,14 @@ def topology_files(spark: SparkSession, pattern: str, out_dir: str) -> DataFrame
     table, unreadable = read_topology_files(spark, pattern)
     unreadable.write.mode("overwrite").parquet(f"{out_dir}/unreadable")
     return table
+
+
+def control_plane_usage(spark: SparkSession, root: str, out_dir: str) -> DataFrame:
+    """Compare the CPU and memory that the devices of each control plane use, over the exports of all runs.
+
+    Samples that are no numbers are written as a report with the reason.
+    """
+    samples = materialize(raw.read_usage_samples(spark, root).where(F.col("metric").isin("cpu", "mem")))
+    clean, rejects = u.normalize_usage(samples)
+    write_partitioned(rejects, f"{out_dir}/rejects", ["run"], rerun=raw.run_folders(spark, root))
+    return u.control_plane_usage(clean)

@@ -50,6 +50,15 @@ def test_usage_columns_differ_between_files(spark, out_dir):
     assert got == [("cpu", "pod-A", "0.1"), ("cpu", "pod-a", " 0.2 "), ("mem", "other", "1 MiB"), ("mem", "other", "1 MiB")]
 
 
+def test_usage_exports_under_either_name(spark, out_dir):
+    for name in ("cpu-usage-lab-1", "memory-usage-lab-1", "cpu-usage", "net_rx", "cpu-usages"):
+        _write(out_dir, f"r/usage/{name}.csv", "Time,pod", f"2026-01-02T03:04:05Z,{name}")
+    got = {r.raw: r.metric for r in files.read_usage_samples(spark, out_dir).collect()}
+    assert got == {
+        "cpu-usage-lab-1": "cpu", "memory-usage-lab-1": "mem", "cpu-usage": "cpu", "net_rx": "net_rx", "cpu-usages": "cpu-usages",
+    }
+
+
 def test_reach_file_records(spark, out_dir):
     _write(out_dir, "r/reach/sd1_ff00_0_110.txt", "", " 2026-01-02T03:00:00 ", "p_q_2026-01-02T03:00:09",
            "p_q_2026-01-02T03:00:02", "z_never", "2026-01-02T03:01:00")
