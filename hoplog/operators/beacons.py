@@ -4,21 +4,22 @@ Beacon hops chain by ``next_id`` = a later row's ``id``.  Following them is a
 graph traversal; it runs as a frontier loop in which every round is one
 distributed join of the current frontier against the hop table, for all runs,
 origins and roots at once.  The hop table is hash-partitioned on its join key
-and checkpointed once, so each round only moves the (small) frontier; visited
-sets are kept as checkpointed pieces so no round recomputes earlier ones.  The
-driver only decides whether another round is needed.
+and checkpointed once.  What a round visits for the first time is checkpointed
+under the same partitioning, so the next round joins it with the hops and with
+everything visited before where it lies, and only newly found rows are
+shuffled.  The driver only decides whether another round is needed.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hoplog.functions.names import cs_device_of_isd_as, profile_of
 from hoplog.functions.stats import ecdf, exact_quantiles, pooled_stats
-from hoplog.session import materialize, materialize_partitioned
+from hoplog.session import fixed_partitions, materialize, materialize_partitioned
 
 BEACON_ACTIONS = ("Originated", "Received", "Propagated")
 EVENT_COLUMNS = ["run", "device", "action", "id", "next_id", "seg_id", "start_time", "end_time"]
@@ -34,12 +35,15 @@ def _union(pieces: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), pieces)
 
 
-def _same(left: str, right: str, cols) -> Column:
-    return reduce(lambda c, k: c & F.col(f"{left}.{k}").eqNullSafe(F.col(f"{right}.{k}")), cols, F.lit(True))
+def unvisited(found: DataFrame, visited: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Distinct rows of ``found`` that no piece of ``visited`` holds, partitioned by run and id like the pieces.
 
-
-def _anti(df: DataFrame, seen: DataFrame, cols) -> DataFrame:
-    return df.alias("_l").join(seen.alias("_r"), _same("_l", "_r", cols), "left_anti")
+    Only ``found`` is shuffled.  Call it with :func:`fixed_partitions`.  An anti
+    join would be moved before that shuffle, away from the partitions it needs.
+    """
+    rows = found.select(*keys).repartition("run", "id").distinct()
+    seen = _union(visited).select(*keys, F.lit(True).alias("_seen"))
+    return rows.join(seen, keys, "left").where(F.col("_seen").isNull()).select(*keys)
 
 
 def beacon_events(stamps: DataFrame) -> DataFrame:
@@ -102,6 +106,33 @@ def direct_arrivals(events: DataFrame, exclusive: DataFrame | None = None) -> Da
 
 
 LABEL_COLUMNS = ["run", "origin", "device", "action", "id", "next_id", "end_time"]
+#: Origins of a run whose marks share one number.
+WORD_BITS = 64
+
+
+def reached_ids(steps: DataFrame, marks: DataFrame) -> DataFrame:
+    """Carry marks of origins along beacon hops: ``(run, id, word, bits, round)``.
+
+    ``steps`` holds hops ``(run, id, next_id)``, stored by run and id; ``marks``
+    the ids that origins reach first, as bits: ``(run, id, word, bits)``.  Marks
+    that meet at an id are merged by bitwise OR, and a round passes on only the
+    bits that are new at an id, each of them once.
+    """
+    keys = ["run", "id", "word"]
+    pieces: list[DataFrame] = []
+    with fixed_partitions(steps.sparkSession):
+        for number in range(1, MAX_ROUNDS + 1):
+            new = marks.repartition("run", "id").groupBy(*keys).agg(F.bit_or("bits").alias("bits"))
+            if pieces:
+                seen = _union(pieces).groupBy(*keys).agg(F.bit_or("bits").alias("seen"))
+                unseen = F.col("bits").bitwiseAND(F.bitwise_not(F.coalesce("seen", F.lit(0))))
+                new = new.join(seen, keys, "left").select(*keys, unseen.alias("bits")).where(F.col("bits") != 0)
+            new = materialize(new)
+            pieces.append(new.withColumn("round", F.lit(number)))
+            if new.isEmpty():
+                return _union(pieces)
+            marks = steps.join(new, ["run", "id"]).select("run", F.col("next_id").alias("id"), "word", "bits")
+    raise TraversalTooDeep(f"labels still growing after {MAX_ROUNDS} rounds")
 
 
 def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | None = None,
@@ -111,9 +142,12 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
     Seeds are each origin's Originated rows on shared segments.  A round adds
     every not-Originated row whose ``id`` equals the ``next_id`` of a row
     labelled in the previous round whose action is not Received.  Without
-    ``early_stop`` rounds run to the fixpoint.  With it, an origin stops at the
+    ``early_stop`` an origin's rounds all count.  With it, they count up to the
     first round in which every device of its direct arrivals holds a labelled
     row, and an origin without direct arrivals keeps only its seeds.
+
+    All rows of one id get the same origins, so the rounds follow ids only; the
+    rows are looked up once at the end.
     """
     shared = shared_segments(events) if shared is None else shared
     on_shared = events.join(shared.select("run", "seg_id"), ["run", "seg_id"], "left_semi")
@@ -123,46 +157,40 @@ def label_rounds(events: DataFrame, *, early_stop: bool, shared: DataFrame | Non
         .distinct(),
         "run", "id",
     )
+    steps = hops.where((F.col("action") != "Received") & F.col("next_id").isNotNull()).select("run", "id", "next_id")
     seeds = materialize(
         on_shared.where(F.col("action") == "Originated")
         .select("run", F.col("device").alias("origin"), "device", "action", "id", "next_id", "end_time")
         .distinct()
     )
-    pieces = [seeds]
-    frontier = seeds
-    active = None
+    traced = seeds
     if early_stop:
         arrivals = direct_arrivals(events) if arrivals is None else arrivals
-        # target devices of each origin that hold no labelled row yet; shrinks by each round's new rows
-        missing = materialize(
-            arrivals.select("run", "origin", "device").distinct()
-            .join(seeds.select("run", "origin", "device").distinct(), ["run", "origin", "device"], "left_anti")
-        )
-        active = materialize(missing.select("run", "origin").distinct())
-    for _ in range(MAX_ROUNDS):
-        if active is not None:
-            frontier = frontier.join(active, ["run", "origin"], "left_semi")
-        keys = (
-            frontier.where(F.col("action") != "Received")
-            .where(F.col("next_id").isNotNull())
-            .select("run", "origin", F.col("next_id").alias("id"))
-            .distinct()
+        targets = materialize(arrivals.select("run", "origin", "device").distinct())
+        traced = seeds.join(targets, ["run", "origin"], "left_semi")
+    place = F.row_number().over(Window.partitionBy("run").orderBy("origin")) - 1
+    numbers = materialize(
+        traced.select("run", "origin").distinct().withColumn("_place", place).select(
+            "run", "origin", F.floor(F.col("_place") / WORD_BITS).alias("word"), (F.col("_place") % WORD_BITS).alias("bit")
         )
-        found = hops.join(keys, ["run", "id"]).select(*LABEL_COLUMNS).distinct()
-        new = materialize(_anti(found, _union(pieces), LABEL_COLUMNS))
-        if new.isEmpty():
-            break
-        pieces.append(new)
-        frontier = new
-        if active is not None:
-            reached = new.select("run", "origin", "device").distinct()
-            missing = materialize(missing.join(reached, ["run", "origin", "device"], "left_anti"))
-            active = materialize(missing.select("run", "origin").distinct())
-            if active.isEmpty():
-                break
-    else:
-        raise TraversalTooDeep(f"labels still growing after {MAX_ROUNDS} rounds")
-    return _union(pieces)
+    )
+    same_origin = (F.col("s.run") == F.col("n.run")) & F.col("s.origin").eqNullSafe(F.col("n.origin"))
+    marks = traced.alias("s").join(numbers.alias("n"), same_origin).where(F.col("next_id").isNotNull()).select(
+        "s.run", F.col("next_id").alias("id"), "word", F.expr("shiftleft(1L, bit)").alias("bits")
+    )
+    of_origin = reached_ids(steps, marks).select(
+        "run", "id", "round", "word",
+        F.explode(F.expr(f"filter(sequence(0, {WORD_BITS - 1}), b -> getbit(bits, b) = 1)")).alias("bit"),
+    ).join(numbers, ["run", "word", "bit"])
+    labelled = hops.join(of_origin, ["run", "id"]).select(*LABEL_COLUMNS, "round")
+    if early_stop:
+        labelled = materialize(labelled)
+        first = labelled.groupBy("run", "origin", "device").agg(F.min("round").alias("round"))
+        # a device that is never reached keeps its origin going to the end
+        last = F.max(F.coalesce("round", F.lit(MAX_ROUNDS))).alias("last")
+        stops = targets.join(first, ["run", "origin", "device"], "left").groupBy("run", "origin").agg(last)
+        labelled = labelled.join(stops, ["run", "origin"]).where(F.col("round") <= F.col("last"))
+    return seeds.select(*LABEL_COLUMNS).unionByName(labelled.select(*LABEL_COLUMNS))
 
 
 def attribute_origin(events: DataFrame) -> DataFrame:
@@ -290,31 +318,27 @@ def lineage_edges(raw: DataFrame, seeds: DataFrame, group: str) -> DataFrame:
         .distinct(),
         "run", "id",
     )
-    frontier = materialize(
-        seeds.select("run", group, "id", F.col("device").alias("at")).distinct().withColumn("depth", F.lit(0))
-    )
-    visited = [frontier.select("run", group, "id", "at")]
+    pair = ["run", group, "id", "at"]
+    frontier = materialize_partitioned(seeds.select("run", group, "id", F.col("device").alias("at")).distinct(), "run", "id")
+    visited = [frontier]
     edges = []
-    for _ in range(MAX_ROUNDS):
-        step = hops.join(frontier, ["run", "id"]).where(F.col("device") != F.col("at"))
-        step = materialize(
-            step.select(
-                "run", group, F.col("at").alias("parent_device"), "device", "next_id",
-                (F.col("depth") + 1).alias("depth"),
+    with fixed_partitions(raw.sparkSession):
+        for depth in range(1, MAX_ROUNDS + 1):
+            step = materialize(
+                hops.join(frontier, ["run", "id"]).where(F.col("device") != F.col("at")).select(
+                    "run", group, F.col("at").alias("parent_device"), "device", "next_id", F.lit(depth).alias("depth")
+                )
             )
-        )
-        if step.isEmpty():
-            break
-        edges.append(step.select("run", group, "parent_device", "device", "depth"))
-        pairs = step.select("run", group, F.col("next_id").alias("id"), F.col("device").alias("at"), "depth")
-        pairs = pairs.groupBy("run", group, "id", "at").agg(F.min("depth").alias("depth"))
-        fresh = materialize(_anti(pairs, _union(visited), ["run", group, "id", "at"]))
-        if fresh.isEmpty():
-            break
-        visited.append(fresh.select("run", group, "id", "at"))
-        frontier = fresh
-    else:
-        raise TraversalTooDeep(f"lineage still growing after {MAX_ROUNDS} rounds")
+            if step.isEmpty():
+                break
+            edges.append(step.select("run", group, "parent_device", "device", "depth"))
+            pairs = step.select("run", group, F.col("next_id").alias("id"), F.col("device").alias("at"))
+            frontier = materialize(unvisited(pairs, visited, pair))
+            if frontier.isEmpty():
+                break
+            visited.append(frontier)
+        else:
+            raise TraversalTooDeep(f"lineage still growing after {MAX_ROUNDS} rounds")
     if not edges:
         schema = f"run string, {group} string, parent_device string, device string, depth int"
         return raw.sparkSession.createDataFrame([], schema)

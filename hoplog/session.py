@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -70,22 +71,40 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def materialize_partitioned(df: DataFrame, *keys: str) -> DataFrame:
-    """Store ``df`` partitioned by ``keys`` such that later joins on them do not shuffle it again.
+#: Settings under which frames stored by some of the keys of a join stay where they are.  A frame stored with
+#: inferred constraints may name columns in them that it lacks, and a union with it then fails.
+FIXED_PARTITIONS = {
+    "spark.sql.constraintPropagation.enabled": "false",
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+}
+
+
+@contextmanager
+def fixed_partitions(spark: SparkSession):
+    """Keep the partitions of stored frames as they are asked for, and join such frames in place.
 
     Adaptive execution may merge partitions while it stores a frame, and the
-    stored frame then has no known partitioning, so it is off meanwhile.
+    stored frame then has no known partitioning.  It also hides that a union of
+    frames partitioned alike is partitioned like them.
     """
-    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
-    before = conf.get(name, None)
-    conf.set(name, "false")
+    before = {name: spark.conf.get(name, None) for name in FIXED_PARTITIONS}
+    for name, value in FIXED_PARTITIONS.items():
+        spark.conf.set(name, value)
     try:
-        return materialize(df.repartition(*keys))
+        yield
     finally:
-        if before is None:
-            conf.unset(name)
-        else:
-            conf.set(name, before)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def materialize_partitioned(df: DataFrame, *keys: str) -> DataFrame:
+    """Store ``df`` partitioned by ``keys`` such that later joins on them do not shuffle it again."""
+    with fixed_partitions(df.sparkSession):
+        return materialize(df.repartition(*keys))
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:

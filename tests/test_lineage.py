@@ -310,3 +310,21 @@ def test_convergence_worked_example(spark):
     # traced to the fixpoint, D's beacon also reaches B at 7 s: delays A 2, 3, 5 and D 1, 7
     curve = sorted((r.seconds, r.p) for r in beacons.convergence_curve(events).collect())
     assert curve == [(1.0, 0.0), (2.0, 0.2), (3.0, 0.4), (5.0, 0.6), (7.0, 1.0)]
+
+
+def test_more_origins_than_one_number_has_bits(spark):
+    """Seventy devices originate one segment; its hops lead back to where they began."""
+    start = "TIMESTAMP '2024-01-01 00:00:00' AS start_time, TIMESTAMP '2024-01-01 00:00:01' AS end_time"
+    events = spark.range(70).selectExpr(
+        "'r' AS run", "concat('d', id) AS device", "'Originated' AS action", "'x s' AS id", "'m s' AS next_id", "'s' AS seg_id",
+        *start.split(", "),
+    )
+    for here, there in (("m s", "n s"), ("n s", "m s")):
+        events = events.unionByName(spark.range(1).selectExpr(
+            "'r' AS run", "'e' AS device", "'Propagated' AS action", f"'{here}' AS id", f"'{there}' AS next_id", "'s' AS seg_id",
+            *start.split(", "),
+        ))
+    rows = beacons.attribute_origin(events).collect()
+    assert len(rows) == 210 and {(r.origin, r.id) for r in rows if r.device == "e"} == {
+        (f"d{i}", hop) for i in range(70) for hop in ("m s", "n s")
+    }

@@ -61,3 +61,24 @@ def test_joins_do_not_shuffle_a_partitioned_table_again(spark):
         assert joined.count() == 50
     finally:
         spark.conf.set(threshold, before[1])
+
+
+def test_a_late_round_shuffles_only_what_it_found(spark):
+    from hoplog.operators.beacons import unvisited
+    from hoplog.session import fixed_partitions, materialize, materialize_partitioned
+
+    keys = ["run", "root_id", "id", "at"]
+    rows = spark.range(40).selectExpr("id % 3 AS run", "id % 5 AS root_id", "id", "id % 2 AS at")
+    visited = [materialize_partitioned(rows.where(f"id % 10 = {i}"), "run", "id") for i in range(8)]
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        with fixed_partitions(spark):
+            found = unvisited(rows.unionByName(rows), visited, keys)
+            plan = found._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("Exchange") == 1, plan
+            visited.append(materialize(found))
+            assert visited[-1].count() == 8 and unvisited(rows, visited, keys).isEmpty()
+    finally:
+        spark.conf.set(threshold, before)
