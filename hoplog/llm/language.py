@@ -177,7 +177,8 @@ def learn_languages(labelled: DataFrame) -> Models:
     The sample takes the documents with the smallest hashes of their texts, so
     it does not depend on order or partitions.  Long documents take part with a
     stretch of their text.  Only the sample reaches the driver: at most
-    ``SAMPLE_DOCS`` texts of ``SAMPLE_CHARS`` characters a language.
+    ``SAMPLE_DOCS`` texts of ``SAMPLE_CHARS`` characters a language.  Without any
+    labelled text no language is known.
     """
     usable = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
@@ -189,9 +190,7 @@ def learn_languages(labelled: DataFrame) -> Models:
     rows = drawn.withColumn("__place", place).where(F.col("__place") <= SAMPLE_DOCS).orderBy("lang", "__place")
     for row in rows.select("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
-    if not samples:
-        raise ValueError("no labelled text to learn languages from")
-    return fit_models(samples)
+    return fit_models(samples) if samples else Models([], [], [], 1.0, np.zeros(0))
 
 
 def predict_language(docs: DataFrame, models: Models) -> DataFrame:
@@ -200,8 +199,14 @@ def predict_language(docs: DataFrame, models: Models) -> DataFrame:
     The language with the lowest cross-entropy per character wins; ties go to
     the first by name.  ``score`` is its share of the likelihood, ``rejected``
     marks texts that fit it far worse than its own texts do.  A text that is
-    NULL or has no letter is ``und`` with score 0.
+    NULL or has no letter is ``und`` with score 0, and so is every text when
+    ``models`` knows no language.
     """
+    if not models.languages:
+        return docs.select(
+            "doc_id", F.lit(UNKNOWN).alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(True).alias("rejected"),
+            F.lit(0.0).alias("entropy"),
+        )
     key = docs.schema["doc_id"].dataType.simpleString()
     names = ["doc_id", "lang_pred", "score", "rejected", "entropy"]
 

@@ -36,8 +36,12 @@ def test_odd_rows(spark, odd_dir):
     got = predict_language(docs, models).collect()
     assert [r.lang_pred == "und" for r in got] == [True] * 3 + [False] * 3
     assert predict_language(docs.limit(0), models).count() == 0
-    with pytest.raises(ValueError):
-        learn_languages(spark.createDataFrame([(None, None)], "text string, lang string"))
+
+
+def test_without_labels_no_language_is_known(spark):
+    docs = spark.createDataFrame([(1, "the house", None), (2, None, "en")], "doc_id long, text string, lang string")
+    assert {tuple(r)[2:4] for r in language_report(docs).collect()} == {("und", 0.0)}
+    assert language_report(docs.limit(0)).count() == 0
 
 
 def test_languages_with_long_documents_only_are_learned(spark):
