@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from bisect import bisect
+from collections.abc import Iterator, Mapping, Sequence
 from functools import cache
 
 import numpy as np
@@ -18,31 +19,48 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Wordings that a text must cover to a good part.
+#: Variants of the Creative Commons attribution license.
+CC_VARIANTS = {"sa": "sharealike", "nc": "noncommercial", "nd": "noderivatives"}
+#: Wordings that a text must cover to a good part, by license.  ``*`` before a word tells the license from its
+#: relatives; such words must match.
 TEMPLATES = {
-    "gpl-3": "licensed under the gnu general public license version 3",
-    "lgpl-3": "licensed under the gnu lesser general public license version 3",
-    "agpl-3": "licensed under the gnu affero general public license version 3",
-    "mpl-2": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by": "this work is licensed under a creative commons attribution 4 0 international license",
-    "cc-by-sa": "this work is licensed under a creative commons attribution sharealike 4 0 international license",
-    "mit": (
+    **{
+        f"{label}-{version[0]}": (
+            f"licensed under the gnu {name} public license version *{version}",
+            f"gnu {name} public license *v{version[0]}",
+            f"under the terms of the gnu {name} public license version *{version} as published by the free software foundation",
+            f"under the terms of the gnu {name} public license as published by the free software foundation either version "
+            f"*{version} of the license or at your option any later version",
+        )
+        for label, name, versions in (
+            ("gpl", "general", "23"), ("lgpl", "*lesser general", ("2 1", "3")), ("agpl", "*affero general", "3"),
+        )
+        for version in versions
+    },
+    **{
+        "-".join(["cc-by", *codes]): (
+            " ".join(["licensed under a creative commons *attribution", *[f"*{CC_VARIANTS[c]}" for c in codes]]),
+        )
+        for codes in ((), ("sa",), ("nc",), ("nd",), ("nc", "sa"), ("nc", "nd"))
+    },
+    "mpl-2": ("this source code form is subject to the terms of the mozilla public license v *2 0",),
+    "mit": ((
         "permission is hereby granted free of charge to any person obtaining a copy of this software and associated "
         "documentation files the software to deal in the software without restriction including without limitation "
         "the rights to use copy modify merge publish distribute sublicense and or sell copies of the software"
-    ),
-    "bsd": (
+    ),),
+    "bsd": ((
         "redistribution and use in source and binary forms with or without modification are permitted provided that "
         "the following conditions are met redistributions of source code must retain the above copyright notice this "
         "list of conditions and the following disclaimer"
-    ),
-    "isc": (
+    ),),
+    "isc": ((
         "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby "
         "granted provided that the above copyright notice and this permission notice appear in all copies"
-    ),
-    "apache-2": (
+    ),),
+    "apache-2": ((
         "you may not use this file except in compliance with the license you may obtain a copy of the license at"
-    ),
+    ),),
 }
 #: Matches of fewer words than this are too common to count towards a template.
 LONG_MATCH = 3
@@ -59,9 +77,11 @@ class Automaton:
     ends; ``phrases[state]`` lists the phrases that end the state's runs.
     """
 
-    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, str]):
+    def __init__(self, phrases: Mapping[str, str], templates: Mapping[str, Sequence[str]]):
         self.phrases_by_id = [(tuple(p.split()), label) for p, label in phrases.items()]
-        self.templates = [(tuple(t.split()), label) for label, t in templates.items()]
+        notices = [(t.split(), label) for label, wordings in templates.items() for t in wordings]
+        self.templates = [(tuple(w.lstrip("*") for w in words), label) for words, label in notices]
+        self.telling = [[i for i, w in enumerate(words) if w[0] == "*"] for words, _ in notices]
         wordings = [w for w, _ in (*self.phrases_by_id, *self.templates)]
         self.ids = {w: i + 1 for i, w in enumerate(dict.fromkeys(w for words in wordings for w in words))}
         self.next: list[dict[int, int]] = [{}]
@@ -144,16 +164,21 @@ class Automaton:
 
 
 def chain(automaton: Automaton, matches: list[tuple[int, int, int]]) -> list[tuple[str, int, int, float]]:
-    """Join matches that follow each other in text and template: label, first word, word after the last, coverage."""
+    """Join matches that follow each other in text and template: label, first word, word after the last, coverage.
+
+    Relatives share most of their wording, so of spans that overlap the one with most matched words stays.
+    """
     base = len(automaton.phrases_by_id)
     open_spans: dict[int, list] = {}
     spans = []
 
     def close(number: int) -> None:
-        start, end, _, covered = open_spans.pop(number)
+        start, end, _, parts = open_spans.pop(number)
         words, label = automaton.templates[number - base]
-        if covered >= COVERED * len(words):
-            spans.append((label, start, end, covered / len(words)))
+        covered = sum(b - a for a, b in parts)
+        told = all(any(a <= i < b for a, b in parts) for i in automaton.telling[number - base])
+        if told and covered >= COVERED * len(words):
+            spans.append((-covered, -covered / len(words), start, end, label))
 
     for end, size, state in matches:
         best: dict[int, tuple[int, int]] = {}
@@ -169,13 +194,18 @@ def chain(automaton: Automaton, matches: list[tuple[int, int, int]]) -> list[tup
                 close(number)
                 span = None
             if span:
-                span[3] += min(size, place - span[2], end - span[1])
+                span[3].append((place - min(size, place - span[2], end - span[1]), place))
                 span[1], span[2] = end, place
             else:
-                open_spans[number] = [end - size, end, place, size]
+                open_spans[number] = [end - size, end, place, [(place - size, place)]]
     for number in list(open_spans):
         close(number)
-    return sorted(spans, key=lambda s: s[1:])
+    kept: list[tuple[int, int, str, float]] = []
+    for _, share, start, end, label in sorted(spans):
+        at = bisect(kept, (start,))
+        if (at == 0 or kept[at - 1][1] <= start) and (at == len(kept) or kept[at][0] >= end):
+            kept.insert(at, (start, end, label, -share))
+    return [(label, start, end, share) for start, end, label, share in kept]
 
 
 @cache
@@ -248,8 +278,8 @@ def scan_licenses(docs: DataFrame) -> DataFrame:
     neither letters nor digits.  ``n_base``, ``first_word``, ``last_word`` and
     ``base_labels`` tell where the words of :data:`PHRASES` stand in a row, all
     places counted, words numbered from 0.  ``spans`` are stretches that cover a
-    wording of :data:`TEMPLATES` to at least ``COVERED``; ``labels`` names both
-    kinds; ``score`` is 1 with a phrase, else the best coverage, else 0.
+    wording of :data:`TEMPLATES` to at least ``COVERED``, without overlaps;
+    ``labels`` names both kinds; ``score`` is 1 with a phrase, else the best coverage, else 0.
 
     A NULL text is empty: no words, no labels, NULL places.  Each text is
     scanned in its own task with no shuffle.
