@@ -11,21 +11,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.llm.columns import text_or_empty
-from hoplog.llm.tokens import NOT_ALPHANUMERIC, Piece, mix, pieces, window_hashes
+from hoplog.llm.tokens import LOWER, NOT_ALPHANUMERIC, Piece, Words, mix, pieces, window_hashes
 
-#: A passage leaks an item when at most this share of the item's words is inserted, deleted or replaced.
+#: A passage leaks an item when at most this share of the item's words is inserted, deleted or replaced ...
 MAX_EDITS = 0.2
+#: ... or somewhat more words, if they differ by typing errors: at most this share of the item's characters.
+MAX_TOUCHED, MAX_TYPOS = 0.25, 0.1
 #: Independent random walks, and hash tables over the positions of each.
 WALKS, TABLES = 12, 6
 #: Positions of a walk that one table looks at.
 SAMPLED = 2
 #: Characters of benchmark items that are held in memory at once; a larger benchmark takes several passes.
 BLOCK_CHARS = 20_000_000
+#: Numbers held at once while windows are walked through.
+WALKED_CELLS = 4_000_000
+
+
+def leak_words(piece: Piece) -> Words:
+    return piece.words(NOT_ALPHANUMERIC, split_unspaced=True)
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """Characters of UTF-8 bytes in lower case, with one blank for each run of separators."""
+    text = " ".join(LOWER[data].tobytes().decode("utf-8", "replace").translate(_BLANKED).split())
+    return np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
+
+
+_BLANKED = {b: " " for b in np.flatnonzero(NOT_ALPHANUMERIC).tolist()}
 
 
 class LeakIndex:
     """Finds the items of a bounded block of a benchmark in texts.
 
+    Words are runs of letters and digits; in scripts without blanks each
+    character counts as a word, so that items are found inside running text.
+
     **Seeds.** k edits leave at least one of k + 1 equal parts of an item
     untouched, so a passage within k edits holds such a part word for word.
     Only windows that the occurrence of a part points to are looked at; this
@@ -44,15 +64,18 @@ class LeakIndex:
     def __init__(self, texts: list[str]):
         self.items: list[np.ndarray] = []
         self.numbers: list[int] = []
+        self.characters: list[np.ndarray] = []
         seeds: dict[int, list[tuple[int, int, int]]] = {}
         for number, text in enumerate(texts):
-            words = next(pieces(pa.array([text]))).words(NOT_ALPHANUMERIC).hashes(lower=True)
+            piece = next(pieces(pa.array([text])))
+            words = leak_words(piece).hashes(lower=True)
             n = len(words)
             if not n:
                 continue
             self.items.append(words)
             self.numbers.append(number)
-            edits = int(n * MAX_EDITS)
+            self.characters.append(piece.data)
+            edits = int(n * MAX_TOUCHED)
             size = n // (edits + 1)
             for part in range(edits + 1):
                 at = part * size
@@ -80,8 +103,19 @@ class LeakIndex:
     def _keys(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
         """Keys of the windows in all tables: windows x (walks * tables).
 
-        A window of ``sizes`` words that reaches past the end of its text is filled up with empty words.
+        Windows of similar size are walked through together, as many as fit into ``WALKED_CELLS``.
         """
+        keys = np.empty((len(starts), WALKS * TABLES), np.uint64)
+        order = np.argsort(-sizes, kind="stable")
+        at = 0
+        while at < len(order):
+            some = order[at : at + max(1, WALKED_CELLS // (3 * WALKS * int(sizes[order[at]])))]
+            keys[some] = self._walk(words, starts[some], sizes[some], ends[some])
+            at += len(some)
+        return keys
+
+    def _walk(self, words: np.ndarray, starts: np.ndarray, sizes: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Keys of a few windows.  A window that reaches past the end of its text is filled up with empty words."""
         padded = np.append(words, np.uint64(0))
         steps = 3 * int(sizes.max())
         at = np.zeros((len(starts), WALKS), np.int64)
@@ -102,11 +136,23 @@ class LeakIndex:
                 keys[:, walk, table] = mix(key)
         return keys.reshape(len(starts), -1)
 
+    def _edits(self, item: int, words: Words, hashes: np.ndarray, begin: int, stop: int) -> int | None:
+        """Word edits between an item and the words ``begin`` to ``stop``; None if that is too far for a leak."""
+        target = self.items[item]
+        edits = passage_edits(target, hashes[begin:stop])
+        if edits <= int(len(target) * MAX_EDITS):
+            return edits
+        if edits > int(len(target) * MAX_TOUCHED):
+            return None
+        characters = code_points(self.characters[item])
+        passage = code_points(words.piece.data[words.starts[begin] : words.ends[stop - 1]])
+        return edits if passage_edits(characters, passage) <= int(len(characters) * MAX_TYPOS) else None
+
     def find(self, piece: Piece) -> Iterator[tuple[int, int, int, int]]:
         """Leaks in the texts of a piece: row, item, first word, edits; the best place of each item in a row."""
         if not self.items:
             return
-        words = piece.words(NOT_ALPHANUMERIC)
+        words = leak_words(piece)
         hashes = words.hashes(lower=True)
         windows = []
         for size, (seeds, targets, likely) in self.seeds.items():
@@ -136,11 +182,11 @@ class LeakIndex:
             for window, item in pairs:
                 row, start, _ = map(int, some[window])
                 target = self.items[item]
-                allowed = int(len(target) * MAX_EDITS)
+                allowed = int(len(target) * MAX_TOUCHED)
                 begin = max(int(words.bounds[row]), start - allowed)
                 stop = min(int(words.bounds[row + 1]), start + len(target) + allowed)
-                edits = passage_edits(target, hashes[begin:stop])
-                if edits <= allowed:
+                edits = self._edits(item, words, hashes, begin, stop)
+                if edits is not None:
                     key = row, self.numbers[item]
                     best[key] = min(best.get(key, (edits, start)), (edits, start))
         for (row, item), (edits, start) in sorted(best.items()):
@@ -148,7 +194,7 @@ class LeakIndex:
 
 
 def passage_edits(item: np.ndarray, text: np.ndarray) -> int:
-    """The fewest word edits that turn ``item`` into any passage of ``text``."""
+    """The fewest edits that turn ``item`` into any passage of ``text``, both given as numbers."""
     row = np.zeros(len(text) + 1, np.int64)
     steps = np.arange(len(text) + 1)
     for i, word in enumerate(item):
@@ -171,8 +217,10 @@ def _blocks(benchmark: DataFrame) -> Iterator[list]:
 def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Benchmark items that occur in documents: doc_id, item_id, first_word, n_words, edits.
 
-    Words are lower-cased and cut at ASCII punctuation.  A passage counts when
-    at most a fifth of the item's words would have to be edited.  A document has
+    Words are lower-cased and cut at ASCII punctuation; in scripts without
+    blanks each character is a word.  A passage counts when at most a fifth of
+    the item's words would have to be edited, or a quarter of them and no more
+    than a tenth of the item's characters, as typing errors do.  A document has
     one row for each item it leaks, with its best place; ``first_word`` is near
     its begin, counted from 0.  Repeated documents are all reported.  NULL and
     empty texts and items without words match nothing.

@@ -80,6 +80,29 @@ def window_hashes(values: np.ndarray, size: int, which: int = 0) -> np.ndarray:
     return mix((sums[size:] - sums[:n]) * _powers(which).get(len(sums))[1][:n])
 
 
+#: First and last characters of the scripts that put no blanks between words: Thai and Lao, Myanmar, Khmer, kana with
+#: the marks before them, Chinese characters, full-width forms, and rarer Chinese characters.
+UNSPACED = (
+    ("\u0e00", "\u0eff"), ("\u1000", "\u109f"), ("\u1780", "\u17ff"), ("\u3000", "\u30ff"), ("\u3400", "\u9fff"),
+    ("\uff00", "\uff9f"), ("\U00020000", "\U0003ffff"),
+)
+
+
+def _unspaced_edges(data: np.ndarray) -> np.ndarray:
+    """Where characters of unspaced scripts begin and end in UTF-8 bytes."""
+    at = np.flatnonzero(data >= 0xE0)
+    size = np.where(data[at] >= 0xF0, 4, 3)
+    code = np.zeros(len(at), np.int64)
+    for i in range(4):
+        byte = data[np.minimum(at + i, len(data) - 1)].astype(np.int64)
+        code = np.where(i < size, code << 8 | byte, code)
+    found = np.zeros(len(at), bool)
+    for first, last in UNSPACED:
+        low, high = (int.from_bytes(c.encode(), "big") for c in (first, last))
+        found |= (code >= low) & (code <= high)
+    return np.concatenate([at[found], at[found] + size[found]])
+
+
 @dataclass
 class Piece:
     """Some rows of a batch: ``data`` holds their texts, ``bounds`` where each begins and the last ends."""
@@ -94,10 +117,13 @@ class Piece:
     def byte_values(self, salt: int = 0) -> np.ndarray:
         return _byte_values(salt)[self.data]
 
-    def words(self, separators: np.ndarray = BLANK) -> Words:
+    def words(self, separators: np.ndarray = BLANK, split_unspaced: bool = False) -> Words:
+        """Runs of bytes between separators; on demand each character of a script without blanks is a word."""
         inside = ~separators[self.data]
         edge = np.zeros(len(self.data) + 1, bool)
         edge[self.bounds] = True
+        if split_unspaced:
+            edge[_unspaced_edges(self.data)] = True
         starts = inside.copy()
         starts[1:] &= ~inside[:-1] | edge[1:-1]
         ends = inside.copy()
