@@ -1,6 +1,6 @@
 """Near-duplicate classes: consistent weighted sampling over TF-IDF shingles, banded and verified.
 
-Texts are compared as weighted sets of five-word shingles.  Improved consistent
+Texts are compared as weighted sets of two-word shingles.  Improved consistent
 weighted sampling draws shingles so that two texts draw the same one with a
 chance equal to their weighted Jaccard similarity.  Texts whose draws agree in a
 whole band are candidates, and the similarity of a candidate is computed
@@ -14,17 +14,20 @@ from functools import cache, reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hoplog.llm.columns import stored, text_or_empty
 from hoplog.llm.tokens import Piece, mix, pieces, window_hashes
 
-SHINGLE = 5
-SIMILAR = 0.8
-#: Two texts of similarity 0.8 agree in one of eight bands of three draws with a chance of 99.7 percent.
-BANDS, DRAWS = 8, 3
+#: One changed word alters as many shingles as they are long.  Of pairs of words, a copy with every twelfth word
+#: changed still shares seven tenths; texts that only treat the same subject share next to none.
+SHINGLE = 2
+SIMILAR = 0.7
+#: Texts of fewer words are one shingle.
+SHORT = 5
+#: Two texts of similarity 0.7 agree in one of ten bands of three draws with a chance of 98.5 percent.
+BANDS, DRAWS = 10, 3
 #: Document frequencies are kept for this many groups of shingles, whatever the size of the corpus.
 FREQUENCIES = 1 << 20
 #: Weight of a shingle that all documents have; one that a single document has weighs 1.  The floor is high, since
@@ -39,15 +42,15 @@ FURTHER, CONTEXT = 32, 6
 
 
 def shingles(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Distinct shingles of each text: row, hash, count; ordered by row.  A shorter text is one shingle."""
+    """Distinct shingles of each text: row, hash, count; ordered by row.  A short text is one shingle."""
     words = piece.words()
     hashes = words.hashes()
     counts = np.diff(words.bounds)
     grams = window_hashes(hashes, SHINGLE)
     of = words.rows()
-    whole = of[: len(grams)] == of[SHINGLE - 1 :][: len(grams)]
+    whole = (of[: len(grams)] == of[SHINGLE - 1 :][: len(grams)]) & (counts[of[: len(grams)]] >= SHORT)
     rows = of[: len(grams)][whole]
-    short = np.flatnonzero((counts > 0) & (counts < SHINGLE))
+    short = np.flatnonzero((counts > 0) & (counts < SHORT))
     singles = np.concatenate([
         np.zeros(0, np.uint64),
         *(window_hashes(hashes[words.bounds[r] : words.bounds[r + 1]], int(counts[r])) for r in short),
@@ -229,7 +232,7 @@ def near_classes(docs: DataFrame) -> DataFrame:
     """The class of every document: doc_id, class_id, n_texts and internal keys; one row per row of ``docs``.
 
     Documents are in one class if a chain of texts leads from one to the other
-    in which neighbours have a weighted Jaccard similarity of at least 0.8.
+    in which neighbours have a weighted Jaccard similarity of at least 0.7.
     ``class_id`` is the smallest doc_id of the class, ``n_texts`` its number of
     different texts.  Equal texts are always in one class, so are all texts that
     are NULL or empty; texts of fewer than five words match only equal word

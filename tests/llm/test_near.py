@@ -6,7 +6,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 
-from hoplog.llm.near import BANDS, FREQUENCIES, keep_one_of_each, near_classes, sample, shingles, similarities
+from hoplog.llm.near import BANDS, FREQUENCIES, SHINGLE, keep_one_of_each, near_classes, sample, shingles, similarities
 from hoplog.llm.tokens import pieces
 
 RNG = random.Random(4)
@@ -20,8 +20,8 @@ def edited(words, edits):
     return words
 
 
-def similarity(a, b):
-    a, b = (Counter(tuple(x[i : i + 5]) for i in range(len(x) - 4)) for x in (a, b))
+def similarity(a, b, n=5):
+    a, b = (Counter(tuple(x[i : i + n]) for i in range(len(x) - n + 1)) for x in (a, b))
     return sum((a & b).values()) / max(1, sum((a | b).values()))
 
 
@@ -32,7 +32,7 @@ def test_similarity_and_draws_agree_with_the_plain_ones():
         pairs.append((a, edited(a, RNG.randint(0, 6))))
     left, right = (next(pieces(pa.array([" ".join(p[i]) for p in pairs]))) for i in (0, 1))
     idf = np.ones(FREQUENCIES, np.float32)
-    exact = np.array([similarity(*p) for p in pairs])
+    exact = np.array([similarity(*p, SHINGLE) for p in pairs])
     assert np.allclose(similarities(left, right, idf), exact)
     bands = []
     for p in (left, right):
@@ -85,3 +85,17 @@ def test_copies_among_pages_of_one_template(spark):
     found = {r.doc_id: r.class_id for r in near_classes(table).collect()}
     assert sum(found[900 + i] == i for i in range(100)) >= 99
     assert all(found[i] == i for i in range(900))
+
+
+def test_copies_with_many_scattered_edits(spark):
+    """Every sixteenth word of a copy is changed, in groups of two to forty copies."""
+    docs, first = [], {}
+    for n in [2] * 60 + [12] * 5 + [40] * 2:
+        base, start = RNG.choices(WORDS, k=RNG.randint(150, 300)), len(docs)
+        for i in range(n):
+            words = [f"new{RNG.randrange(10**9)}" if i and at % 16 == i % 16 else w for at, w in enumerate(base)]
+            first[len(docs)] = start
+            docs.append((len(docs), " ".join(words)))
+    found = {r.doc_id: r.class_id for r in near_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert sum(found[d] == first[d] for d in first) >= 0.97 * len(first)
+    assert all(first[c] == first[d] for d, c in found.items())
