@@ -10,7 +10,7 @@ exactly from both texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import cache, reduce
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +37,8 @@ COMMON_WEIGHT = 0.8
 SMALL = 8
 #: In larger ones, after the best-connected member, so many rounds of random leaders are drawn, and so many in each.
 ROUNDS, LEADERS = 2, 3
-#: Draws from what a text has beyond the leaders it was compared with, and how many of these are looked at.
-FURTHER, CONTEXT = 32, 6
+#: Room for rounding where sums of weights are compared.
+ROUNDING = 1e-3
 
 
 def shingles(piece: Piece) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,17 +141,23 @@ def sample(
     return out
 
 
-def further_draws(left: Piece, right: Piece, idf: np.ndarray) -> pa.Array:
-    """Draws from the shingles that each left text has and the right text in the same row lacks; none if it lacks none."""
-    (rows, grams, counts), (others, known, _) = shingles(left), shingles(right)
-    row_salt = np.uint64(0x9E3779B97F4A7C15)
-    own = ~np.isin(mix(grams + rows.astype(np.uint64) * row_salt), mix(known + others.astype(np.uint64) * row_salt))
-    rows, grams, counts = rows[own], grams[own], counts[own]
-    weights = counts * idf[(grams % np.uint64(FREQUENCIES)).astype(np.int64)]
-    drawn = sample(rows, grams, weights, len(left), FURTHER, 1)
-    found = np.isin(np.arange(len(left)), rows)
-    bounds = np.append(0, np.cumsum(found) * FURTHER).astype(np.int32)
-    return pa.ListArray.from_arrays(pa.array(bounds), pa.array(drawn[found].reshape(-1).view(np.int64)))
+def leading_shingles(piece: Piece, idf: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The rarest shingles of each text, one of which every similar text has: row, hash, weight left, total weight.
+
+    All texts order their shingles alike, by rarity.  What two texts share
+    weighs at most as much as either has left from their first common shingle
+    on, so that shingle lies where at least ``SIMILAR`` of the total is left.
+    """
+    rows, grams, counts = shingles(piece)
+    rarity = idf[(grams % np.uint64(FREQUENCIES)).astype(np.int64)]
+    order = np.lexsort((grams, -rarity, rows))
+    rows, grams, weights = rows[order], grams[order], (counts * rarity)[order].astype(float)
+    total = np.bincount(rows, weights, minlength=len(piece))
+    before = np.cumsum(weights) - weights
+    starts = np.searchsorted(rows, rows)
+    left = total[rows] - (before - before[starts])
+    leading = left >= SIMILAR * total[rows] - ROUNDING
+    return rows[leading], grams[leading], left[leading], total[rows][leading]
 
 
 def similarities(left: Piece, right: Piece, idf: np.ndarray) -> np.ndarray:
@@ -194,7 +200,7 @@ def connected(links: DataFrame) -> DataFrame:
 def _led_pairs(members: DataFrame, classes: DataFrame, number: int) -> DataFrame:
     """Texts x and leaders y of their groups that are in different classes a and b.
 
-    Round 0 also has all pairs of small groups; ``large`` marks the pairs of large ones.
+    Round 0 also has all pairs of small groups.
     """
     now = members.join(classes, "key")
     member, large = F.struct("key", "class"), F.col("n") > SMALL
@@ -208,24 +214,36 @@ def _led_pairs(members: DataFrame, classes: DataFrame, number: int) -> DataFrame
     led = now.groupBy("band", "hash").agg(leaders.alias("leaders"))
     # of two members that are both leaders, one pair is enough
     other = F.filter("leaders", lambda x: (x["class"] != F.col("class")) & (large | (x["key"] < F.col("key"))))
-    met = now.join(led, ["band", "hash"]).select("key", "class", large.alias("large"), F.explode(other).alias("leader"))
-    return met.groupBy(
+    met = now.join(led, ["band", "hash"]).select("key", "class", F.explode(other).alias("leader"))
+    return met.select(
         F.col("key").alias("x"), F.col("leader.key").alias("y"), F.col("class").alias("a"), F.col("leader.class").alias("b")
-    ).agg(F.max("large").alias("large"))
+    ).distinct()
 
 
-def _leaders_apart(led: list[DataFrame], classes: DataFrame) -> DataFrame:
-    """Up to ``CONTEXT`` leaders y of each text x that is in no class with its first leaders.
+def _pairs_apart(leading: DataFrame) -> DataFrame:
+    """All pairs of texts in different classes a and b that can be similar by their leading shingles.
 
-    ``led`` has the pairs of x and y in large groups, one frame a round.
+    ``leading`` has key, class, hash, left and total.  Two texts of similarity s
+    share s / (1 + s) of their summed weight, and neither has less left from
+    their first common shingle on.  The lighter text has even more left, which
+    ``light`` marks; pages with much wording of their own so don't meet by their
+    template.  For each shingle, texts outside its largest class are joined with
+    all others, so the members of a large class don't meet each other.
     """
-    own = classes.select(F.col("key").alias("x"), F.col("class").alias("a"))
-    others = classes.select(F.col("key").alias("y"), F.col("class").alias("b"))
-    apart = led[0].join(own, "x").join(others, "y").groupBy("x").agg(
-        F.bool_or(F.col("a") == F.col("b")).alias("found")
-    ).where("NOT found")
-    leaders = reduce(DataFrame.union, led).join(apart, "x", "left_semi").groupBy("x").agg(F.sort_array(F.collect_set("y")).alias("all"))
-    return leaders.select("x", F.explode(F.slice("all", 1, CONTEXT)).alias("y"))
+    share = SIMILAR / (1 + SIMILAR)
+    marked = leading.withColumn("light", F.col("left") >= 2 * share * F.col("total") - ROUNDING)
+    sizes = marked.groupBy("hash", "class").agg(F.count(F.lit(1)).alias("n"), F.max("light").alias("light"))
+    several = sizes.groupBy("hash").agg(
+        F.max_by("class", F.struct("n", "class")).alias("largest"), F.count(F.lit(1)).alias("classes"), F.max("light").alias("light")
+    ).where("classes > 1 AND light").select("hash", "largest")
+    known = stored(marked.join(several, "hash"), "leading-shingles")
+    x, y = known.where("class <> largest").alias("x"), known.alias("y")
+    enough = F.least("x.left", "y.left") >= share * (F.col("x.total") + F.col("y.total")) - ROUNDING
+    once = (F.col("y.class") == F.col("y.largest")) | (F.col("x.key") < F.col("y.key"))
+    met = (F.col("x.hash") == F.col("y.hash")) & (F.col("x.class") != F.col("y.class"))
+    return x.join(y, met & (F.col("x.light") | F.col("y.light")) & enough & once).select(
+        F.col("x.key").alias("x"), F.col("y.key").alias("y"), F.col("x.class").alias("a"), F.col("y.class").alias("b")
+    ).distinct()
 
 
 def near_classes(docs: DataFrame) -> DataFrame:
@@ -244,12 +262,10 @@ def near_classes(docs: DataFrame) -> DataFrame:
     origin of edited copies does; then with some drawn at random, for members
     that are still in another class.
 
-    Pages of one template can fill a large group without resembling its leaders,
-    and still hold near copies of each other.  So members that differ from their
-    first leaders are sampled again, from what they have beyond all leaders.
-    The template's wording is gone from these draws, and texts that agree in one
-    of them form new, smaller groups.  These are handled in the same way, until
-    no large group is left whose members differ from its leaders.
+    Members of a large group can still differ from all its leaders and resemble
+    each other, as near copies among the pages of one template do.  So the texts
+    of large groups that hold several classes are joined by their rarest
+    shingles, which finds every remaining pair of similar texts among them.
     """
     texts = docs.select("doc_id", text_or_empty().alias("text")).withColumn("key", F.unhex(F.md5("text")))
     idf = shingle_weights(count_documents(texts), docs.count())
@@ -283,46 +299,43 @@ def near_classes(docs: DataFrame) -> DataFrame:
                 left, right = (next(pieces(some.column(c), 2**62)) for c in ("left", "right"))
                 yield some.select(["a", "b"]).filter(pa.array(similarities(left, right, idf) >= SIMILAR))
 
-    def draw_further(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def lead(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                some = batch.slice(at, 256)
-                left, right = (next(pieces(some.column(c), 2**62)) for c in ("left", "right"))
-                yield pa.RecordBatch.from_arrays([some.column("x"), further_draws(left, right, idf)], names=["key", "draws"])
+            for piece in pieces(batch.column("text")):
+                rows, grams, left, total = leading_shingles(piece, idf)
+                keys = batch.column("key").slice(piece.first, len(piece)).take(pa.array(rows))
+                yield pa.RecordBatch.from_arrays(
+                    [keys, pa.array(grams.view(np.int64)), pa.array(left), pa.array(total)], names=["key", "hash", "left", "total"]
+                )
 
     lefts = compared.select(F.col("key").alias("x"), F.col("text").alias("left"))
     rights = compared.select(F.col("key").alias("y"), F.col("text").alias("right"))
+
+    def merged(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        """``classes`` after those with similar texts among ``pairs`` are put together."""
+        with_texts = pairs.join(lefts, "x").join(rights, "y").select("a", "b", "left", "right")
+        links = stored(with_texts.mapInArrow(verify, "a binary, b binary").distinct(), "verified")
+        if links.isEmpty():
+            return classes
+        roots = connected(links)
+        return stored(
+            classes.join(roots, classes["class"] == roots.node, "left").select(
+                "key", F.coalesce("root", "class").alias("class"), "met"
+            ),
+            "classes",
+        )
+
     classes = wanted.select("key", F.col("key").alias("class"), "met")
-    while True:
-        led = []
-        for number in range(1 + ROUNDS):
-            pairs = stored(_led_pairs(members, classes, number), "pairs")
-            if pairs.isEmpty():
-                break
-            led.append(pairs.where("large").select("x", "y"))
-            with_texts = pairs.join(lefts, "x").join(rights, "y").select("a", "b", "left", "right")
-            links = stored(with_texts.mapInArrow(verify, "a binary, b binary").distinct(), "verified")
-            if links.isEmpty():
-                continue
-            roots = connected(links)
-            classes = stored(
-                classes.join(roots, classes["class"] == roots.node, "left").select(
-                    "key", F.coalesce("root", "class").alias("class"), "met"
-                ),
-                "classes",
-            )
-        if not led:
-            break
-        apart = stored(_leaders_apart(led, classes), "apart")
-        if apart.isEmpty():
-            break
-        wording = apart.join(rights, "y").groupBy("x").agg(F.concat_ws("\n", F.collect_list("right")).alias("right"))
-        sampled = wording.join(lefts, "x").select("x", "left", "right").mapInArrow(draw_further, "key binary, draws array<long>")
-        drawn = stored(sampled.select("key", F.posexplode("draws").alias("band", "hash")), "draws")
-        several = drawn.join(classes, "key").groupBy("band", "hash").agg(
-            F.count(F.lit(1)).alias("n"), F.min("class").alias("least"), F.max("class").alias("most")
-        ).where("least <> most").select("band", "hash", "n")
-        members = stored(drawn.join(several, ["band", "hash"]), "further-groups")
+    for number in range(1 + ROUNDS):
+        pairs = stored(_led_pairs(members, classes, number), "pairs")
+        if not pairs.isEmpty():
+            classes = merged(classes, pairs)
+    large = members.where(F.col("n") > SMALL).join(classes.select("key", "class"), "key")
+    mixed = large.groupBy("band", "hash").agg(F.min("class").alias("least"), F.max("class").alias("most")).where("least <> most")
+    rest = stored(large.join(mixed, ["band", "hash"], "left_semi").select("key", "class").distinct(), "rest")
+    if not rest.isEmpty():
+        leading = compared.join(rest, "key", "left_semi").mapInArrow(lead, "key binary, hash long, left double, total double")
+        classes = merged(classes, stored(_pairs_apart(leading.join(rest, "key")), "pairs"))
     placed = texts.select("doc_id", "key").join(classes.drop("met"), "key", "left")
     named = stored(placed.withColumn("class", F.coalesce("class", "key")), "members")
     ids = named.groupBy("class", "key").agg(F.min("doc_id").alias("first")).groupBy("class").agg(

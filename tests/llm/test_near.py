@@ -99,3 +99,17 @@ def test_copies_with_many_scattered_edits(spark):
     found = {r.doc_id: r.class_id for r in near_classes(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
     assert sum(found[d] == first[d] for d in first) >= 0.97 * len(first)
     assert all(first[c] == first[d] for d, c in found.items())
+
+
+def test_chains_that_leave_the_leaders_of_a_large_group(spark):
+    """Each text of a chain has a further tenth of its words replaced; only the first ones resemble the large group."""
+    base = RNG.choices(WORDS, k=240)
+    texts = [edited(base, 1) for _ in range(200)]
+    for _ in range(40):
+        words = list(base)
+        for at in range(0, 120, 24):
+            words[at : at + 24] = [f"new{RNG.randrange(10**9)}" for _ in range(24)]
+            texts.append(list(words))
+    table = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    found = near_classes(table).collect()
+    assert sum(r.class_id == 0 for r in found) >= 0.98 * len(texts)
