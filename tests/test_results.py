@@ -1,5 +1,7 @@
 """Published snapshots: readers see whole writes only."""
 
+import re
+
 import pytest
 from pyspark.sql.types import StructType
 
@@ -95,3 +97,10 @@ def test_rejects_of_an_earlier_input_are_gone(spark, sf_dir, out_dir, query, tab
     getattr(queries, query)(spark, sf_dir)
     getattr(queries, query)(spark, out_dir)
     assert read_partitioned(spark, path, StructType.fromDDL(schema)).count() == 0
+
+
+def test_small_rows_of_many_keys_are_written_by_several_tasks(spark, tmp_path):
+    path = str(tmp_path / "t")
+    write_partitioned(_frame(spark, *((i, f"r{i}", "a") for i in range(400))), path, ["run"])
+    tasks = {re.match(r"part-\d+", f.name)[0] for f in (tmp_path / "t" / "rows").rglob("part-*.parquet")}
+    assert len(tasks) > 1
