@@ -94,3 +94,17 @@ def test_graph_file_to_complete_topology(spark, out_dir):
     document = [r.value for r in spark.read.text(f"{out_dir}-out/topologies").collect()]
     assert any('irec: {algorithms: [{file: "algorithms/deadbeef.wasm", id: 0, originate: true}]}' in line for line in document)
     assert graph.DISPATCHED_PORTS in document[1]
+
+
+def test_many_files_of_a_run_are_listed_without_a_job(spark, tmp_path):
+    folder = tmp_path / "r" / "phase"
+    folder.mkdir(parents=True)
+    for i in range(40):
+        (folder / f"d{i}.csv").write_text(f"Type;ID\nSent;{i}\n")
+    spark.sparkContext.setJobGroup("listing", "lines of all files")
+    try:
+        lines = files._lines(spark, str(tmp_path), "phase")
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("listing")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert lines.select("run", "file").distinct().count() == 40 and lines.count() == 80
