@@ -7,6 +7,7 @@ from pyspark.sql.types import StructType
 
 from hoplog.operators import graph
 from hoplog.operators.connectivity import reach_files
+from hoplog.operators.latency import phase_totals
 from hoplog.plans import reports
 from hoplog.sources import files
 from hoplog.sources.results import read_partitioned
@@ -108,3 +109,10 @@ def test_many_files_of_a_run_are_listed_without_a_job(spark, tmp_path):
     finally:
         spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
     assert lines.select("run", "file").distinct().count() == 40 and lines.count() == 80
+
+
+def test_records_are_split_once_however_they_are_filtered(spark, out_dir):
+    _write(out_dir, "scion-1/phase/cs1.csv", "Type;ID;Size;Data;Duration 1;Duration 0", "Written;a;2;4;1.5;0.5", '"Written";b;2;4;;1', "Other;c;;;;")
+    totals = phase_totals(files.read_phase_records(spark, out_dir))
+    assert sorted((r.id, r.total) for r in totals.collect()) == [("a", 0.5), ("b", None)]
+    assert totals._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all") == 1
