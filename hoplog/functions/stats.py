Exact quantiles: sort only values near a quantile in middling groups too

Symptom: stage_breakdown_report shuffled 131 MB over 0.02 GB of input, and all exact quantiles share the cause.
Evidence: By stage, 27 MB were two sketches of the same values and 50 MB were all values of groups of up to 5,000, sorted whole.
Fix: One sketch gives both ends of each bracket, and brackets suit the size of a group, so only groups of up to 50 values are sorted whole.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1148 -> 912 s, shuffle 1.36 -> 0.71 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 15 -> 15 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 4146 -> 3328 s, shuffle 8.28 -> 4.25 GB, spill 1.09 -> 1.06 GB, read 1.02 -> 1.02 GB, longest task 37 -> 40 s, peak JVM execution memory of a task 642 -> 436 MB; with hot keys, at 1 GB of input CPU 1073 -> 821 s, shuffle 1.38 -> 0.72 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 14 -> 16 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -100,7 +100,7 @@ def group_ranks(df: DataFrame, keys: Sequence[str], value: str, *, as_double: bo
 #: The sketch misses a quantile's rank by at most one in so many of the group's values.
 ACCURACY = 10_000
 #: Groups up to this size are sorted whole; a bracket around each quantile would hardly be smaller.
-WHOLE = 5_000
+WHOLE = 50
 #: In larger groups even the brackets hold too many values for one task, so all values are ranked.
 SELECTED_UP_TO = 10_000_000_000
 
@@ -116,6 +116,25 @@ def _interpolated(frame: DataFrame, keys: Sequence[str], probs: Mapping[str, flo
     return frame.select(*keys, "n", *more, *out)
 
 
+def _brackets(vals: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
+    """Size ``n`` of every group, and values ``_low`` and ``_high`` around each of its quantiles.
+
+    Two ranks to either side of a quantile are enough, but they are a larger share of a smaller group.  So there are
+    brackets for three sizes, and a group takes the narrowest that suit its own.  All are read off one sketch, since
+    every further sketch would be built and shuffled on its own.
+    """
+    sizes = [WHOLE, 10 * WHOLE, 100 * WHOLE]
+    margins = [max(2 / size, 4 / ACCURACY) for size in sizes]
+    shares = [min(max(p + d, 0.0), 1.0) for margin in margins for d in (-margin, margin) for p in probs.values()]
+    sketched = vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile_approx(value, shares, ACCURACY).alias("_at"))
+    first = F.lit(1)
+    for i, size in enumerate(sizes):
+        first = F.when(F.col("n") > size, 2 * i * len(probs) + 1).otherwise(first)
+    return sketched.select(
+        *keys, "n", F.slice("_at", first, len(probs)).alias("_low"), F.slice("_at", first + len(probs), len(probs)).alias("_high")
+    )
+
+
 def _selected(vals: DataFrame, groups: DataFrame, keys: Sequence[str], value: str, probs: Mapping[str, float]) -> DataFrame:
     """Quantiles of every group by selection.
 
@@ -158,9 +177,7 @@ def stored_quantiles(vals: DataFrame, keys: Sequence[str], value: str, probs: Ma
     that make the whole table take the ranking path of :func:`group_ranks`.
     """
     keys = list(keys)
-    margin = 4 / ACCURACY
-    sketch = [F.percentile_approx(value, [min(max(p + d, 0.0), 1.0) for p in probs.values()], ACCURACY) for d in (-margin, margin)]
-    groups = materialize(vals.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), sketch[0].alias("_low"), sketch[1].alias("_high")))
+    groups = materialize(_brackets(vals, keys, value, probs))
     n_groups, largest = groups.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
     groups = F.broadcast(groups) if n_groups <= BROADCAST_ROWS else groups
     if largest <= SELECTED_UP_TO:

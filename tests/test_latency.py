@@ -38,7 +38,7 @@ def test_quantiles_match_brute_force_on_skewed_group(spark):
             assert getattr(got[g], name) == pytest.approx(want)
 
 
-@pytest.mark.parametrize("whole, accuracy, most", [(5_000, 10_000, 10**10), (20, 200, 10**10), (20, 10**9, 10**10), (20, 200, 50)])
+@pytest.mark.parametrize("whole, accuracy, most", [(50, 10_000, 10**10), (5_000, 10_000, 10**10), (20, 200, 10**10), (20, 10**9, 10**10), (20, 200, 50)])
 def test_quantiles_by_selection_match_a_full_sort(spark, monkeypatch, whole, accuracy, most):
     # brackets of some values, brackets too narrow to hold the quantile, and groups too large to select from
     for name, number in (("WHOLE", whole), ("ACCURACY", accuracy), ("SELECTED_UP_TO", most)):
@@ -61,6 +61,16 @@ def test_quantiles_by_selection_match_a_full_sort(spark, monkeypatch, whole, acc
             assert row[name] == (lo if lo == hi else pytest.approx(lo + (hi - lo) * (at % 1)))
 
 
+def test_few_values_of_a_middling_group_are_sorted(spark, monkeypatch):
+    brackets, selected = [], stats._selected
+    monkeypatch.setattr(stats, "_selected", lambda vals, groups, *rest: brackets.extend(groups.collect()) or selected(vals, groups, *rest))
+    sizes = {"a": 60, "b": 600, "c": 6_000}
+    df = spark.createDataFrame([(g, float(i)) for g, n in sizes.items() for i in range(n)], "g string, x double").repartition(5)
+    got = {r.g: r.median for r in exact_quantiles(df, ["g"], "x", {"median": 0.5}).collect()}
+    assert got == {g: (n - 1) / 2 for g, n in sizes.items()}
+    assert {b.g for b in brackets if b.n > stats.WHOLE and b._high[0] - b._low[0] <= 10} == set(sizes)
+
+
 def test_ecdf_positions(spark):
     df = spark.createDataFrame([("a", 1.0), ("a", 1.0), ("a", 3.0), ("a", 4.0), ("a", 5.0), ("b", 2.0)], "g string, x double")
     ps = sorted((r.g, r.p) for r in ecdf(df, ["g"], "x").collect())
