Language samples: choose texts by hash before shuffling them

Symptom: op7_language_report shuffled 449 MB over 0.51 GB of input, although it learns from only 400 texts a language.
Evidence: 321 MB were all labelled texts, shuffled to drop copies, and 126 MB those left for the draw. The letters of long texts were also extracted twice.
Fix: The draw now works on hashes, and a second read fetches only the drawn texts. The letters of a long text are extracted once a read.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 704 -> 591 s, shuffle 0.44 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.81 GB, longest task 38 -> 38 s, peak JVM execution memory of a task 102 -> 71 MB; at 6 GB of input CPU 4498 -> 4340 s, shuffle 4.24 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 18.13 GB, longest task 94 -> 99 s, peak JVM execution memory of a task 170 -> 84 MB; with hot keys, at 0.6 GB of input CPU 340 -> 361 s, shuffle 0.16 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.53 GB, longest task 17 -> 21 s, peak JVM execution memory of a task 68 -> 73 MB.

@@ -160,35 +160,47 @@ def fit_models(samples: dict[str, list[str]]) -> Models:
     return out
 
 
-def stretch(text: Column) -> Column:
-    """A text of up to ``SAMPLE_CHARS`` characters as it is; of a longer one so many characters from a seeded place.
+def cut_long(docs: DataFrame) -> DataFrame:
+    """Keep texts of up to ``SAMPLE_CHARS`` characters as they are; of longer ones so many characters from a seeded place.
 
     Runs without letters are cut to a blank first, so every stretch has letters.
     """
-    letters = F.regexp_replace(text, r"[^\p{L}]+", " ")
-    places = F.greatest(F.length(letters) - SAMPLE_CHARS, F.lit(0)) + 1
-    drawn = F.substring(letters, (seeded(11, text) % places).cast("int") + 1, F.lit(SAMPLE_CHARS))
-    return F.when(F.length(text) <= SAMPLE_CHARS, text).otherwise(drawn)
+    # the letters take longest and are used twice, so they are a column of their own
+    letters = F.when(F.length("text") > SAMPLE_CHARS, F.regexp_replace("text", r"[^\p{L}]+", " "))
+    places = F.greatest(F.length("__letters") - SAMPLE_CHARS, F.lit(0)) + 1
+    drawn = F.substring("__letters", (seeded(11, F.col("text")) % places).cast("int") + 1, F.lit(SAMPLE_CHARS))
+    return docs.withColumn("__letters", letters).withColumn("text", F.coalesce(drawn, "text")).drop("__letters")
 
 
-def learn_languages(labelled: DataFrame) -> Models:
-    """Fit one model per value of ``lang`` on a bounded sample of the rows of ``labelled`` (text, lang).
+def draw_samples(labelled: DataFrame) -> DataFrame:
+    """Up to ``SAMPLE_DOCS`` different texts of each language: lang, place, text.
 
     The sample takes the documents with the smallest hashes of their texts, so
     it does not depend on order or partitions.  Long documents take part with a
-    stretch of their text.  Only the sample reaches the driver: at most
-    ``SAMPLE_DOCS`` texts of ``SAMPLE_CHARS`` characters a language.  Without any
-    labelled text no language is known.
+    stretch of their text.  The rows are read twice: the sample is chosen among
+    hashes, and only its own texts are shuffled.
     """
     usable = labelled.select("text", F.col("lang").cast("string").alias("lang")).where(
         F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")
-    )
-    cut = usable.withColumn("text", stretch(F.col("text")))
-    drawn = cut.dropDuplicates(["lang", "text"]).withColumn("__draw", seeded(7, F.col("text")))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("__draw", "text"))
+    ).withColumn("__whole", seeded(3, F.col("text")))
+    # long texts may have one stretch in common; any of them will do
+    draws = cut_long(usable).groupBy("lang", seeded(7, F.col("text")).alias("__draw")).agg(F.min("__whole").alias("__whole"))
+    place = F.row_number().over(Window.partitionBy("lang").orderBy("__draw"))
+    chosen = draws.withColumn("place", place).where(F.col("place") <= SAMPLE_DOCS).drop("__draw")
+    # as many rows as texts in the sample, which the driver holds anyway
+    texts = cut_long(usable.join(F.broadcast(chosen), ["lang", "__whole"]))
+    return texts.select("lang", "place", "text").distinct()
+
+
+def learn_languages(labelled: DataFrame) -> Models:
+    """Fit one model per value of ``lang`` on a bounded sample of the rows of ``labelled`` (text, lang).
+
+    Only the sample reaches the driver: at most ``SAMPLE_DOCS`` texts of
+    ``SAMPLE_CHARS`` characters a language.  Without any labelled text no
+    language is known.
+    """
     samples: dict[str, list[str]] = {}
-    rows = drawn.withColumn("__place", place).where(F.col("__place") <= SAMPLE_DOCS).orderBy("lang", "__place")
-    for row in rows.select("lang", "text").collect():
+    for row in draw_samples(labelled).orderBy("lang", "place").select("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
     return fit_models(samples) if samples else Models([], [], [], 1.0, np.zeros(0))
 

@@ -1,9 +1,14 @@
 """Language models: probabilities sum to one, and held-out accuracy."""
 
+import re
+
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from hoplog.llm.language import KneserNey, characters, gram_hashes, language_report, learn_languages, predict_language
+from hoplog.llm import language
+from hoplog.llm.columns import seeded
+from hoplog.llm.language import KneserNey, characters, draw_samples, gram_hashes, language_report, learn_languages, predict_language
 
 
 def test_probabilities_of_all_next_characters_sum_to_one():
@@ -52,3 +57,24 @@ def test_languages_with_long_documents_only_are_learned(spark):
     models = learn_languages(labelled)
     docs = spark.createDataFrame([(1, "the old house was there"), (2, "niemand wollte das Haus")], "doc_id long, text string")
     assert {r.doc_id: r.lang_pred for r in predict_language(docs, models).collect()} == {1: "en", 2: "de"}
+
+
+def test_samples_are_the_texts_with_the_smallest_hashes(spark, monkeypatch):
+    monkeypatch.setattr(language, "SAMPLE_DOCS", 5)
+    monkeypatch.setattr(language, "SAMPLE_CHARS", 20)
+    # Made up for the test: copies, texts without letters or label, and long texts that differ in their digits only.
+    rows = [(f"text {chr(97 + i % 13)}", "en") for i in range(60)] + [("ein Text", "de")] * 9
+    rows += [(f"one long text {i:010}", "x") for i in range(3)] + [(None, "en"), ("12", "en"), ("text", None), ("", "de")]
+    labelled = spark.createDataFrame(rows, "text string, lang string").repartition(4)
+    got = {}
+    for r in draw_samples(labelled).orderBy("lang", "place").collect():
+        got.setdefault(r.lang, []).append(r.text)
+    english = labelled.where("lang = 'en' AND text LIKE 'text%'").distinct().orderBy(seeded(7, F.col("text"))).limit(5)
+    assert got == {"en": [r.text for r in english.collect()], "de": ["ein Text"], "x": ["one long text "]}
+
+
+def test_only_sampled_texts_are_shuffled(spark):
+    labelled = spark.createDataFrame([("a text", "en")], "text string, lang string")
+    plan = draw_samples(labelled)._jdf.queryExecution().optimizedPlan().toString()
+    grouped = re.findall(r"Aggregate \[(.*?)\]", plan[plan.index("Join "):])
+    assert grouped and not any("text#" in keys for keys in grouped)
