@@ -10,6 +10,7 @@ from hoplog.operators.connectivity import reach_files
 from hoplog.operators.latency import phase_totals
 from hoplog.plans import reports
 from hoplog.sources import files
+from hoplog.sources.logs import device_logs
 from hoplog.sources.results import read_partitioned
 
 
@@ -44,6 +45,16 @@ def test_log_columns_go_by_name(spark, out_dir):
     assert [(r.run, r.id) for r in rejected] == [("run-2", "f")]
 
 
+def test_checkpoint_logs_are_parsed_once(spark, out_dir):
+    _write(out_dir, "r/phase/cs1.csv", "Type;ID", "Sent;a")
+    _write(out_dir, "r/checkpoint/cs1.csv", "Type;ID;Time Array", "Got;b;[2026-01-02T03:04:05Z]", "Got;c;[soon]", "Got;c;[soon]", ";;")
+    logs, rejected = device_logs(files.read_phase_records(spark, out_dir), files.read_checkpoint_records(spark, out_dir))
+    # the rest of the plans starts from stored rows
+    assert [df._jdf.queryExecution().optimizedPlan().toString().count("] text") for df in (logs, rejected)] == [1, 0]
+    assert sorted((r.log, r.id or "", len(r.times or [])) for r in logs.collect()) == [("checkpoint", "", 0), ("checkpoint", "b", 1), ("phase", "a", 0)]
+    assert [(r.id, r.time_array) for r in rejected.collect()] == [("c", "[soon]")] * 2
+
+
 def test_usage_columns_differ_between_files(spark, out_dir):
     _write(out_dir, "r/usage/cpu.csv", "pod-A,Time,pod-a", "0.1,2026-01-02T03:04:05Z,", ",2026-01-02T03:04:05Z, 0.2 ")
     _write(out_dir, "r/usage/mem.csv", "Time,other", "2026-01-02T03:04:05Z,1 MiB", "2026-01-02T03:04:05Z,1 MiB")
